@@ -101,13 +101,9 @@ def to_int(c) -> Column:
     return F.when(s.rlike(_INT_PATTERN), cleaned.try_cast("bigint"))
 
 
-def _first_separator_cut(tail: Column, seps) -> Column:
-    """The tail cut at the first occurrence of its highest-priority separator."""
-    cut = None
-    for sep in seps:
-        piece = F.when(F.instr(tail, sep) > 0, F.substring_index(tail, sep, 1))
-        cut = piece if cut is None else F.coalesce(cut, piece)
-    return F.coalesce(cut, tail)
+def _first_present(text: Column, seps_arr: Column) -> Column:
+    """The highest-priority separator that occurs in ``text``, or null."""
+    return F.get(F.filter(seps_arr, lambda x: F.instr(text, x) > 0), 0)
 
 
 def natural_key(number, seps=config.NUMBER_SEPARATORS) -> Column:
@@ -115,9 +111,12 @@ def natural_key(number, seps=config.NUMBER_SEPARATORS) -> Column:
 
     Returns ``struct(non_numeric, m, n, text)``; the first rule that applies
     wins: empty; '第<digits>投票区'; '<int><sep><int>' by separator priority;
-    leading digits then text; a whole integer; otherwise non-numeric.
+    leading digits then text; a whole integer; otherwise non-numeric.  The
+    separator rules use higher-order functions over the separator list, so
+    the expression stays small whatever the number of separators.
     """
     s = F.coalesce(col(number), F.lit(""))
+    seps_arr = F.array(*[F.lit(x) for x in seps])
 
     def key(non_numeric, m, n, text):
         return F.struct(
@@ -134,32 +133,33 @@ def natural_key(number, seps=config.NUMBER_SEPARATORS) -> Column:
     district_m = to_int(district)
     rule2 = F.when((district != "") & district_m.isNotNull(), key(False, district_m, zero, empty))
 
-    # Rule 3: head and tail around the first occurrence of a separator.
-    rule3 = None
-    for sep in seps:
+    # Rule 3: head and tail around the first occurrence of each separator,
+    # tried in priority order; the tail is cut at its own first separator.
+    def split_at(sep):
         pos = F.instr(s, sep)
-        head = F.substring_index(s, sep, 1)
-        tail = F.substr(s, pos + len(sep))
-        head_m = to_int(head)
+        tail = F.substr(s, pos + F.length(sep))
+        cut_sep = _first_present(tail, seps_arr)
+        cut = F.when(cut_sep.isNull(), tail).otherwise(
+            F.substr(tail, F.lit(1), F.instr(tail, cut_sep) - 1))
         tail_blank = strip_ws(tail) == ""
-        tail_n = to_int(_first_separator_cut(tail, seps))
-        cand = F.when(
-            (pos > 0) & head_m.isNotNull() & (tail_blank | tail_n.isNotNull()),
-            key(False, head_m, F.when(tail_blank, zero).otherwise(tail_n), empty),
-        )
-        rule3 = cand if rule3 is None else F.coalesce(rule3, cand)
+        head_m = to_int(F.substr(s, F.lit(1), pos - 1))
+        tail_n = F.when(tail_blank, zero.cast("bigint")).otherwise(to_int(cut))
+        return F.struct(
+            ((pos > 0) & head_m.isNotNull() & tail_n.isNotNull()).alias("ok"),
+            head_m.alias("m"), tail_n.alias("n"))
+
+    hit = F.get(F.filter(F.transform(seps_arr, split_at), lambda c: c["ok"]), 0)
+    rule3 = F.when(hit.isNotNull(), key(False, hit["m"], hit["n"], empty))
 
     # Rule 4: leading digits followed by text.  '.' stops at LF only, as in
     # Python's default mode.
     lead = F.regexp_extract(s, r"(?Ud)^(\d+)(\D.*)", 1)
     text = F.regexp_extract(s, r"(?Ud)^(\d+)(\D.*)", 2)
     lead_m = to_int(lead)
-    first_sep_after = None
-    for sep in seps:
-        after = F.when(F.instr(text, sep) > 0, F.substr(text, F.instr(text, sep) + len(sep)))
-        first_sep_after = after if first_sep_after is None else F.coalesce(first_sep_after, after)
-    after_digits = F.regexp_extract(F.coalesce(first_sep_after, F.lit("")), r"(?U)^(\d+)", 1)
-    rule4_n = F.when(after_digits != "", to_int(after_digits)).otherwise(zero)
+    sep4 = _first_present(text, seps_arr)
+    after = F.when(sep4.isNotNull(), F.substr(text, F.instr(text, sep4) + F.length(sep4)))
+    after_digits = F.regexp_extract(F.coalesce(after, F.lit("")), r"(?U)^(\d+)", 1)
+    rule4_n = F.when(after_digits != "", to_int(after_digits)).otherwise(zero.cast("bigint"))
     rule4 = F.when(
         (lead != "") & lead_m.isNotNull() & rule4_n.isNotNull(),
         key(False, lead_m, rule4_n, text),

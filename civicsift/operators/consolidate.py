@@ -10,6 +10,7 @@ of all rows still spreads over many tasks.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,9 +25,13 @@ _DEDUP_KEY = ("number", "name", "lat", "long")
 
 
 def merge_records(sheet_rows, drive_items, csv_bodies) -> DataFrame:
-    """Records of every group's merge inputs (base or stand-in, appends)."""
+    """Records of every group's merge inputs (base or stand-in, appends).
+
+    The result feeds several aggregates of one merge, so it is persisted
+    (memory, spilling to disk) and the bodies are parsed once per job.
+    """
     inputs = discovery.input_files(sheet_rows, drive_items)
-    return records_of(inputs, csv_bodies, keep=_LINEAGE)
+    return records_of(inputs, csv_bodies, keep=_LINEAGE).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def readable_files(records: DataFrame) -> DataFrame:
@@ -59,15 +64,19 @@ def _non_blank(sites: DataFrame) -> DataFrame:
 def mark_removed(sites: DataFrame) -> DataFrame:
     """Adds ``removed``: not the last, by (file_rank, record_no), among rows
     of its group with equal (number, name, lat, long).  Rows with an empty
-    number or name never take part."""
+    number or name never take part: each forms its own window partition, so
+    they neither pile up in one task nor remove anything."""
     eligible = (F.col("number") != "") & (F.col("name") != "")
-    cand = sites.filter(eligible)
-    w = Window.partitionBy("row_num", *_DEDUP_KEY)
+    key = F.when(eligible, F.struct(*[F.col(c) for c in _DEDUP_KEY])).otherwise(
+        F.struct(F.col("file_id").alias("number"), F.col("record_no").cast("string").alias("name"),
+                 F.lit(None).cast("string").alias("lat"), F.lit(None).cast("string").alias("long")))
+    w = Window.partitionBy("row_num", "_dedup_key")
     last = F.max(F.struct("file_rank", "record_no")).over(w)
-    cand = cand.withColumn(
-        "removed", F.struct("file_rank", "record_no") != last)
-    rest = sites.filter(~eligible).withColumn("removed", F.lit(False))
-    return cand.unionByName(rest)
+    return (
+        sites.withColumn("_dedup_key", key)
+        .withColumn("removed", F.struct("file_rank", "record_no") != last)
+        .drop("_dedup_key")
+    )
 
 
 def dedup_keep_last(records: DataFrame) -> DataFrame:

@@ -189,28 +189,38 @@ def _stand_in_priority(name, city):
     return p.when(F.endswith(name, base) & (F.length(name) > F.length(base)), F.lit(k))
 
 
+def _classified_files(targets: DataFrame, drive_items: DataFrame) -> DataFrame:
+    """Group files with their role: 'base', 'append', or a stand-in priority.
+
+    One pass: a window over each group's own file listing tells whether the
+    base exists and which stand-in ranks first, so the inventory is scanned
+    and joined once.
+    """
+    files = group_files(targets, drive_items)
+    city, name = F.col("city"), F.col("name")
+    role = _input_role(name, city)
+    prio = _stand_in_priority(name, city)
+    w = Window.partitionBy("row_num")
+    return (
+        files.withColumn("_role", role)
+        .withColumn("_prio", prio)
+        .withColumn("_has_base", F.max(F.coalesce(role == "base", F.lit(False))).over(w))
+        .withColumn("_best", F.min(F.when(prio.isNotNull(), F.struct(prio, name, F.col("file_id")))).over(w))
+        .withColumn("_is_stand_in", (~F.col("_has_base")) & prio.isNotNull()
+                    & (F.struct(prio, name, F.col("file_id")) == F.col("_best")))
+    )
+
+
 def rename_plan(sheet_rows: DataFrame, drive_items: DataFrame,
                 targets: DataFrame | None = None) -> DataFrame:
     """For groups with no base list, the one stand-in file to rename to it."""
     t = targets if targets is not None else registry_targets(sheet_rows)
-    files = group_files(t, drive_items)
-    has_base = (
-        files.filter(F.col("name") == F.concat("city", F.lit(config.BASE_SUFFIX)))
-        .select("row_num").distinct()
-    )
-    cand = (
-        files.join(has_base, "row_num", "left_anti")
-        .withColumn("_prio", _stand_in_priority(F.col("name"), F.col("city")))
-        .filter(F.col("_prio").isNotNull())
-    )
-    best = cand.groupBy("row_num", "prefecture", "city").agg(
-        F.min(F.struct("_prio", "name", "file_id")).alias("_b"))
-    return best.select(
+    return _classified_files(t, drive_items).filter(F.col("_is_stand_in")).select(
         "row_num",
         F.col("prefecture").alias("group_pref"),
         F.col("city").alias("group_city"),
-        F.col("_b.file_id").alias("file_id"),
-        F.col("_b.name").alias("old_name"),
+        "file_id",
+        F.col("name").alias("old_name"),
         F.concat("city", F.lit(config.BASE_SUFFIX)).alias("new_name"),
     )
 
@@ -222,29 +232,27 @@ def input_files(sheet_rows: DataFrame, drive_items: DataFrame,
     The base list (or its stand-in when missing and ``with_stand_in``) has
     file_rank 0; append files follow as 1, 2, ... in (name, id) order.
     Columns: row_num, group_pref, group_city, folder_id, file_id, name,
-    size, modified_at, file_rank, is_stand_in.
+    size, modified_at, mime_type, file_rank, is_stand_in.
     """
     t = targets if targets is not None else registry_targets(sheet_rows)
-    files = group_files(t, drive_items).withColumn("_role", _input_role(F.col("name"), F.col("city")))
-    chosen = files.filter(F.col("_role").isNotNull())
+    files = _classified_files(t, drive_items)
+    keep = F.col("_role").isNotNull()
     if with_stand_in:
-        plan = rename_plan(sheet_rows, drive_items, targets=t)
-        stand = files.join(
-            plan.select("row_num", F.col("file_id").alias("_sid")), "row_num"
-        ).filter(F.col("file_id") == F.col("_sid")).drop("_sid").withColumn("_role", F.lit("stand_in"))
-        chosen = chosen.unionByName(stand)
-    w = Window.partitionBy("row_num").orderBy("name", "file_id")
-    appends = chosen.filter(F.col("_role") == "append").withColumn(
-        "file_rank", F.row_number().over(w).cast("int"))
-    first = chosen.filter(F.col("_role") != "append").withColumn("file_rank", F.lit(0))
-    out = appends.unionByName(first)
-    return out.select(
+        keep = keep | F.col("_is_stand_in")
+    chosen = files.filter(keep)
+    is_append = F.coalesce(F.col("_role") == "append", F.lit(False))
+    order = Window.partitionBy("row_num").orderBy(
+        (~is_append).asc(), F.col("name"), F.col("file_id"))
+    ranked = chosen.withColumn(
+        "file_rank",
+        F.when(is_append, F.row_number().over(order)).otherwise(F.lit(0)).cast("int"))
+    return ranked.select(
         "row_num",
         F.col("prefecture").alias("group_pref"),
         F.col("city").alias("group_city"),
         "folder_id", "file_id", "name", "size", "modified_at", "mime_type",
         "file_rank",
-        (F.col("_role") == "stand_in").alias("is_stand_in"),
+        (F.col("_role").isNull()).alias("is_stand_in"),
     )
 
 

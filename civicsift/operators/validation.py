@@ -8,6 +8,7 @@ with a rule and a severity instead of log lines.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,7 +49,9 @@ def exempt_inputs(sheet_rows: DataFrame, drive_items: DataFrame,
 def validation_records(sheet_rows, drive_items, csv_bodies, exemptions) -> DataFrame:
     """Records of every validation input, with group and exemption flag."""
     inputs = exempt_inputs(sheet_rows, drive_items, exemptions)
-    return records_of(inputs, csv_bodies, keep=("group_pref", "group_city", "exempt"))
+    recs = records_of(inputs, csv_bodies, keep=("group_pref", "group_city", "exempt"))
+    # Several checks read the same records; parse the bodies once per run.
+    return recs.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _file_rows(records: DataFrame) -> DataFrame:
