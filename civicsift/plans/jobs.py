@@ -14,7 +14,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicsift.operators import consolidate, discovery, validation
+from civicsift import config
+from civicsift.operators import consolidate, discovery, quality, repair, sync, tree, validation
 from civicsift.operators.records import csv_records as _csv_records
 from civicsift.operators.records import project_sites as _project_sites
 from civicsift.sources.ingest import decode_bodies
@@ -25,6 +26,9 @@ from civicsift.sources.tables import Tables
 DEFAULT_CUTOFF_JST = "20250701"
 DEFAULT_CUTOFF_UTC = datetime(2025, 7, 1, 0, 0, 0)
 
+# Default time stamped on snapshot names when none is given.
+DEFAULT_SNAPSHOT_TIME = datetime(2026, 1, 1, 0, 0, 0)
+
 
 def _t(spark: SparkSession, base_dir: str) -> Tables:
     return Tables(spark, base_dir)
@@ -170,3 +174,158 @@ def merge_stats(spark, base_dir) -> DataFrame:
 def check_merge_inputs(spark, base_dir) -> DataFrame:
     t = _t(spark, base_dir)
     return consolidate.check_merge_inputs(t.sheet_rows, t.drive_items, t.csv_bodies)
+
+
+# --- repair and reports ---------------------------------------------------------------
+
+def _site_rows(spark, base_dir) -> DataFrame:
+    return consolidate.site_union(_merge_records(spark, base_dir))
+
+
+def site_full_addresses(spark, base_dir) -> DataFrame:
+    return repair.site_full_addresses(_validation_records(spark, base_dir))
+
+
+def geocoder_disagreement(spark, base_dir) -> DataFrame:
+    return repair.geocoder_disagreement(_t(spark, base_dir).geocodes)
+
+
+def repair_coordinates(spark, base_dir) -> DataFrame:
+    return repair.repair_coordinates(_validation_records(spark, base_dir), _t(spark, base_dir).geocodes)
+
+
+def repair_gate(spark, base_dir) -> DataFrame:
+    return repair.repair_gate(_validation_records(spark, base_dir), _t(spark, base_dir).geocodes)
+
+
+def natural_sort_keys(spark, base_dir) -> DataFrame:
+    return quality.natural_sort_keys(_site_rows(spark, base_dir))
+
+
+def extract_wards(spark, base_dir) -> DataFrame:
+    return quality.extract_wards(_site_rows(spark, base_dir))
+
+
+def transcode_plan(spark, base_dir) -> DataFrame:
+    return quality.transcode_plan(_t(spark, base_dir).csv_bodies)
+
+
+def approx_geocode_demand(spark, base_dir) -> DataFrame:
+    return quality.approx_geocode_demand(_validation_records(spark, base_dir))
+
+
+def approx_body_size_quantiles(spark, base_dir) -> DataFrame:
+    t = _t(spark, base_dir)
+    inputs = discovery.input_files(t.sheet_rows, t.drive_items)
+    return quality.approx_body_size_quantiles(inputs, t.csv_bodies)
+
+
+def group_scorecard(spark, base_dir) -> DataFrame:
+    t = _t(spark, base_dir)
+    return quality.group_scorecard(
+        discovery.registry_targets(t.sheet_rows),
+        discovery.input_files(t.sheet_rows, t.drive_items),
+        t.csv_bodies, _validation_records(spark, base_dir), _merge_records(spark, base_dir))
+
+
+# --- trees ------------------------------------------------------------------------------
+
+def _source_root_id(spark, base_dir) -> str:
+    """Id of the source tree root, looked up once as a job parameter."""
+    row = (sync.root_id_by_name(_t(spark, base_dir).drive_items, config.SOURCE_ROOT_NAME)
+           .orderBy("root_id").first())
+    if row is None:
+        raise ValueError("no source tree root in the inventory")
+    return row["root_id"]
+
+
+def descendants(spark, base_dir) -> DataFrame:
+    return tree.descendants(_t(spark, base_dir).drive_items)
+
+
+def tree_counts(spark, base_dir) -> DataFrame:
+    return tree.tree_counts(_t(spark, base_dir).drive_items)
+
+
+def tree_size(spark, base_dir) -> DataFrame:
+    return tree.tree_size(_t(spark, base_dir).drive_items)
+
+
+def tree_listing(spark, base_dir) -> DataFrame:
+    return tree.tree_listing(_t(spark, base_dir).drive_items, _source_root_id(spark, base_dir))
+
+
+def snapshot_tree(spark, base_dir, taken_at: datetime = DEFAULT_SNAPSHOT_TIME) -> DataFrame:
+    t = _t(spark, base_dir)
+    return tree.snapshot_tree(t.drive_items, t.csv_bodies, _source_root_id(spark, base_dir), taken_at)
+
+
+def resume_snapshot(spark, base_dir, taken_at: datetime = DEFAULT_SNAPSHOT_TIME) -> DataFrame:
+    t = _t(spark, base_dir)
+    return tree.resume_snapshot(t.drive_items, t.csv_bodies, t.backup_ledger,
+                                _source_root_id(spark, base_dir), taken_at)
+
+
+def prefecture_usage(spark, base_dir) -> DataFrame:
+    return tree.prefecture_usage(_t(spark, base_dir).drive_items)
+
+
+def folder_usage(spark, base_dir, prefecture=None, city=None) -> DataFrame:
+    t = _t(spark, base_dir)
+    return tree.folder_usage(discovery.registry_targets(t.sheet_rows, prefecture, city), t.drive_items)
+
+
+def usage_total(spark, base_dir) -> DataFrame:
+    return tree.usage_total(folder_usage(spark, base_dir))
+
+
+def top_folders(spark, base_dir, k: int = 10) -> DataFrame:
+    return tree.top_folders(folder_usage(spark, base_dir), k)
+
+
+# --- link and publish ------------------------------------------------------------------------
+
+def folder_map(spark, base_dir) -> DataFrame:
+    return sync.folder_map(_t(spark, base_dir).drive_items)
+
+
+def link_registry(spark, base_dir) -> DataFrame:
+    t = _t(spark, base_dir)
+    return sync.link_registry(t.sheet_rows, sync.folder_map(t.drive_items)).drop("_found")
+
+
+def link_stats(spark, base_dir) -> DataFrame:
+    t = _t(spark, base_dir)
+    return sync.link_stats(sync.link_registry(t.sheet_rows, sync.folder_map(t.drive_items)))
+
+
+def select_publishable(spark, base_dir) -> DataFrame:
+    return sync.select_publishable(_t(spark, base_dir).drive_items).select(
+        "dest_path", "source_id", "file_type", "modified_at")
+
+
+def publish_final_files(spark, base_dir) -> DataFrame:
+    return sync.publish_final_files(_t(spark, base_dir).drive_items).select(
+        "dest_path", "source_id", "existing_id", "file_type", "action", "reason")
+
+
+def missing_dest_folders(spark, base_dir) -> DataFrame:
+    return sync.missing_dest_folders(_t(spark, base_dir).drive_items)
+
+
+def apply_publish_plan(spark, base_dir) -> DataFrame:
+    return sync.apply_publish_plan(_t(spark, base_dir).drive_items)
+
+
+def sync_stats(spark, base_dir) -> DataFrame:
+    return sync.sync_stats(sync.publish_final_files(_t(spark, base_dir).drive_items))
+
+
+def registry_coverage(spark, base_dir) -> DataFrame:
+    t = _t(spark, base_dir)
+    return sync.registry_coverage(t.sheet_rows, t.drive_items)
+
+
+def apply_cleanup(spark, base_dir) -> DataFrame:
+    t = _t(spark, base_dir)
+    return sync.apply_cleanup(t.sheet_rows, t.drive_items)
