@@ -40,13 +40,23 @@ WHERE coalesce(s.status, '') = '全部あり' AND NOT d.trashed AND strpos(d.nam
 """
 
 FOLDER_USAGE = """
-SELECT s.row_num, coalesce(s.prefecture, '') AS prefecture, coalesce(s.city, '') AS city,
-       coalesce(sum(coalesce(d.size, 0)), 0)::BIGINT AS bytes, count(d.id)::BIGINT AS files
-FROM sheet_rows s LEFT JOIN drive_items d
-  ON d.parent_id = coalesce(s.folder_id, '') AND NOT d.trashed
- AND d.mime_type <> 'application/vnd.google-apps.folder'
-WHERE coalesce(s.status, '') = '全部あり'
-GROUP BY ALL
+WITH u AS (
+  SELECT s.row_num, coalesce(s.prefecture, '') AS prefecture, coalesce(s.city, '') AS city,
+         coalesce(sum(coalesce(d.size, 0)), 0)::BIGINT AS bytes, count(d.id)::BIGINT AS files
+  FROM sheet_rows s LEFT JOIN drive_items d
+    ON d.parent_id = coalesce(s.folder_id, '') AND NOT d.trashed
+   AND d.mime_type <> 'application/vnd.google-apps.folder'
+  WHERE coalesce(s.status, '') = '全部あり'
+  GROUP BY ALL
+)
+SELECT *,
+  CASE WHEN bytes = 0 THEN '0 B'
+       WHEN bytes < 1024 THEN printf('%.2f B', bytes::DOUBLE)
+       WHEN bytes < 1048576 THEN printf('%.2f KB', bytes / 1024.0)
+       WHEN bytes < 1073741824 THEN printf('%.2f MB', bytes / 1048576.0)
+       WHEN bytes < 1099511627776 THEN printf('%.2f GB', bytes / 1073741824.0)
+       ELSE printf('%.2f TB', bytes / 1099511627776.0) END AS size_text
+FROM u
 """
 
 GEOCODER_DISAGREEMENT = """
@@ -60,7 +70,8 @@ WITH best AS (
   FROM best p JOIN best s ON p.full_address = s.full_address
   WHERE p.provider = 'primary' AND s.provider = 'secondary'
 )
-SELECT *, 2 * 6371000 * atan2(sqrt(a), sqrt(1 - a)) AS distance_m,
+SELECT full_address, primary_lat, primary_long, secondary_lat, secondary_long,
+       2 * 6371000 * atan2(sqrt(a), sqrt(1 - a)) AS distance_m,
        2 * 6371000 * atan2(sqrt(a), sqrt(1 - a)) >= 200 AS suspicious
 FROM (SELECT *, pow(sin(radians(secondary_lat - primary_lat) / 2), 2)
         + cos(radians(primary_lat)) * cos(radians(secondary_lat))
