@@ -12,8 +12,10 @@ from __future__ import annotations
 import csv
 import io
 import re
+import sys
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -37,6 +39,11 @@ RECORDS_SCHEMA = (
     "record_no bigint, n_fields int, fields array<string>"
 )
 
+# The batch functions below run in Python workers.  Shipping this module's
+# code with each task lets jobs run on executors where the package is not
+# installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _QUOTED = re.compile(r'"(?:[^"]|"")*"', re.S)
 _BARE_CR = re.compile(r"\r(?!\n)")
 
