@@ -24,13 +24,14 @@ _LINEAGE = ("row_num", "group_pref", "group_city", "file_rank")
 _DEDUP_KEY = ("number", "name", "lat", "long")
 
 
-def merge_records(sheet_rows, drive_items, csv_bodies) -> DataFrame:
-    """Records of every group's merge inputs (base or stand-in, appends).
+def merge_records(sheet_rows, drive_items, csv_bodies, targets=None) -> DataFrame:
+    """Records of every group's merge inputs (base or stand-in, appends),
+    for all targets or the given ones.
 
     The result feeds several aggregates of one merge, so it is persisted
     (memory, spilling to disk) and the bodies are parsed once per job.
     """
-    inputs = discovery.input_files(sheet_rows, drive_items)
+    inputs = discovery.input_files(sheet_rows, drive_items, targets=targets)
     return records_of(inputs, csv_bodies, keep=_LINEAGE).persist(StorageLevel.MEMORY_AND_DISK)
 
 

@@ -262,11 +262,13 @@ def discover_inputs(sheet_rows: DataFrame, drive_items: DataFrame) -> DataFrame:
         "row_num", "group_pref", "group_city", "file_id", "name", "file_rank", "is_stand_in")
 
 
-def validation_inputs(sheet_rows: DataFrame, drive_items: DataFrame) -> DataFrame:
+def validation_inputs(sheet_rows: DataFrame, drive_items: DataFrame,
+                      targets: DataFrame | None = None,
+                      with_stand_in: bool = False) -> DataFrame:
     """Files a validation run checks: base and append lists of each group,
     one row per (group, file) even when a municipality is listed twice."""
     return (
-        input_files(sheet_rows, drive_items, with_stand_in=False)
+        input_files(sheet_rows, drive_items, with_stand_in=with_stand_in, targets=targets)
         .select("group_pref", "group_city", "file_id", "name", "file_rank", "modified_at")
         .dropDuplicates(["group_pref", "group_city", "file_id"])
     )
@@ -300,9 +302,10 @@ def changed_groups(sheet_rows: DataFrame, drive_items: DataFrame,
 
 
 def deletion_plan(sheet_rows: DataFrame, drive_items: DataFrame,
-                  marker: str = config.DELETION_MARKER) -> DataFrame:
+                  marker: str = config.DELETION_MARKER,
+                  targets: DataFrame | None = None) -> DataFrame:
     """Direct children of target folders whose name carries the marker."""
-    t = registry_targets(sheet_rows)
+    t = targets if targets is not None else registry_targets(sheet_rows)
     items = catalog(drive_items).filter(
         (~F.col("trashed")) & F.col("name").contains(marker) & F.col("parent_id").isNotNull()
     ).select(F.col("parent_id").alias("_pid"), "id", "name", "kind")

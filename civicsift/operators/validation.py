@@ -31,9 +31,11 @@ def _soft(exempt: Column, strict: str = config.ERROR, soft: str = config.WARNING
 
 
 def exempt_inputs(sheet_rows: DataFrame, drive_items: DataFrame,
-                  exemptions: DataFrame) -> DataFrame:
-    """Validation inputs with the group's exemption flag."""
-    inputs = discovery.validation_inputs(sheet_rows, drive_items)
+                  exemptions: DataFrame, inputs: DataFrame | None = None) -> DataFrame:
+    """Validation inputs (default: every target's) with the group's
+    exemption flag."""
+    if inputs is None:
+        inputs = discovery.validation_inputs(sheet_rows, drive_items)
     ex = (
         exemptions.select(F.col("prefecture").alias("group_pref"),
                           F.col("city").alias("group_city"))

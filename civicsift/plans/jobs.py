@@ -14,10 +14,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import civicsift
 from civicsift import config
 from civicsift.operators import consolidate, discovery, quality, repair, sync, tree, validation
 from civicsift.operators.records import csv_records as _csv_records
 from civicsift.operators.records import project_sites as _project_sites
+from civicsift.plans import runs
+from civicsift.session import ensure_checkpoint_dir
 from civicsift.sources.ingest import decode_bodies
 from civicsift.sources.tables import Tables
 
@@ -329,3 +332,45 @@ def registry_coverage(spark, base_dir) -> DataFrame:
 def apply_cleanup(spark, base_dir) -> DataFrame:
     t = _t(spark, base_dir)
     return sync.apply_cleanup(t.sheet_rows, t.drive_items)
+
+
+# --- whole runs ----------------------------------------------------------------------------
+
+def _validation_run(spark, base_dir, prefecture=None, city=None, cutoff_jst=None):
+    t = _t(spark, base_dir)
+    return runs.ValidationRun(t.sheet_rows, t.drive_items, t.csv_bodies, t.exemptions,
+                              prefecture, city, cutoff_jst)
+
+
+def validate_site_files(spark, base_dir, prefecture=None, city=None,
+                        cutoff_jst: str | None = None) -> DataFrame:
+    """The validation run's issue table (file checks, row checks and plans)."""
+    return _validation_run(spark, base_dir, prefecture, city, cutoff_jst).issues()
+
+
+def run_summary(spark, base_dir, cutoff_jst: str | None = None,
+                apply_deletions: bool = True) -> DataFrame:
+    """One summary row of a validation run; with ``apply_deletions`` the
+    cleanup is applied to a new catalog version and its removals counted."""
+    t = _t(spark, base_dir)
+    run = _validation_run(spark, base_dir, cutoff_jst=cutoff_jst)
+    applied = runs.removed_by_cleanup(t.sheet_rows, t.drive_items) if apply_deletions else None
+    return run.summary(applied)
+
+
+def validate_and_repair(spark, base_dir, prefecture=None, city=None) -> DataFrame:
+    """Update-mode run: per file, the action taken and the new body."""
+    run = _validation_run(spark, base_dir, prefecture, city)
+    return runs.update_outcomes(run, _t(spark, base_dir).geocodes)
+
+
+def daily_refresh(spark, base_dir, changed_since: datetime = DEFAULT_CUTOFF_UTC,
+                  run_at: datetime = DEFAULT_SNAPSHOT_TIME) -> DataFrame:
+    """Scheduled refresh, staged under the shared checkpoint folder; calling
+    it again with the same inputs and times resumes the same run."""
+    t = _t(spark, base_dir)
+    key = runs.run_key(civicsift.__version__, base_dir, changed_since.isoformat(),
+                       run_at.isoformat())
+    run_dir = f"{ensure_checkpoint_dir(spark).rstrip('/')}/daily_refresh/{key}"
+    return runs.daily_refresh(spark, t.sheet_rows, t.drive_items, t.csv_bodies, t.exemptions,
+                              t.geocodes, run_dir, changed_since, run_at)
