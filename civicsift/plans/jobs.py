@@ -20,6 +20,7 @@ from civicsift.operators import consolidate, discovery, quality, repair, sync, t
 from civicsift.operators.records import csv_records as _csv_records
 from civicsift.operators.records import project_sites as _project_sites
 from civicsift.plans import runs
+from civicsift.streaming import bodies as streams
 from civicsift.session import ensure_checkpoint_dir
 from civicsift.sources.ingest import decode_bodies
 from civicsift.sources.tables import Tables
@@ -374,3 +375,46 @@ def daily_refresh(spark, base_dir, changed_since: datetime = DEFAULT_CUTOFF_UTC,
     run_dir = f"{ensure_checkpoint_dir(spark).rstrip('/')}/daily_refresh/{key}"
     return runs.daily_refresh(spark, t.sheet_rows, t.drive_items, t.csv_bodies, t.exemptions,
                               t.geocodes, run_dir, changed_since, run_at)
+
+
+# --- streams ---------------------------------------------------------------------------------
+
+def _stream_dir(spark, name: str, source: str) -> str:
+    """Output and checkpoint folder of one stream job over one source; the
+    same job over the same source resumes from it."""
+    key = runs.run_key(civicsift.__version__, name, source)
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/streams/{name}/{key}"
+
+
+def stream_file_checks(spark, base_dir, source: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Body checks of input files as they land in ``source`` (default: the
+    body table), one current result per file."""
+    t = _t(spark, base_dir)
+    source = source or t.path("csv_bodies")
+    out = _stream_dir(spark, "file_checks", source)
+    stream = streams.body_stream(spark, source, max_files_per_trigger)
+    streams.stream_file_checks(stream, t.sheet_rows, t.drive_items, t.exemptions, out)
+    return streams.current_file_checks(spark, out)
+
+
+def stream_issue_counts(spark, base_dir, source: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Running row-issue counts per group, rule and severity."""
+    t = _t(spark, base_dir)
+    source = source or t.path("csv_bodies")
+    out = _stream_dir(spark, "issue_counts", source)
+    stream = streams.body_stream(spark, source, max_files_per_trigger)
+    streams.stream_issue_counts(stream, t.sheet_rows, t.drive_items, t.exemptions, out)
+    return streams.current_issue_counts(spark, out)
+
+
+def stream_final_upsert(spark, base_dir, source: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Final site lists kept current as input files land."""
+    t = _t(spark, base_dir)
+    source = source or t.path("csv_bodies")
+    out = _stream_dir(spark, "final_upsert", source)
+    stream = streams.body_stream(spark, source, max_files_per_trigger)
+    streams.stream_final_upsert(stream, t.sheet_rows, t.drive_items, out)
+    return streams.current_final_lists(spark, out)

@@ -17,8 +17,10 @@ RECOMMENDED_CONF = {
 }
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
-    """A local session for tests and single-machine runs."""
+def local_session(cores: int = 8, shuffle_partitions: int = 8,
+                  checkpoint_dir: str | None = None) -> SparkSession:
+    """A local session for tests and single-machine runs.  ``checkpoint_dir``
+    overrides the shared checkpoint folder of the installation."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName("civicsift")
@@ -29,6 +31,8 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     )
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("WARN")
     ensure_checkpoint_dir(spark)
