@@ -22,6 +22,7 @@ from civicsift.operators.records import project_sites as _project_sites
 from civicsift.plans import runs
 from civicsift.streaming import bodies as streams
 from civicsift.session import ensure_checkpoint_dir
+from civicsift.sources import charset
 from civicsift.sources.ingest import decode_bodies
 from civicsift.sources.tables import Tables
 
@@ -110,6 +111,11 @@ def decode_csv_bodies(spark, base_dir) -> DataFrame:
     return decode_bodies(_t(spark, base_dir).csv_bodies)
 
 
+def detect_charset_statistical(spark, base_dir) -> DataFrame:
+    """Statistical charset guess of every body beside the fixed decoding order."""
+    return charset.detect_charsets(_t(spark, base_dir).csv_bodies)
+
+
 def csv_records(spark, base_dir) -> DataFrame:
     return _csv_records(_t(spark, base_dir).csv_bodies)
 

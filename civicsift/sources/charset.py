@@ -1,0 +1,115 @@
+"""Statistical charset guesses for CSV bodies, beside the fixed decoding order.
+
+The fixed order (BOM, strict UTF-8, strict CP932) is deterministic and is
+what every other job uses.  Lists were first checked with a statistical
+detector instead, whose guess can differ, for example on short EUC-JP
+files.  This job runs such a detector on every body, inside ``mapInArrow``
+so whole Arrow batches cross into Python at once, and puts its verdict next
+to the fixed-order one to show where the two disagree.
+
+The detector is ``charset_normalizer`` when installed; without it the
+verdict falls back to the fixed order and ``detected`` is null.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+
+from civicsift.sources.ingest import BAD_BOM, BOM, CP932, EMPTY, UNSUPPORTED, UTF8, UTF8_BOM, classify
+
+try:
+    from charset_normalizer import from_bytes
+except ImportError:
+    from_bytes = None
+
+# Ship this module's code with each task, so the batch function runs on
+# executors where the package is not installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Detector answers read as UTF-8, and those read as the Shift-JIS family;
+# any other answer means an unsupported encoding.
+UTF8_NAMES = ("utf-8", "ascii")
+SHIFT_JIS_NAMES = ("shift_jis", "cp932", "ms932", "sjis")
+
+DECODE_ERROR = "decode_error"
+
+CHARSET_SCHEMA = (
+    "file_id string, detected string, confidence double, verdict string, "
+    "fixed_order string, agree boolean"
+)
+
+_ARROW = pa.schema([
+    ("file_id", pa.string()), ("detected", pa.string()), ("confidence", pa.float64()),
+    ("verdict", pa.string()), ("fixed_order", pa.string()), ("agree", pa.bool_()),
+])
+
+
+def _norm(name: str) -> str:
+    return name.lower().replace("_", "-")
+
+
+_UTF8 = {_norm(n) for n in UTF8_NAMES}
+_SJIS = {_norm(n) for n in SHIFT_JIS_NAMES}
+
+
+def guess(content: bytes) -> tuple[str | None, float | None, str]:
+    """(detected name, confidence, verdict) of one body.  The verdict is
+    'empty', 'utf8_bom', 'utf8', 'cp932', 'unsupported' or 'decode_error'
+    when the guessed codec fails on the bytes."""
+    if not content:
+        return None, None, EMPTY
+    if content.startswith(BOM):
+        try:
+            content[3:].decode("utf-8")
+            return "utf_8_sig", 1.0, UTF8_BOM
+        except UnicodeDecodeError:
+            return "utf_8_sig", 1.0, DECODE_ERROR
+    if from_bytes is None:
+        return None, None, classify(content)[0]
+    best = from_bytes(content).best()
+    if best is None:
+        return None, None, UNSUPPORTED
+    name = best.encoding
+    confidence = round(1.0 - float(best.chaos), 6)
+    key = _norm(name)
+    if key in _UTF8:
+        codec, verdict = "utf-8", UTF8
+    elif key in _SJIS:
+        codec, verdict = name, CP932
+    else:
+        return name, confidence, UNSUPPORTED
+    try:
+        content.decode(codec)
+    except (UnicodeDecodeError, LookupError):
+        return name, confidence, DECODE_ERROR
+    return name, confidence, verdict
+
+
+def _fixed(content: bytes) -> str:
+    enc = classify(content)[0]
+    return DECODE_ERROR if enc == BAD_BOM else enc
+
+
+def _guess_batches(batches):
+    for batch in batches:
+        out = {f.name: [] for f in _ARROW}
+        for fid, body in zip(batch.column("file_id").to_pylist(),
+                             batch.column("content").to_pylist()):
+            body = body or b""
+            detected, confidence, verdict = guess(body)
+            fixed = _fixed(body)
+            for k, v in (("file_id", fid), ("detected", detected), ("confidence", confidence),
+                         ("verdict", verdict), ("fixed_order", fixed), ("agree", verdict == fixed)):
+                out[k].append(v)
+        yield pa.RecordBatch.from_pydict(out, schema=_ARROW)
+
+
+def detect_charsets(csv_bodies: DataFrame) -> DataFrame:
+    """One row per body: the detector's guess and confidence, the verdict it
+    leads to, the fixed-order verdict and whether both agree."""
+    return csv_bodies.select("file_id", "content").mapInArrow(_guess_batches, CHARSET_SCHEMA)
+
