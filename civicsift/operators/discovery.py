@@ -345,3 +345,28 @@ def stale_final_lists(sheet_rows: DataFrame, drive_items: DataFrame) -> DataFram
         "row_num", F.col("prefecture").alias("group_pref"), F.col("city").alias("group_city"),
         "final_id", reason.alias("reason"), "newest_input",
     ).filter(F.col("reason").isNotNull())
+
+
+def registry_duplicates(sheet_rows: DataFrame) -> DataFrame:
+    """Municipalities listed on more than one registry row, compared on the
+    stripped keys, with their row numbers in order."""
+    keys = registry_keys(sheet_rows)
+    return (
+        keys.groupBy("prefecture", "city")
+        .agg(F.count("*").alias("n_rows"), F.array_sort(F.collect_list("row_num")).alias("row_nums"))
+        .filter(F.col("n_rows") > 1)
+    )
+
+
+def orphan_bodies(csv_bodies: DataFrame, drive_items: DataFrame) -> DataFrame:
+    """Bodies without a live file in the inventory: 'missing' (no item),
+    'trashed', or 'not_file' (the id is a folder or shortcut)."""
+    items = catalog(drive_items).select(F.col("id").alias("file_id"), "trashed", "kind")
+    j = csv_bodies.select("file_id", F.length("content").cast("bigint").alias("n_bytes")).join(
+        items, "file_id", "left")
+    reason = (
+        F.when(F.col("kind").isNull(), F.lit("missing"))
+        .when(F.col("trashed"), F.lit("trashed"))
+        .when(F.col("kind") != "file", F.lit("not_file"))
+    )
+    return j.select("file_id", reason.alias("reason"), "n_bytes").filter(F.col("reason").isNotNull())

@@ -95,6 +95,15 @@ def changed_groups(spark, base_dir, cutoff: datetime = DEFAULT_CUTOFF_UTC) -> Da
     return discovery.changed_groups(t.sheet_rows, t.drive_items, cutoff)
 
 
+def registry_duplicates(spark, base_dir) -> DataFrame:
+    return discovery.registry_duplicates(_t(spark, base_dir).sheet_rows)
+
+
+def orphan_bodies(spark, base_dir) -> DataFrame:
+    t = _t(spark, base_dir)
+    return discovery.orphan_bodies(t.csv_bodies, t.drive_items)
+
+
 def deletion_plan(spark, base_dir) -> DataFrame:
     t = _t(spark, base_dir)
     return discovery.deletion_plan(t.sheet_rows, t.drive_items)

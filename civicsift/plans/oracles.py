@@ -78,6 +78,28 @@ FROM (SELECT *, pow(sin(radians(secondary_lat - primary_lat) / 2), 2)
         * pow(sin(radians(secondary_long - primary_long) / 2), 2) AS a FROM pairs)
 """
 
+REGISTRY_DUPLICATES = """
+WITH k AS (
+  SELECT row_num,
+         regexp_replace(coalesce(prefecture, ''), '^[\\s\u3000]+|[\\s\u3000]+$', '', 'g') AS prefecture,
+         regexp_replace(coalesce(city, ''), '^[\\s\u3000]+|[\\s\u3000]+$', '', 'g') AS city
+  FROM sheet_rows
+)
+SELECT prefecture, city, count(*)::BIGINT AS n_rows, list_sort(list(row_num)) AS row_nums
+FROM k WHERE prefecture <> '' AND city <> ''
+GROUP BY prefecture, city HAVING count(*) > 1
+"""
+
+ORPHAN_BODIES = """
+SELECT b.file_id,
+       CASE WHEN d.id IS NULL THEN 'missing' WHEN d.trashed THEN 'trashed'
+            ELSE 'not_file' END AS reason,
+       octet_length(b.content)::BIGINT AS n_bytes
+FROM csv_bodies b LEFT JOIN drive_items d ON d.id = b.file_id
+WHERE d.id IS NULL OR d.trashed
+   OR d.mime_type IN ('application/vnd.google-apps.folder', 'application/vnd.google-apps.shortcut')
+"""
+
 ORACLE_SQL = {
     "registry_targets": REGISTRY_TARGETS,
     "mark_exempt": MARK_EXEMPT,
@@ -85,4 +107,6 @@ ORACLE_SQL = {
     "deletion_plan": DELETION_PLAN,
     "folder_usage": FOLDER_USAGE,
     "geocoder_disagreement": GEOCODER_DISAGREEMENT,
+    "registry_duplicates": REGISTRY_DUPLICATES,
+    "orphan_bodies": ORPHAN_BODIES,
 }
