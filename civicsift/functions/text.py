@@ -6,6 +6,8 @@ generation on the executors.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -114,6 +116,11 @@ def natural_key(number, seps=config.NUMBER_SEPARATORS) -> Column:
     leading digits then text; a whole integer; otherwise non-numeric.  The
     separator rules use higher-order functions over the separator list, so
     the expression stays small whatever the number of separators.
+
+    Higher-order functions are evaluated without generated code, so they
+    run only when needed: plain ASCII integers and '<int>-<int>' (the most
+    common forms) take a shortcut that gives the same key, and the
+    separator rule is tried only when some separator occurs.
     """
     s = F.coalesce(col(number), F.lit(""))
     seps_arr = F.array(*[F.lit(x) for x in seps])
@@ -148,8 +155,13 @@ def natural_key(number, seps=config.NUMBER_SEPARATORS) -> Column:
             ((pos > 0) & head_m.isNotNull() & tail_n.isNotNull()).alias("ok"),
             head_m.alias("m"), tail_n.alias("n"))
 
+    # The head before the separator must be an integer, so a separator has
+    # to occur inside or right after the leading run of integer characters
+    # (white space, sign, underscore, digits); other values skip the rule.
+    sep_class = "".join(re.escape(x) for x in seps)
+    has_sep = s.rlike(r"(?U)^[\s+\-_\d]*[" + sep_class + "]")
     hit = F.get(F.filter(F.transform(seps_arr, split_at), lambda c: c["ok"]), 0)
-    rule3 = F.when(hit.isNotNull(), key(False, hit["m"], hit["n"], empty))
+    rule3 = F.when(has_sep & hit.isNotNull(), key(False, hit["m"], hit["n"], empty))
 
     # Rule 4: leading digits followed by text.  '.' stops at LF only, as in
     # Python's default mode.
@@ -169,8 +181,17 @@ def natural_key(number, seps=config.NUMBER_SEPARATORS) -> Column:
     whole = to_int(s)
     rule5 = F.when(whole.isNotNull(), key(False, whole, zero, empty))
 
+    # Shortcuts: digits only, or digits '-' digits ('-' is the first
+    # separator tried, so the separator rule splits there).  Up to 18
+    # digits always fit in a long.
+    plain = s.rlike(r"^[0-9]{1,18}$")
+    dashed = s.rlike(r"^[0-9]{1,18}-[0-9]{1,18}$")
+
     return (
         F.when(s == "", key(False, zero, zero, empty))
+        .when(plain, key(False, s.cast("bigint"), zero, empty))
+        .when(dashed, key(False, F.substring_index(s, "-", 1).cast("bigint"),
+                          F.substring_index(s, "-", -1).cast("bigint"), empty))
         .otherwise(F.coalesce(rule2, rule3, rule4, rule5, key(True, zero, zero, s)))
     )
 

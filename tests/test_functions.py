@@ -3,9 +3,12 @@ distances and coordinate validity."""
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from civicsift.functions.numeric import format_size, haversine_m
@@ -142,3 +145,75 @@ def test_coordinate_validity_follows_python_float(spark, text, ok):
         except ValueError:
             python_ok = False
         assert python_ok is ok
+
+
+# --- natural key against a plain Python model of its rules ------------------------------
+
+_SEPS = ["-", "_", ":", ".", "/", "\\", "|", "~", "+", "=", " "]
+
+
+def _py_int(t):
+    if not re.fullmatch(r"\s*[+-]?[0-9０-９](?:_?[0-9０-９])*\s*", t):
+        return None
+    v = int(t)
+    return v if -(2**63) <= v < 2**63 else None
+
+
+def _model(s):
+    if s is None or s == "":
+        return (False, 0, 0, "")
+    m = re.search(r"第(\d+)投票区", s)
+    if m and _py_int(m.group(1)) is not None:
+        return (False, _py_int(m.group(1)), 0, "")
+    for sep in _SEPS:
+        if sep not in s:
+            continue
+        head, tail = s.split(sep, 1)
+        mm = _py_int(head)
+        if mm is None:
+            continue
+        if tail.strip() == "":
+            return (False, mm, 0, "")
+        cut = next((tail.split(x, 1)[0] for x in _SEPS if x in tail), tail)
+        nn = _py_int(cut)
+        if nn is not None:
+            return (False, mm, nn, "")
+    m = re.match(r"^(\d+)(\D.*)", s)
+    if m:
+        lead, text = _py_int(m.group(1)), m.group(2)
+        n = 0
+        sep = next((x for x in _SEPS if x in text), None)
+        if sep is not None:
+            d = re.match(r"^(\d+)", text.split(sep, 1)[1])
+            n = _py_int(d.group(1)) if d else 0
+        if lead is not None and n is not None:
+            return (False, lead, n, text)
+    v = _py_int(s)
+    if v is not None:
+        return (False, v, 0, "")
+    return (True, 0, 0, s)
+
+
+def _spark_keys(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    return [(r.v, (r.k.non_numeric, r.k.m, r.k.n, r.k.text))
+            for r in df.select("v", natural_key(F.col("v")).alias("k")).collect()]
+
+
+def test_natural_key_matches_model_on_data(spark, odd_dir, sf_mid):
+    from civicsift.plans import jobs
+    values = set()
+    for folder in (odd_dir, sf_mid):
+        values |= {r.number for r in jobs.site_union(spark, folder).select("number").distinct().collect()}
+    for v, k in _spark_keys(spark, sorted(values)):
+        assert k == _model(v), v
+
+
+_ALPHABET = list("0123456789０１２３") + _SEPS + list("第投票区番地丁目aA\t　")
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.text(alphabet=_ALPHABET, max_size=8), min_size=50, max_size=200))
+def test_natural_key_matches_model_on_generated(spark, values):
+    for v, k in _spark_keys(spark, values):
+        assert k == _model(v), repr(v)
