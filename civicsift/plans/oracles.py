@@ -100,6 +100,108 @@ WHERE d.id IS NULL OR d.trashed
    OR d.mime_type IN ('application/vnd.google-apps.folder', 'application/vnd.google-apps.shortcut')
 """
 
+# Each target's files classified as base, append or stand-in candidate; the
+# input list of discover_inputs and the plans derived from it start here.
+_CLASSIFIED_FILES = """
+WITH t AS (
+  SELECT row_num, coalesce(prefecture, '') AS p, coalesce(city, '') AS c,
+         coalesce(folder_id, '') AS f
+  FROM sheet_rows WHERE coalesce(status, '') = '全部あり'
+), files AS (
+  SELECT t.row_num, t.p, t.c, d.id, d.name, d.modified_at
+  FROM t JOIN drive_items d ON d.parent_id = t.f
+  WHERE NOT d.trashed
+    AND d.mime_type NOT IN ('application/vnd.google-apps.folder',
+                            'application/vnd.google-apps.shortcut')
+), cls AS (
+  SELECT *, name = c || '_normalized.csv' AS is_base,
+         starts_with(name, c || '_normalized_') AND ends_with(name, 'append.csv')
+           AND length(name) >= length(c || '_normalized_') + length('append.csv') AS is_append,
+         CASE WHEN name = c || '_normarized.csv' THEN 1
+              WHEN name = c || '_nomalized.csv' THEN 2
+              WHEN ends_with(name, c || '_normalized.csv')
+                   AND length(name) > length(c || '_normalized.csv') THEN 3 END AS prio
+  FROM files
+), groups AS (
+  SELECT row_num, bool_or(is_base) AS has_base FROM cls GROUP BY row_num
+), stand AS (
+  SELECT row_num, id AS stand_id FROM (
+    SELECT row_num, id, row_number() OVER (PARTITION BY row_num ORDER BY prio, name, id) AS k
+    FROM cls WHERE prio IS NOT NULL) WHERE k = 1
+), inputs AS (
+  SELECT c.row_num, c.p AS group_pref, c.c AS group_city, c.id AS file_id, c.name,
+         c.modified_at, c.is_append,
+         (NOT c.is_base AND NOT c.is_append) AS is_stand_in
+  FROM cls c JOIN groups g USING (row_num) LEFT JOIN stand s USING (row_num)
+  WHERE c.is_base OR c.is_append OR (NOT g.has_base AND c.id = s.stand_id)
+)
+"""
+
+DISCOVER_INPUTS = _CLASSIFIED_FILES + """
+SELECT row_num, group_pref, group_city, file_id, name,
+       (CASE WHEN is_append
+             THEN row_number() OVER (PARTITION BY row_num, is_append ORDER BY name, file_id)
+             ELSE 0 END)::INTEGER AS file_rank,
+       is_stand_in
+FROM inputs
+"""
+
+RENAME_PLAN = _CLASSIFIED_FILES + """
+SELECT row_num, group_pref, group_city, file_id, name AS old_name,
+       group_city || '_normalized.csv' AS new_name
+FROM inputs WHERE is_stand_in
+"""
+
+# Default cutoff of modified_since: 2025-07-01 00:00 in Japan time.
+MODIFIED_SINCE = _CLASSIFIED_FILES + """
+SELECT row_num, file_id, modified_at,
+       coalesce(modified_at < TIMESTAMPTZ '2025-06-30 15:00:00+00', false) AS skipped
+FROM inputs
+"""
+
+# Default cutoff of changed_groups: 2025-07-01 00:00 UTC.
+CHANGED_GROUPS = _CLASSIFIED_FILES + """
+SELECT row_num, group_pref, group_city,
+       count_if(modified_at IS NULL OR modified_at >= TIMESTAMPTZ '2025-07-01 00:00:00+00')::BIGINT
+         AS n_changed,
+       count(*)::BIGINT AS n_inputs, max(modified_at) AS last_modified
+FROM inputs GROUP BY row_num, group_pref, group_city
+HAVING count_if(modified_at IS NULL OR modified_at >= TIMESTAMPTZ '2025-07-01 00:00:00+00') > 0
+"""
+
+REGISTRY_KEYS = """
+SELECT * FROM (
+  SELECT row_num,
+         regexp_replace(coalesce(prefecture, ''), '^[\\s\u3000\u00a0]+|[\\s\u3000\u00a0]+$', '', 'g')
+           AS prefecture,
+         regexp_replace(coalesce(city, ''), '^[\\s\u3000\u00a0]+|[\\s\u3000\u00a0]+$', '', 'g')
+           AS city
+  FROM sheet_rows
+) WHERE prefecture <> '' AND city <> ''
+"""
+
+USAGE_TOTAL = """
+WITH u AS (""" + FOLDER_USAGE + """), s AS (
+  SELECT count(*)::BIGINT AS targets, coalesce(sum(bytes), 0)::BIGINT AS bytes,
+         coalesce(sum(files), 0)::BIGINT AS files FROM u
+)
+SELECT *,
+  CASE WHEN bytes = 0 THEN '0 B'
+       WHEN bytes < 1024 THEN printf('%.2f B', bytes::DOUBLE)
+       WHEN bytes < 1048576 THEN printf('%.2f KB', bytes / 1024.0)
+       WHEN bytes < 1073741824 THEN printf('%.2f MB', bytes / 1048576.0)
+       WHEN bytes < 1099511627776 THEN printf('%.2f GB', bytes / 1073741824.0)
+       ELSE printf('%.2f TB', bytes / 1099511627776.0) END AS size_text
+FROM s
+"""
+
+TOP_FOLDERS = """
+SELECT row_number() OVER (ORDER BY bytes DESC, row_num)::INTEGER AS rank,
+       row_num, prefecture, city, bytes, files, size_text
+FROM (""" + FOLDER_USAGE + """)
+ORDER BY bytes DESC, row_num LIMIT 10
+"""
+
 ORACLE_SQL = {
     "registry_targets": REGISTRY_TARGETS,
     "mark_exempt": MARK_EXEMPT,
@@ -109,4 +211,11 @@ ORACLE_SQL = {
     "geocoder_disagreement": GEOCODER_DISAGREEMENT,
     "registry_duplicates": REGISTRY_DUPLICATES,
     "orphan_bodies": ORPHAN_BODIES,
+    "discover_inputs": DISCOVER_INPUTS,
+    "rename_plan": RENAME_PLAN,
+    "modified_since": MODIFIED_SINCE,
+    "changed_groups": CHANGED_GROUPS,
+    "registry_keys": REGISTRY_KEYS,
+    "usage_total": USAGE_TOTAL,
+    "top_folders": TOP_FOLDERS,
 }

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+from datetime import datetime, timezone
 from collections import Counter
 
 import duckdb
@@ -16,6 +17,8 @@ TABLES = ("drive_items", "csv_bodies", "sheet_rows", "geocodes", "exemptions", "
 
 
 def _norm(v):
+    if isinstance(v, datetime) and v.tzinfo is not None:
+        return v.astimezone(timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
     if isinstance(v, list):
@@ -26,6 +29,7 @@ def _norm(v):
 @pytest.fixture(scope="module")
 def duck(sf_mid):
     con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(sf_mid, f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
