@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicsift import config
@@ -17,6 +17,7 @@ from civicsift.functions.text import (
     is_append_name, kind_of, strip_ws,
 )
 from civicsift.functions.times import parse_cutoff_jst
+from civicsift.operators.ordering import positions
 
 
 def ts_lit(value: datetime):
@@ -192,22 +193,26 @@ def _stand_in_priority(name, city):
 def _classified_files(targets: DataFrame, drive_items: DataFrame) -> DataFrame:
     """Group files with their role: 'base', 'append', or a stand-in priority.
 
-    One pass: a window over each group's own file listing tells whether the
-    base exists and which stand-in ranks first, so the inventory is scanned
-    and joined once.
+    Whether a group has its base list, and which stand-in ranks first, are
+    per-group aggregates: each task pre-aggregates its share of the files
+    before the shuffle, and the one-row-per-group result is joined back, so
+    a municipality holding a large share of all files is never gathered
+    into one task (AQE splits its partition of the join).
     """
     files = group_files(targets, drive_items)
     city, name = F.col("city"), F.col("name")
     role = _input_role(name, city)
     prio = _stand_in_priority(name, city)
-    w = Window.partitionBy("row_num")
+    files = files.withColumn("_role", role).withColumn("_prio", prio)
+    per_group = files.groupBy("row_num").agg(
+        F.max(F.coalesce(F.col("_role") == "base", F.lit(False))).alias("_has_base"),
+        F.min(F.when(F.col("_prio").isNotNull(),
+                     F.struct(F.col("_prio"), F.col("name"), F.col("file_id")))).alias("_best"),
+    )
     return (
-        files.withColumn("_role", role)
-        .withColumn("_prio", prio)
-        .withColumn("_has_base", F.max(F.coalesce(role == "base", F.lit(False))).over(w))
-        .withColumn("_best", F.min(F.when(prio.isNotNull(), F.struct(prio, name, F.col("file_id")))).over(w))
-        .withColumn("_is_stand_in", (~F.col("_has_base")) & prio.isNotNull()
-                    & (F.struct(prio, name, F.col("file_id")) == F.col("_best")))
+        files.join(per_group, "row_num", "inner")
+        .withColumn("_is_stand_in", (~F.col("_has_base")) & F.col("_prio").isNotNull()
+                    & (F.struct(F.col("_prio"), F.col("name"), F.col("file_id")) == F.col("_best")))
     )
 
 
@@ -241,11 +246,12 @@ def input_files(sheet_rows: DataFrame, drive_items: DataFrame,
         keep = keep | F.col("_is_stand_in")
     chosen = files.filter(keep)
     is_append = F.coalesce(F.col("_role") == "append", F.lit(False))
-    order = Window.partitionBy("row_num").orderBy(
-        (~is_append).asc(), F.col("name"), F.col("file_id"))
-    ranked = chosen.withColumn(
-        "file_rank",
-        F.when(is_append, F.row_number().over(order)).otherwise(F.lit(0)).cast("int"))
+    # Appends are numbered 1, 2, ... in (name, id) order by a range-partitioned
+    # sort, so a group with very many append files spans several tasks.
+    appends = positions(chosen.filter(is_append), ["row_num"], ["name", "file_id"],
+                        name="file_rank")
+    firsts = chosen.filter(~is_append).withColumn("file_rank", F.lit(0).cast("bigint"))
+    ranked = appends.unionByName(firsts).withColumn("file_rank", F.col("file_rank").cast("int"))
     return ranked.select(
         "row_num",
         F.col("prefecture").alias("group_pref"),
