@@ -49,6 +49,13 @@ def body_stream(spark: SparkSession, source: str,
     return reader.parquet(path)
 
 
+def _fixed(static: DataFrame) -> DataFrame:
+    """The static side of a stream, computed once and written to the shared
+    checkpoint folder: micro-batches then read it instead of recomputing
+    the file listing, and its lineage is cut."""
+    return static.checkpoint(eager=True)
+
+
 def _run(query_builder, checkpoint: str) -> None:
     query = query_builder.option("checkpointLocation", checkpoint).trigger(
         availableNow=True).start()
@@ -69,7 +76,7 @@ def stream_file_checks(bodies: DataFrame, sheet_rows: DataFrame, drive_items: Da
     and the file sink commits each batch exactly once.  Each row carries the
     batch's processing time, which orders repeated arrivals of a file.
     """
-    inputs = validation.exempt_inputs(sheet_rows, drive_items, exemptions)
+    inputs = _fixed(validation.exempt_inputs(sheet_rows, drive_items, exemptions))
     recs = records_of(inputs, bodies, keep=(*_GROUP, "exempt"))
     checks = validation.check_file_bodies(recs).withColumn("checked_at", F.current_timestamp())
     writer = (checks.writeStream.format("parquet").outputMode("append")
@@ -99,7 +106,7 @@ def stream_issue_counts(bodies: DataFrame, sheet_rows: DataFrame, drive_items: D
     of one batch are complete.  The batch's counts go to their own
     ``batch_id`` folder, written with overwrite.
     """
-    inputs = validation.exempt_inputs(sheet_rows, drive_items, exemptions)
+    inputs = _fixed(validation.exempt_inputs(sheet_rows, drive_items, exemptions))
     root = f"{out_dir.rstrip('/')}/counts"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -139,7 +146,7 @@ def stream_final_upsert(bodies: DataFrame, sheet_rows: DataFrame, drive_items: D
     batch that touched it.  File ranks come from the static inventory, so a
     file arriving late still loses to files of higher rank.
     """
-    inputs = discovery.input_files(sheet_rows, drive_items)
+    inputs = _fixed(discovery.input_files(sheet_rows, drive_items))
     root = out_dir.rstrip("/")
     spark = bodies.sparkSession
 
