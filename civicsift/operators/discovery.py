@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicsift import config
@@ -17,7 +17,6 @@ from civicsift.functions.text import (
     is_append_name, kind_of, strip_ws,
 )
 from civicsift.functions.times import parse_cutoff_jst
-from civicsift.operators.ordering import positions
 
 
 def ts_lit(value: datetime):
@@ -246,12 +245,12 @@ def input_files(sheet_rows: DataFrame, drive_items: DataFrame,
         keep = keep | F.col("_is_stand_in")
     chosen = files.filter(keep)
     is_append = F.coalesce(F.col("_role") == "append", F.lit(False))
-    # Appends are numbered 1, 2, ... in (name, id) order by a range-partitioned
-    # sort, so a group with very many append files spans several tasks.
-    appends = positions(chosen.filter(is_append), ["row_num"], ["name", "file_id"],
-                        name="file_rank")
-    firsts = chosen.filter(~is_append).withColumn("file_rank", F.lit(0).cast("bigint"))
-    ranked = appends.unionByName(firsts).withColumn("file_rank", F.col("file_rank").cast("int"))
+    # Appends are numbered 1, 2, ... in (name, id) order.  Only file names and
+    # ids take part, so one sort per group stays small next to the bodies.
+    order = Window.partitionBy("row_num", is_append).orderBy(F.col("name"), F.col("file_id"))
+    ranked = chosen.withColumn(
+        "file_rank",
+        F.when(is_append, F.row_number().over(order)).otherwise(F.lit(0)).cast("int"))
     return ranked.select(
         "row_num",
         F.col("prefecture").alias("group_pref"),
