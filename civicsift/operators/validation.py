@@ -129,9 +129,9 @@ def coords_valid() -> Column:
     return is_valid_coordinate(field("lat")) & is_valid_coordinate(field("long"))
 
 
-def check_rows(records: DataFrame) -> DataFrame:
-    """Row-level issues: ARITY, OWNER, SHORT_ROW and COORDS, in check order."""
-    d = accepted_data_records(records)
+def row_issues() -> Column:
+    """Array of the row-level issues of a data record, in check order, as
+    ``struct(rule, severity)`` values (nulls for rules that do not apply)."""
     n, w = F.col("n_fields"), F.size("header")
     exempt = F.col("exempt")
     skip = (w == 8) & (n == 7)
@@ -144,36 +144,50 @@ def check_rows(records: DataFrame) -> DataFrame:
     def issue(cond, rule, severity):
         return F.when(cond, F.struct(F.lit(rule).alias("rule"), severity.alias("severity")))
 
-    issues = F.array(
+    return F.array(
         issue(~skip & arity, "ARITY", _soft(exempt)),
         issue(~skip & ~stop & owner, "OWNER", _soft(exempt)),
         issue(~skip & ~stop & short, "SHORT_ROW", F.lit(config.ERROR)),
         issue(~skip & ~stop & ~short & ~coords_valid(), "COORDS",
               F.when(excused | exempt, F.lit(config.INFO)).otherwise(F.lit(config.ERROR))),
     )
+
+
+def check_rows(records: DataFrame) -> DataFrame:
+    """Row-level issues: ARITY, OWNER, SHORT_ROW and COORDS, in check order."""
+    d = accepted_data_records(records)
     return (
         d.select(*_GROUP, "file_id", "record_no",
-                 F.explode(F.filter(issues, lambda x: x.isNotNull())).alias("i"))
+                 F.explode(F.filter(row_issues(), lambda x: x.isNotNull())).alias("i"))
         .select(*_GROUP, "file_id", "record_no", "i.rule", "i.severity")
     )
 
 
+def _duplicate_eligible() -> Column:
+    return (
+        (F.col("n_fields") == F.size("header")) & coords_valid()
+        & (cell("number") != "") & (cell("name") != "") & (cell("address") != "")
+    )
+
+
+def _duplicate_window() -> Window:
+    return Window.partitionBy(*_GROUP, "file_id", "_number", "_name", "_address")
+
+
+def _site_key_columns() -> list[Column]:
+    return [cell("number").alias("_number"), cell("name").alias("_name"),
+            cell("address").alias("_address")]
+
+
 def flag_duplicate_sites(records: DataFrame) -> DataFrame:
     """Repeats of (number, name, address) within a file after the first,
     among complete rows with valid coordinates.  The window key includes the
     site key, so even a very large file spreads over many tasks."""
     d = accepted_data_records(records)
-    eligible = (
-        (F.col("n_fields") == F.size("header")) & coords_valid()
-        & (cell("number") != "") & (cell("name") != "") & (cell("address") != "")
-    )
-    d = d.filter(eligible).select(
-        *_GROUP, "file_id", "record_no", "exempt",
-        cell("number").alias("_number"), cell("name").alias("_name"),
-        cell("address").alias("_address"))
-    w = Window.partitionBy(*_GROUP, "file_id", "_number", "_name", "_address")
+    d = d.filter(_duplicate_eligible()).select(
+        *_GROUP, "file_id", "record_no", "exempt", *_site_key_columns())
     return (
-        d.withColumn("first_record_no", F.min("record_no").over(w))
+        d.withColumn("first_record_no", F.min("record_no").over(_duplicate_window()))
         .filter(F.col("record_no") > F.col("first_record_no"))
         .select(*_GROUP, "file_id", "record_no", "first_record_no",
                 _soft(F.col("exempt")).alias("severity"))
@@ -187,28 +201,37 @@ def _bad_coord_records(records: DataFrame) -> DataFrame:
 
 
 def file_status(records: DataFrame, mode: str = "check") -> DataFrame:
-    """Per input file: ok, bad coordinates, all excused and the next step."""
+    """Per input file: ok, bad coordinates, all excused and the next step.
+
+    One pass over the data records: the duplicate window marks repeats, and
+    a single aggregation per file counts row issues, bad coordinates and
+    unexcused bad rows; the file's own verdicts come from its header row.
+    """
     if mode not in ("check", "update"):
         raise ValueError("mode must be 'check' or 'update'")
     files = _with_file_verdicts(_file_rows(records)).select(
         *_GROUP, "file_id", "encoding", "body_ok", "header_ok", "header_rule",
         header_has(config.NOTE_COLUMN).alias("has_note"))
-    row_issue_files = (
-        check_rows(records).select(*_GROUP, "file_id")
-        .unionByName(flag_duplicate_sites(records).select(*_GROUP, "file_id"))
-        .distinct().withColumn("_row_issue", F.lit(True))
-    )
-    bad = _bad_coord_records(records)
-    note_reach = F.array_position("header", F.lit(config.NOTE_COLUMN)) <= F.col("n_fields")
-    unexcused = note_reach & ~cell("note").isin(*config.EXCUSING_NOTES)
-    bad_agg = bad.groupBy(*_GROUP, "file_id").agg(
-        F.count("*").alias("n_bad"),
-        F.count_if(unexcused).alias("_n_unexcused"),
+    data = accepted_data_records(records).select(
+        *_GROUP, "file_id", "record_no", *_site_key_columns(),
+        _duplicate_eligible().alias("_eligible"),
+        (F.size(F.filter(row_issues(), lambda x: x.isNotNull())) > 0).alias("_issue"),
+        (~coords_valid()).alias("_bad"),
+        ((F.array_position("header", F.lit(config.NOTE_COLUMN)) <= F.col("n_fields"))
+         & ~cell("note").isin(*config.EXCUSING_NOTES)).alias("_unexcused"),
     )
-    j = (
-        files.join(row_issue_files, [*_GROUP, "file_id"], "left")
-        .join(bad_agg, [*_GROUP, "file_id"], "left")
+    # Only eligible rows take part in the duplicate rule; others get their
+    # own window partition through the record number.
+    key_rn = F.when(F.col("_eligible"), F.lit(None).cast("bigint")).otherwise(F.col("record_no"))
+    first = F.min("record_no").over(Window.partitionBy(
+        *_GROUP, "file_id", "_number", "_name", "_address", "_eligible", key_rn.alias("_k")))
+    data = data.withColumn("_dup", F.col("_eligible") & (F.col("record_no") > first))
+    per_file = data.groupBy(*_GROUP, "file_id").agg(
+        F.max(F.col("_issue") | F.col("_dup")).alias("_row_issue"),
+        F.count_if("_bad").alias("n_bad"),
+        F.count_if(F.col("_bad") & F.col("_unexcused")).alias("_n_unexcused"),
     )
+    j = files.join(per_file, [*_GROUP, "file_id"], "left")
     bad_coords = F.coalesce(F.col("n_bad"), F.lit(0)) > 0
     ok = F.col("body_ok") & F.col("header_ok") & ~F.coalesce("_row_issue", F.lit(False))
     all_excused = F.col("has_note") & bad_coords & (F.coalesce("_n_unexcused", F.lit(0)) == 0)
