@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for queries whose result plain SQL states.
+"""SQL (DuckDB dialect) for queries whose result plain SQL can state.
 
 Each constant computes the same rows as the job of the same name, over the
 project tables registered as views under their table names.  Tests run both

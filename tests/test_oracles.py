@@ -1,4 +1,4 @@
-"""Each query with reference SQL equals that SQL run by DuckDB on the same tables."""
+"""Each query with an SQL statement of its result equals that SQL run by DuckDB on the same tables."""
 
 from __future__ import annotations
 
@@ -38,7 +38,7 @@ def duck(sf_mid):
 
 
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_query_equals_reference_sql(spark, duck, sf_mid, name):
+def test_query_equals_its_sql(spark, duck, sf_mid, name):
     df = getattr(jobs, name)(spark, sf_mid)
     cur = duck.execute(ORACLE_SQL[name])
     cols = [d[0] for d in cur.description]
