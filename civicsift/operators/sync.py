@@ -41,10 +41,14 @@ def _sp(i: int) -> Column:
 
 
 def city_folders(drive_items: DataFrame, source_root: str = config.SOURCE_ROOT_NAME,
-                 layouts: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
+                 layouts: tuple[int, ...] = (1, 2, 3), src_tree: DataFrame | None = None) -> DataFrame:
     """City folders of the source tree: prefecture, city, folder_id, layout
-    and ``order``, the (name, id) path used to pick among duplicates."""
-    t = _tree_below(drive_items, source_root, 3, folders_only=True)
+    and ``order``, the (name, id) path used to pick among duplicates.
+    ``src_tree`` is a deeper walk of the same tree to reuse."""
+    if src_tree is not None:
+        t = src_tree.filter((F.col("kind") == "folder") & (F.col("depth") <= 3))
+    else:
+        t = _tree_below(drive_items, source_root, 3, folders_only=True)
     l1 = (F.col("depth") == 2) & (_sp(0) != W) & (_sp(1) != W)
     l2 = (F.col("depth") == 3) & (_sp(0) == W)
     l3 = (F.col("depth") == 3) & (_sp(0) != W) & (_sp(1) == W)
@@ -95,11 +99,12 @@ def _layout_prefix(is_wrapped: Column, pref: Column, city: Column) -> Column:
 
 
 def select_publishable(drive_items: DataFrame, source_root: str = config.SOURCE_ROOT_NAME,
-                       suffix: str = "") -> DataFrame:
+                       suffix: str = "", src_tree: DataFrame | None = None) -> DataFrame:
     """Final and update lists to publish with their destination path; one
     winner per destination path (latest time, then direct over update
     subfolder, then smallest id)."""
-    t = _tree_below(drive_items, source_root, 5).filter(
+    t = src_tree if src_tree is not None else _tree_below(drive_items, source_root, 5)
+    t = t.filter(
         ~F.col("kind").isin("folder", "shortcut"))
     wrapped = _sp(0) == W
     l1 = ~wrapped & (_sp(1) != W)
@@ -129,17 +134,24 @@ def select_publishable(drive_items: DataFrame, source_root: str = config.SOURCE_
 
 
 def dest_entries(drive_items: DataFrame, dest_root: str = config.DEST_ROOT_NAME,
-                 max_depth: int = 4) -> DataFrame:
-    """Live items of the destination tree with their stripped path."""
-    return _tree_below(drive_items, dest_root, max_depth).select(
+                 max_depth: int = 4, dst_tree: DataFrame | None = None) -> DataFrame:
+    """Live items of the destination tree with their stripped path.
+    ``dst_tree`` is a walk of the same tree at least ``max_depth`` deep."""
+    if dst_tree is not None:
+        t = dst_tree.filter(F.col("depth") <= max_depth)
+    else:
+        t = _tree_below(drive_items, dest_root, max_depth)
+    return t.select(
         "id", "kind", "modified_at", F.col("sp").alias("path"))
 
 
 def publish_final_files(drive_items: DataFrame, source_root: str = config.SOURCE_ROOT_NAME,
-                        dest_root: str = config.DEST_ROOT_NAME, suffix: str = "") -> DataFrame:
+                        dest_root: str = config.DEST_ROOT_NAME, suffix: str = "",
+                        src_tree: DataFrame | None = None,
+                        dst_tree: DataFrame | None = None) -> DataFrame:
     """Copy plan: for each publishable file, new, overwrite or skip."""
-    pub = select_publishable(drive_items, source_root, suffix)
-    dest = dest_entries(drive_items, dest_root).filter(F.col("kind") != "folder")
+    pub = select_publishable(drive_items, source_root, suffix, src_tree)
+    dest = dest_entries(drive_items, dest_root, 4, dst_tree).filter(F.col("kind") != "folder")
     pick = F.struct(F.col("modified_at").isNull(), -F.unix_micros("modified_at"), F.col("id"))
     existing = dest.groupBy(F.col("path").alias("dest_path")).agg(
         F.min_by(F.struct(F.col("id").alias("existing_id"), F.col("modified_at").alias("_dest_at")),
@@ -164,15 +176,18 @@ def publish_final_files(drive_items: DataFrame, source_root: str = config.SOURCE
 
 
 def missing_dest_folders(drive_items: DataFrame, source_root: str = config.SOURCE_ROOT_NAME,
-                         dest_root: str = config.DEST_ROOT_NAME) -> DataFrame:
+                         dest_root: str = config.DEST_ROOT_NAME,
+                         src_tree: DataFrame | None = None,
+                         dst_tree: DataFrame | None = None) -> DataFrame:
     """Wrapper, prefecture and city folder paths the destination lacks."""
-    cities = city_folders(drive_items, source_root, layouts=(1, 2))
+    cities = city_folders(drive_items, source_root, layouts=(1, 2), src_tree=src_tree)
     wrapped = F.col("layout") == 2
     p, c = F.col("prefecture"), F.col("city")
     needed = cities.select(F.explode(F.when(
         wrapped, F.array(F.array(F.lit(W)), F.array(F.lit(W), p), F.array(F.lit(W), p, c))
     ).otherwise(F.array(F.array(p), F.array(p, c)))).alias("path")).distinct()
-    have = dest_entries(drive_items, dest_root, 3).filter(F.col("kind") == "folder").select("path")
+    have = dest_entries(drive_items, dest_root, 3, dst_tree).filter(
+        F.col("kind") == "folder").select("path")
     return needed.join(have, "path", "left_anti").withColumn("depth", F.size("path").cast("int"))
 
 
@@ -185,15 +200,18 @@ def _new_id(path: Column, tag: str) -> Column:
 def apply_publish_plan(drive_items: DataFrame, source_root: str = config.SOURCE_ROOT_NAME,
                        dest_root: str = config.DEST_ROOT_NAME, suffix: str = "") -> DataFrame:
     """The catalog after publishing: missing folders created, stale copies
-    replaced, new copies added; every other item unchanged."""
-    plan = publish_final_files(drive_items, source_root, dest_root, suffix)
-    missing = missing_dest_folders(drive_items, source_root, dest_root)
+    replaced, new copies added; every other item unchanged.  Each tree is
+    walked once, and the walk is shared by the plan and the folder checks."""
+    src = _tree_below(drive_items, source_root, 5)
+    dst = _tree_below(drive_items, dest_root, 4)
+    plan = publish_final_files(drive_items, source_root, dest_root, suffix, src, dst)
+    missing = missing_dest_folders(drive_items, source_root, dest_root, src, dst)
     # Folder id of every destination path: existing (smallest id when the
     # name repeats), newly created, or the root itself for the empty path.
     root_path = root_id_by_name(drive_items, dest_root).groupBy().agg(
         F.min("root_id").alias("_fid")).select(
         F.array().cast("array<string>").alias("path"), "_fid")
-    have = dest_entries(drive_items, dest_root, 3).filter(F.col("kind") == "folder").groupBy(
+    have = dest_entries(drive_items, dest_root, 3, dst).filter(F.col("kind") == "folder").groupBy(
         "path").agg(F.min("id").alias("_fid"))
     new_folders = missing.select("path", _new_id(F.col("path"), "folder").alias("_fid"))
     folder_ids = have.unionByName(new_folders).unionByName(root_path).select(
