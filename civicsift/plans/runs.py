@@ -250,8 +250,9 @@ def daily_refresh(spark: SparkSession, sheet_rows: DataFrame, drive_items: DataF
     3. ``updates``: repairs and re-encodings, with new bodies;
     4. ``final_lists``: the merged final list of each changed group, read
        from the updated bodies, and ``final_csv``: those lists as CSV files;
-    5. ``publish_plan`` and ``catalog``: the copy plan into the destination
-       tree and the catalog after it, with the new finals dated ``run_at``;
+    5. ``catalog_finals``: the catalog with the new final lists dated
+       ``run_at``; ``publish_plan`` and ``catalog``: the copy plan into the
+       destination tree and the catalog after it;
     6. ``registry``: the registry relinked against that catalog.
 
     Returns one row per stage: its name, its row count and whether it ran
@@ -273,7 +274,10 @@ def daily_refresh(spark: SparkSession, sheet_rows: DataFrame, drive_items: DataF
 
     lists = st.stage("final_lists", merged)
     st.action("final_csv", lambda path: write_group_lists(lists, changed.select("row_num"), path))
-    catalog_in = _finals_in_catalog(drive_items, targets, lists, run_at)
+    # The catalog with the new final lists is a table version of its own;
+    # writing it lets the tree walks below read a plain table.
+    catalog_in = st.stage("catalog_finals", lambda: _finals_in_catalog(
+        drive_items, targets, lists, run_at))
     plan = st.stage("publish_plan", lambda: sync.publish_final_files(catalog_in).select(
         "dest_path", "source_id", "existing_id", "file_type", "action", "reason"))
     catalog = st.stage("catalog", lambda: sync.apply_publish_plan(catalog_in).withColumn(
@@ -281,7 +285,8 @@ def daily_refresh(spark: SparkSession, sheet_rows: DataFrame, drive_items: DataF
     registry = st.stage("registry", lambda: sync.link_registry(
         sheet_rows, sync.folder_map(catalog)).drop("_found"))
     outputs = {"changed": changed, "issues": issues, "updates": updates, "final_lists": lists,
-               "publish_plan": plan, "catalog": catalog, "registry": registry}
+               "catalog_finals": catalog_in, "publish_plan": plan, "catalog": catalog,
+               "registry": registry}
     report = None
     for order, (name, df) in enumerate(outputs.items(), start=1):
         part = df.agg(F.count("*").alias("rows")).select(
