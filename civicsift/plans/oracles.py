@@ -202,6 +202,49 @@ FROM (""" + FOLDER_USAGE + """)
 ORDER BY bytes DESC, row_num LIMIT 10
 """
 
+CATALOG_CHILDREN = """
+SELECT d.parent_id, d.id, d.name,
+       CASE WHEN d.mime_type = 'application/vnd.google-apps.folder' THEN 'folder'
+            WHEN d.mime_type = 'application/vnd.google-apps.shortcut' THEN 'shortcut'
+            ELSE 'file' END AS kind,
+       d.size, d.modified_at
+FROM drive_items d
+WHERE NOT d.trashed
+  AND d.parent_id IN (SELECT id FROM drive_items
+                      WHERE mime_type = 'application/vnd.google-apps.folder')
+"""
+
+CHECK_ROOTS = """
+SELECT id,
+       CASE WHEN mime_type <> 'application/vnd.google-apps.folder' THEN 'not_folder'
+            ELSE 'ok' END AS status,
+       name, trashed
+FROM drive_items WHERE parent_id IS NULL
+"""
+
+STALE_FINAL_LISTS = _CLASSIFIED_FILES + """
+, fin AS (
+  SELECT row_num, id AS final_id, modified_at AS final_at,
+         row_number() OVER (PARTITION BY row_num ORDER BY modified_at DESC NULLS LAST, id) AS k
+  FROM files WHERE name = c || '_normalized_final.csv'
+), newest AS (
+  SELECT row_num, max(modified_at) AS newest_input, count_if(modified_at IS NULL) AS n_null
+  FROM inputs GROUP BY row_num
+), j AS (
+  SELECT t.row_num, t.p AS group_pref, t.c AS group_city, f.final_id, f.final_at,
+         n.newest_input, coalesce(n.n_null, 0) AS n_null
+  FROM t LEFT JOIN (SELECT * FROM fin WHERE k = 1) f USING (row_num)
+         LEFT JOIN newest n USING (row_num)
+)
+SELECT row_num, group_pref, group_city, final_id,
+       CASE WHEN final_id IS NULL THEN 'missing'
+            WHEN final_at IS NULL THEN 'unknown_time'
+            ELSE 'older' END AS reason,
+       newest_input
+FROM j
+WHERE final_id IS NULL OR final_at IS NULL OR n_null > 0 OR newest_input > final_at
+"""
+
 ORACLE_SQL = {
     "registry_targets": REGISTRY_TARGETS,
     "mark_exempt": MARK_EXEMPT,
@@ -218,4 +261,7 @@ ORACLE_SQL = {
     "registry_keys": REGISTRY_KEYS,
     "usage_total": USAGE_TOTAL,
     "top_folders": TOP_FOLDERS,
+    "catalog_children": CATALOG_CHILDREN,
+    "check_roots": CHECK_ROOTS,
+    "stale_final_lists": STALE_FINAL_LISTS,
 }

@@ -61,3 +61,40 @@ def test_counts_and_sizes_with_shortcuts_and_empty_folders(spark):
     assert no_short["R"] == 4
     sizes = {r.root_id: (r.bytes, r.size_text) for r in tree.tree_size(df).collect()}
     assert sizes["R"] == (3072, "3.00 KB") and sizes["E"] == (0, "0 B")
+
+
+def _brute_listing(items, root_id):
+    by_id = {it["id"]: it for it in items}
+    children = defaultdict(list)
+    for it in items:
+        if not it["trashed"]:
+            children[it["parent_id"]].append(it)
+    out = []
+
+    def kind(it):
+        if it["mime_type"] == FOLDER:
+            return "folder"
+        return "shortcut" if it["mime_type"] == "application/vnd.google-apps.shortcut" else "file"
+
+    def visit(it, depth):
+        kids = sorted(children.get(it["id"], []), key=lambda c: (c["name"], c["id"])) \
+            if kind(it) == "folder" else []
+        out.append((len(out) + 1, it["id"], depth, it["name"], kind(it),
+                    kind(it) == "folder" and not kids))
+        for c in kids:
+            visit(c, depth + 1)
+
+    visit(by_id[root_id], 0)
+    return out
+
+
+@pytest.mark.parametrize("which", ["odd", "sf0.001"])
+def test_tree_listing_matches_brute_force(spark, data_root, which):
+    from civicsift import config
+    items_df = read_table(spark, f"{data_root}/{which}", "drive_items")
+    items = [r.asDict() for r in items_df.collect()]
+    root = min(it["id"] for it in items
+               if it["parent_id"] is None and it["name"] == config.SOURCE_ROOT_NAME)
+    got = [(r.position, r.id, r.depth, r.name, r.kind, r.empty)
+           for r in tree.tree_listing(items_df, root).orderBy("position").collect()]
+    assert got == _brute_listing(items, root)
