@@ -35,3 +35,12 @@ def test_daily_refresh_resumes(spark, sf_small):
     second = {r.stage: (r.rows, r.status) for r in jobs.daily_refresh(spark, sf_small).collect()}
     assert {k: v[0] for k, v in first.items()} == {k: v[0] for k, v in second.items()}
     assert all(status == "reused" for _, status in second.values())
+
+
+def test_scorecard_final_rows_equal_final_lists(spark, sf_small):
+    card = jobs.group_scorecard(spark, sf_small).select("row_num", "final_rows")
+    final = jobs.finalize_site_lists(spark, sf_small).groupBy("row_num").agg(
+        F.count("*").alias("n"))
+    j = card.join(final, "row_num", "left").withColumn("n", F.coalesce("n", F.lit(0)))
+    assert j.filter(F.col("n") != F.col("final_rows")).count() == 0
+    assert card.count() == jobs.registry_targets(spark, sf_small).count()
