@@ -23,6 +23,7 @@ from civicsift.functions.numeric import format_size
 from civicsift.functions.text import kind_of, strip_ws
 from civicsift.functions.times import snapshot_suffix
 from civicsift.operators.ordering import positions
+from civicsift.session import ensure_checkpoint_dir
 
 # Levels between lineage cuts of the walk; each cut writes the frontier to
 # the shared checkpoint folder so a lost executor does not replay the walk.
@@ -87,6 +88,7 @@ def closure(drive_items: DataFrame, include_trashed: bool = False,
                      F.when(cut, F.array().cast("array<string>")).otherwise(F.col("_anc"))).alias("anc"),
         )
         if depth % CHECKPOINT_EVERY == 0 and max_depth is None:
+            ensure_checkpoint_dir(nxt.sparkSession)
             nxt = nxt.checkpoint(eager=True)
         else:
             nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)

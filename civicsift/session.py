@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -43,21 +42,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, setting a local one only if unset.
 
     On a cluster the folder comes from ``spark.checkpoint.dir`` and must be on
-    shared storage; a local temporary folder is used only when nothing is set,
-    which is the case in tests and single-machine runs.
+    shared storage, so a cluster session without it is an error.  Only a
+    local-mode session with nothing set (tests, single-machine runs) gets a
+    temporary folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder on shared storage; "
+                "jobs write checkpoints and resumable stages there")
         configured = tempfile.mkdtemp(prefix="civicsift-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", configured)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(configured)
     return configured
-
-
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder name under the shared checkpoint folder for one job."""
-    base = ensure_checkpoint_dir(spark).rstrip("/")
-    return f"{base}/{name}-{uuid.uuid4().hex[:12]}"

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from civicsift import config
 from civicsift.operators import consolidate, discovery, validation
 from civicsift.operators.records import records_of
+from civicsift.session import ensure_checkpoint_dir
 from civicsift.sources.tables import CSV_BODIES
 
 _GROUP = ("group_pref", "group_city")
@@ -53,6 +54,7 @@ def _fixed(static: DataFrame) -> DataFrame:
     """The static side of a stream, computed once and written to the shared
     checkpoint folder: micro-batches then read it instead of recomputing
     the file listing, and its lineage is cut."""
+    ensure_checkpoint_dir(static.sparkSession)
     return static.checkpoint(eager=True)
 
 
