@@ -147,3 +147,16 @@ def test_snapshot_written_and_resumed(spark):
     full = tree.snapshot_tree(items, bodies, "P1", at)
     assert written.count() == full.count() == 10
     assert written.exceptAll(full.select(*written.columns)).count() == 0
+
+
+def test_second_publish_on_odd_tables_skips_everything(spark, odd_dir):
+    from civicsift.sources.tables import read_table
+    items = read_table(spark, odd_dir, "drive_items")
+    # The applied catalog is a new table version; materialise it before planning.
+    after = sync.apply_publish_plan(items).withColumn(
+        "shortcut_target", F.lit(None).cast("string")).checkpoint(eager=True)
+    assert after.count() == after.select("id").distinct().count()
+    again = sync.publish_final_files(after)
+    assert again.count() == sync.publish_final_files(items).count()
+    assert again.filter(F.col("action") != "skip").count() == 0
+    assert sync.missing_dest_folders(after).count() == 0
