@@ -98,3 +98,26 @@ def test_tree_listing_matches_brute_force(spark, data_root, which):
     got = [(r.position, r.id, r.depth, r.name, r.kind, r.empty)
            for r in tree.tree_listing(items_df, root).orderBy("position").collect()]
     assert got == _brute_listing(items, root)
+
+
+def test_cleanup_matches_brute_force(spark, odd_dir):
+    from civicsift.operators import discovery, sync
+    t = {n: read_table(spark, odd_dir, n) for n in ("sheet_rows", "drive_items")}
+    items = [r.asDict() for r in t["drive_items"].collect()]
+    deleted = {r.id for r in discovery.deletion_plan(t["sheet_rows"], t["drive_items"]).collect()}
+    renames = {r.file_id: r.new_name
+               for r in discovery.rename_plan(t["sheet_rows"], t["drive_items"]).collect()}
+    children = defaultdict(list)
+    for it in items:
+        children[it["parent_id"]].append(it["id"])
+    gone, stack = set(), list(deleted)
+    while stack:
+        i = stack.pop()
+        if i in gone:
+            continue
+        gone.add(i)
+        stack.extend(children.get(i, []))
+    expected = {(it["id"], renames.get(it["id"], it["name"])) for it in items if it["id"] not in gone}
+    got = {(r.id, r.name) for r in sync.apply_cleanup(t["sheet_rows"], t["drive_items"]).collect()}
+    assert deleted and renames
+    assert got == expected
