@@ -121,3 +121,42 @@ def test_cleanup_matches_brute_force(spark, odd_dir):
     got = {(r.id, r.name) for r in sync.apply_cleanup(t["sheet_rows"], t["drive_items"]).collect()}
     assert deleted and renames
     assert got == expected
+
+
+def _brute_counts(items):
+    children = defaultdict(list)
+    for it in items:
+        children[it["parent_id"]].append(it)
+    out = {}
+    for root in (it for it in items if it["mime_type"] == FOLDER):
+        counts = {"folder": 0, "file": 0, "shortcut": 0}
+        size, stack, seen = 0, [root["id"]], {root["id"]}
+        while stack:
+            for ch in children.get(stack.pop(), []):
+                if ch["trashed"] or ch["id"] in seen:
+                    continue
+                seen.add(ch["id"])
+                kind = ("folder" if ch["mime_type"] == FOLDER else
+                        "shortcut" if ch["mime_type"] == "application/vnd.google-apps.shortcut"
+                        else "file")
+                counts[kind] += 1
+                if kind == "file":
+                    size += ch["size"] or 0
+                if kind == "folder":
+                    stack.append(ch["id"])
+        out[root["id"]] = (counts["folder"], counts["file"], counts["shortcut"], size)
+    return out
+
+
+@pytest.mark.parametrize("which", ["odd", "sf0.001"])
+def test_tree_counts_and_sizes_match_brute_force(spark, data_root, which):
+    items_df = read_table(spark, f"{data_root}/{which}", "drive_items")
+    items = [r.asDict() for r in items_df.collect()]
+    counts = {r.root_id: (r.folders, r.files, r.shortcuts, r.total)
+              for r in tree.tree_counts(items_df).collect()}
+    sizes = {r.root_id: r.bytes for r in tree.tree_size(items_df).collect()}
+    expected = _brute_counts(items)
+    assert set(counts) == set(sizes) == set(expected)
+    for rid, (fo, fi, sh, size) in expected.items():
+        assert counts[rid] == (fo, fi, sh, fo + fi + sh), rid
+        assert sizes[rid] == size, rid
