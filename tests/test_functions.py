@@ -217,3 +217,25 @@ _ALPHABET = list("0123456789０１２３") + _SEPS + list("第投票区番地丁
 def test_natural_key_matches_model_on_generated(spark, values):
     for v, k in _spark_keys(spark, values):
         assert k == _model(v), repr(v)
+
+
+def _ward_model(address):
+    from civicsift import config
+    if address is None:
+        return None
+    m = re.search(r"[^市\s]+区", address)
+    if not m or m.group(0) in config.TOKYO_SPECIAL_WARDS:
+        return None
+    return m.group(0)
+
+
+def test_extract_ward_matches_model_on_data(spark, odd_dir, sf_mid):
+    from civicsift.plans import jobs
+    values = set()
+    for folder in (odd_dir, sf_mid):
+        values |= {r.address for r in
+                   jobs.site_union(spark, folder).select("address").distinct().collect()}
+    values |= {"城南区早良区西新", "東京都新宿区1", "大阪市北区梅田", "区", "市区", "a 区b"}
+    df = spark.createDataFrame([(v,) for v in values], "a string")
+    for r in df.select("a", extract_ward(F.col("a")).alias("w")).collect():
+        assert r.w == _ward_model(r.a), r.a
