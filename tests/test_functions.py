@@ -239,3 +239,20 @@ def test_extract_ward_matches_model_on_data(spark, odd_dir, sf_mid):
     df = spark.createDataFrame([(v,) for v in values], "a string")
     for r in df.select("a", extract_ward(F.col("a")).alias("w")).collect():
         assert r.w == _ward_model(r.a), r.a
+
+
+def test_coordinate_validity_matches_python_on_data(spark, odd_dir, sf_mid):
+    from civicsift.plans import jobs
+    values = set()
+    for folder in (odd_dir, sf_mid):
+        sites = jobs.site_union(spark, folder)
+        values |= {r.v for r in sites.select(F.col("lat").alias("v")).distinct().collect()}
+        values |= {r.v for r in sites.select(F.col("long").alias("v")).distinct().collect()}
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    for r in df.select("v", is_valid_coordinate(F.col("v")).alias("ok")).collect():
+        try:
+            float(r.v)
+            expected = True
+        except (ValueError, TypeError):
+            expected = False
+        assert r.ok is expected, repr(r.v)
