@@ -160,3 +160,37 @@ def test_tree_counts_and_sizes_match_brute_force(spark, data_root, which):
     for rid, (fo, fi, sh, size) in expected.items():
         assert counts[rid] == (fo, fi, sh, fo + fi + sh), rid
         assert sizes[rid] == size, rid
+
+
+@pytest.mark.parametrize("which", ["odd", "sf0.001"])
+def test_prefecture_usage_matches_brute_force(spark, data_root, which):
+    from civicsift import config
+    items_df = read_table(spark, f"{data_root}/{which}", "drive_items")
+    items = [r.asDict() for r in items_df.collect()]
+    by_id = {it["id"]: it for it in items}
+    counts = _brute_counts(items)
+
+    def live_folder(it):
+        return it["mime_type"] == FOLDER and not it["trashed"]
+
+    def stripped(name):
+        return name.strip()
+
+    expected = {}
+    for it in items:
+        parent = by_id.get(it["parent_id"])
+        if not live_folder(it) or parent is None:
+            continue
+        top = parent if parent["parent_id"] is None else None
+        if top is not None and stripped(it["name"]) != config.WRAPPER_FOLDER:
+            root = top
+        elif (parent["parent_id"] in by_id and by_id[parent["parent_id"]]["parent_id"] is None
+              and stripped(parent["name"]) == config.WRAPPER_FOLDER and not parent["trashed"]):
+            root = by_id[parent["parent_id"]]
+        else:
+            continue
+        fo, fi, sh, size = counts[it["id"]]
+        expected[it["id"]] = (root["id"], stripped(it["name"]), size, fo + fi + sh)
+    got = {r.folder_id: (r.root_id, r.prefecture, r.bytes, r.items)
+           for r in tree.prefecture_usage(items_df).collect()}
+    assert got == expected
