@@ -245,6 +245,39 @@ FROM j
 WHERE final_id IS NULL OR final_at IS NULL OR n_null > 0 OR newest_input > final_at
 """
 
+FOLDER_MAP = """
+WITH live AS (
+  SELECT id, parent_id, name,
+         regexp_replace(name, '^[\\s\u3000\u00a0]+|[\\s\u3000\u00a0]+$', '', 'g') AS s
+  FROM drive_items
+  WHERE NOT trashed AND mime_type = 'application/vnd.google-apps.folder'
+), root AS (
+  SELECT id FROM drive_items WHERE parent_id IS NULL AND name = '投票所データ' AND NOT trashed
+), l1 AS (
+  SELECT f.id, f.name, f.s FROM live f JOIN root r ON f.parent_id = r.id
+), l2 AS (
+  SELECT f.id, f.name, f.s, a.s AS s1, [{'name': a.name, 'id': a.id}] AS ord
+  FROM live f JOIN l1 a ON f.parent_id = a.id
+), l3 AS (
+  SELECT f.id, f.name, f.s, b.s1, b.s AS s2,
+         list_append(b.ord, {'name': b.name, 'id': b.id}) AS ord
+  FROM live f JOIN l2 b ON f.parent_id = b.id
+), cand AS (
+  SELECT s1 AS prefecture, s AS city, id AS folder_id, 1 AS layout,
+         list_append(ord, {'name': name, 'id': id}) AS ord
+  FROM l2 WHERE s1 <> '立候補者なし' AND s <> '立候補者なし'
+  UNION ALL
+  SELECT s2, s, id, 2, list_append(ord, {'name': name, 'id': id})
+  FROM l3 WHERE s1 = '立候補者なし'
+  UNION ALL
+  SELECT s1, s, id, 3, list_append(ord, {'name': name, 'id': id})
+  FROM l3 WHERE s1 <> '立候補者なし' AND s2 = '立候補者なし'
+)
+SELECT prefecture, city, arg_max(folder_id, ord) AS folder_id,
+       arg_max(layout, ord)::INTEGER AS layout
+FROM cand GROUP BY prefecture, city
+"""
+
 ORACLE_SQL = {
     "registry_targets": REGISTRY_TARGETS,
     "mark_exempt": MARK_EXEMPT,
@@ -264,4 +297,5 @@ ORACLE_SQL = {
     "catalog_children": CATALOG_CHILDREN,
     "check_roots": CHECK_ROOTS,
     "stale_final_lists": STALE_FINAL_LISTS,
+    "folder_map": FOLDER_MAP,
 }
