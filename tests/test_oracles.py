@@ -26,23 +26,33 @@ def _norm(v):
     return v
 
 
-@pytest.fixture(scope="module")
-def duck(sf_mid):
+def _duck(folder):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        path = os.path.join(sf_mid, f"{t}.parquet")
+        path = os.path.join(folder, f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    yield con
-    con.close()
+    return con
+
+
+@pytest.fixture(scope="module")
+def folders(sf_mid, odd_dir):
+    return {"sf0.01": sf_mid, "odd": odd_dir}
 
 
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_query_equals_its_sql(spark, duck, sf_mid, name):
-    df = getattr(jobs, name)(spark, sf_mid)
-    cur = duck.execute(ORACLE_SQL[name])
-    cols = [d[0] for d in cur.description]
+def test_query_equals_its_sql(spark, folders, which, name):
+    folder = folders[which]
+    df = getattr(jobs, name)(spark, folder)
+    con = _duck(folder)
+    try:
+        cur = con.execute(ORACLE_SQL[name])
+        cols = [d[0] for d in cur.description]
+        rows = cur.fetchall()
+    finally:
+        con.close()
     assert cols == df.columns
-    want = Counter(tuple(_norm(v) for v in row) for row in cur.fetchall())
+    want = Counter(tuple(_norm(v) for v in row) for row in rows)
     got = Counter(tuple(_norm(v) for v in row) for row in df.collect())
     assert got == want
