@@ -6,10 +6,12 @@ whole tables and whole texts.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicsift.llm import simhash, vector_search, warc
+from civicsift.llm import byte_bpe, language, main_text, simhash, url_rules, vector_search, warc
 from civicsift.llm.common import new_run_folder, read_columns
 
 
@@ -34,3 +36,48 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_columns(spark, folder, "documents", "doc_id", "text")
     groups = simhash.near_duplicates(docs, new_run_folder(spark, "near-duplicates"), shingle_words=4, max_bits=4)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+# Rules on hosts and paths that stand before anything learned.
+SITE_RULES = (
+    ("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"),
+    ("net/es/", "block"), ("net/fr/", "block"),
+)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdict on every page's URL: site rules, then combinations learned from labels."""
+    labels = read_columns(spark, folder, "labels", "doc_id", "quality", "toxic")
+    judged = url_rules.judge(
+        read_columns(spark, folder, "pages", "page_id", "url"),
+        labels.select("doc_id", F.expr("toxic = 1 or quality = 0").alias("bad")),
+        SITE_RULES, new_run_folder(spark, "url-verdicts"))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "mined")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    texts = main_text.extract(read_columns(spark, folder, "pages", "page_id", "url", "html"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from two thirds of the labelled ones."""
+    docs = read_columns(spark, folder, "documents", "doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    model = language.learn(docs.where(~held_out))
+    return language.identify(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def tokenizer_file() -> str:
+    """Path of the byte-level BPE file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def document_tokens(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Token counts and digests of every document, encoded and decoded again."""
+    path = f"file://{tokenizer or tokenizer_file()}"
+    tokens = byte_bpe.decode(byte_bpe.encode(read_columns(spark, folder, "documents", "doc_id", "text"), path), path)
+    return tokens.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                         F.sha2(F.encode("text", "UTF-8"), 256).alias("decoded_sha256"))
