@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicsift.llm import byte_bpe, language, main_text, simhash, url_rules, vector_search, warc
+from civicsift.llm import (
+    byte_bpe, decontaminate, language, main_text, passages, simhash, url_rules, vector_search, warc,
+)
 from civicsift.llm.common import new_run_folder, read_columns
 
 
@@ -81,3 +83,15 @@ def document_tokens(spark: SparkSession, folder: str, tokenizer: str | None = No
     tokens = byte_bpe.decode(byte_bpe.encode(read_columns(spark, folder, "documents", "doc_id", "text"), path), path)
     return tokens.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
                          F.sha2(F.encode("text", "UTF-8"), 256).alias("decoded_sha256"))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that documents contain, also when slightly edited."""
+    return decontaminate.find_passages(read_columns(spark, folder, "documents", "doc_id", "text"),
+                                       read_columns(spark, folder, "benchmark", "item_id", "text"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages that repeat within and across documents."""
+    return passages.repeated_passages(read_columns(spark, folder, "documents", "doc_id", "text"),
+                                      new_run_folder(spark, "repeated-passages"))
