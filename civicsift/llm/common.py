@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,3 +50,20 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, heavy: list) -> Da
     is_heavy = F.coalesce(F.col(key).isin(heavy), F.lit(False))
     hot = rows.where(is_heavy).join(F.broadcast(lookup.where(F.col(key).isin(heavy))), key, "left")
     return hot.unionByName(rows.where(~is_heavy).join(lookup, key, "left"))
+
+
+def keep_texts(docs: DataFrame, text: str, make_test: Callable[[], Callable[[list], list]]) -> DataFrame:
+    """The rows of ``docs``, all columns as they are, whose text passes a test.
+
+    ``make_test`` builds the test once per task; the test takes a list of texts and
+    returns a boolean for each.  Rows stay where they are: nothing is shuffled."""
+    place = docs.columns.index(text)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        test = make_test()
+        for whole in batches:
+            for start in range(0, whole.num_rows, 512):
+                batch = whole.slice(start, 512)
+                yield batch.filter(pa.array(test(batch.column(place).to_pylist()), pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civicsift.llm.common import keep_texts
 from civicsift.llm.words import WORD, WordHashes
 
 MATCH = "doc_id long, item_id long, distance int, item_words int, start int, end int"
@@ -152,6 +153,23 @@ class _Items:
         return [(*key, *value) for key, value in best.items()]
 
 
+    def search_texts(self, texts: list[str | None], hashes: WordHashes) -> list[tuple[int, int, int, int, int]]:
+        """``search`` over a batch of texts."""
+        parts = [np.fromiter(map(hashes.__getitem__, WORD.findall(text or "")), np.uint64) for text in texts]
+        longest = max((k[0].size for k in self.keys), default=0)
+        return self.search(np.concatenate([*parts, np.zeros(longest + 1, np.uint64)]), np.cumsum([0] + [len(p) for p in parts]))
+
+
+def _passes(benchmark: DataFrame, items_per_pass: int) -> Iterator:
+    """Ids and texts of the benchmark, shared with tasks in passes of bounded size."""
+    benchmark = benchmark.select(F.col(benchmark.columns[0]).cast("long").alias("item_id"),
+                                 F.col(benchmark.columns[1]).cast("string").alias("text")).where("text is not null")
+    passes = -(-benchmark.count() // items_per_pass)
+    for number in range(passes):
+        block = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).toArrow()
+        yield benchmark.sparkSession.sparkContext.broadcast((block.column(0).to_pylist(), block.column(1).to_pylist()))
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame, edits: float = 0.2, recall: float = 0.95,
                   items_per_pass: int = 20000) -> DataFrame:
     """Benchmark items contained in texts: the closest place of each item in each text.
@@ -166,30 +184,19 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, edits: float = 0.2, rec
     * Items of fewer than three words are too common to mark a text and are left out.
     * Null and empty texts contain nothing; equal items are all reported.
 
-    Items travel to the tasks in passes of at most about ``items_per_pass``, and every
-    pass reads all texts, so nothing but the matches is shuffled or stored."""
-    spark = docs.sparkSession
+    Items travel to the tasks in passes of about ``items_per_pass``, and every pass reads
+    all texts, so nothing but the matches is shuffled or stored."""
     docs = docs.select(F.col(docs.columns[0]).cast("long").alias("doc_id"), F.col(docs.columns[1]).cast("string").alias("text"))
-    benchmark = benchmark.select(F.col(benchmark.columns[0]).cast("long").alias("item_id"),
-                                 F.col(benchmark.columns[1]).cast("string").alias("text")).where("text is not null")
-    passes = -(-benchmark.count() // items_per_pass)
-    results = spark.createDataFrame([], MATCH)
-    for number in range(passes):
-        block = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).toArrow()
-        shared = spark.sparkContext.broadcast((block.column(0).to_pylist(), block.column(1).to_pylist()))
+    results = docs.sparkSession.createDataFrame([], MATCH)
+    for shared in _passes(benchmark, items_per_pass):
 
         def scan(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             items, hashes = _Items(*shared.value, edits, recall), WordHashes()
-            longest = max((k[0].size for k in items.keys), default=0)
             for whole in batches:
                 for start in range(0, whole.num_rows, 512):
                     batch = whole.slice(start, 512)
-                    texts = [text or "" for text in batch.column(1).to_pylist()]
-                    parts = [np.fromiter(map(hashes.__getitem__, WORD.findall(text)), np.uint64) for text in texts]
-                    bounds = np.cumsum([0] + [len(p) for p in parts])
-                    rows = []
-                    for text, item, distance, first, end in items.search(
-                            np.concatenate([*parts, np.zeros(longest + 1, np.uint64)]), bounds):
+                    texts, rows = batch.column(1).to_pylist(), []
+                    for text, item, distance, first, end in items.search_texts(texts, hashes):
                         spans = [m.span() for m in WORD.finditer(texts[text])]
                         rows.append((batch.column(0)[text].as_py(), items.ids[item], distance, len(items.words[item]),
                                      spans[first][0], spans[end - 1][1]))
@@ -197,6 +204,24 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, edits: float = 0.2, rec
                     yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(kinds)],
                                                      names=[c.split()[0] for c in MATCH.split(", ")])
 
-        found = docs.mapInArrow(scan, MATCH)
-        results = found if passes == 1 else results.unionByName(found)
+        results = results.unionByName(docs.mapInArrow(scan, MATCH))
     return results
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", edits: float = 0.2,
+                      recall: float = 0.95, items_per_pass: int = 20000) -> DataFrame:
+    """The rows that contain no benchmark item, with all their columns; see
+    ``find_passages`` for what counts as containing one."""
+    for shared in _passes(benchmark, items_per_pass):
+
+        def make_test(shared=shared):
+            items, hashes = _Items(*shared.value, edits, recall), WordHashes()
+
+            def clean(texts: list[str | None]) -> list[bool]:
+                found = {text for text, *_ in items.search_texts(texts, hashes)}
+                return [i not in found for i in range(len(texts))]
+
+            return clean
+
+        docs = keep_texts(docs, text, make_test)
+    return docs

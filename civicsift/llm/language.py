@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civicsift.llm.common import keep_texts
+
 UNKNOWN = "und"
 LENGTHS = (1, 2, 3)
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
@@ -96,6 +98,16 @@ def learn(labelled: DataFrame, per_language: int = 300, landmarks: int = 256) ->
     return fit(sample.column("text").to_pylist(), sample.column("lang").to_pylist(), landmarks)
 
 
+def predict(texts: list[str | None], model: Model) -> tuple[list[str], np.ndarray]:
+    """Language and score of each text of a batch."""
+    spectra = [spectrum(text) for text in texts]
+    if not model.languages or not spectra:
+        return [UNKNOWN] * len(spectra), np.zeros(len(spectra))
+    outputs = _presence(spectra, model.grams) @ model.weights
+    names = [model.languages[best] if s else UNKNOWN for best, s in zip(outputs.argmax(axis=1), spectra)]
+    return names, np.where([bool(s) for s in spectra], outputs.max(axis=1).clip(0, 1), 0).astype(float)
+
+
 def identify(docs: DataFrame, model: Model) -> DataFrame:
     """``doc_id, lang_pred, score`` for rows of id and text, in this order.
 
@@ -104,21 +116,27 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     have no letters, and all texts when nothing was learned, are ``und`` with score 0."""
     shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.grams, model.weights))
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = Model(*shared.value)
         for whole in batches:
             for start in range(0, whole.num_rows, 256):
                 batch = whole.slice(start, 256)
-                spectra = [spectrum(text.as_py()) for text in batch.column(1)]
-                names, scores = [UNKNOWN] * len(spectra), np.zeros(len(spectra))
-                if model.languages:
-                    outputs = _presence(spectra, model.grams) @ model.weights
-                    best = outputs.argmax(axis=1)
-                    names = [model.languages[b] if s else UNKNOWN for b, s in zip(best, spectra)]
-                    scores = np.where([bool(s) for s in spectra], outputs.max(axis=1).clip(0, 1), 0).astype(float)
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names), pa.array(scores)],
+                names, scores = predict(batch.column(1).to_pylist(), model)
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(scores)],
                                                  names=["doc_id", "lang_pred", "score"])
 
     ids, texts = docs.columns[:2]
     return docs.select(F.col(ids).cast("long").alias("doc_id"), F.col(texts).cast("string").alias("text")) \
-        .mapInArrow(predict, "doc_id long, lang_pred string, score double")
+        .mapInArrow(run, "doc_id long, lang_pred string, score double")
+
+
+def keep_identified(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
+    """The rows whose text is in some language, with all their columns: those that
+    ``identify`` calls ``und`` go."""
+    shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.grams, model.weights))
+
+    def make_test():
+        model = Model(*shared.value)
+        return lambda texts: [name != UNKNOWN for name in predict(texts, model)[0]]
+
+    return keep_texts(docs, text, make_test)

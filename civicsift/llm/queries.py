@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicsift.llm import (
-    byte_bpe, decontaminate, language, main_text, passages, simhash, url_rules, vector_search, warc,
+    byte_bpe, decontaminate, language, main_text, passages, private_data, simhash, url_rules, vector_search, warc,
 )
 from civicsift.llm.common import new_run_folder, read_columns
 
@@ -73,13 +73,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tokenizer_file() -> str:
-    """Path of the byte-level BPE file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    """Address of the byte-level BPE file in the folder that TOKENIZER_DIR names."""
+    return "file://" + os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def document_tokens(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Token counts and digests of every document, encoded and decoded again."""
-    path = f"file://{tokenizer or tokenizer_file()}"
+    path = tokenizer or tokenizer_file()
     tokens = byte_bpe.decode(byte_bpe.encode(read_columns(spark, folder, "documents", "doc_id", "text"), path), path)
     return tokens.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
                          F.sha2(F.encode("text", "UTF-8"), 256).alias("decoded_sha256"))
@@ -95,3 +95,15 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages that repeat within and across documents."""
     return passages.repeated_passages(read_columns(spark, folder, "documents", "doc_id", "text"),
                                       new_run_folder(spark, "repeated-passages"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts, a digest of the fixed patterns, all spans."""
+    docs = read_columns(spark, folder, "documents", "doc_id", "text")
+    found = private_data.find(docs, private_data.learn_contexts(docs, new_run_folder(spark, "personal-data")))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, private_data.KINDS), F.sha2(private_data.span_list(F.col("base")), 256).alias("base_sha256"),
+                        private_data.span_list(F.concat("base", "added")).alias("spans"))

@@ -174,3 +174,12 @@ def near_duplicates(docs: DataFrame, folder: str, shingle_words: int = 4, max_bi
     groups = lookup_join(grouped, named.select("root", "component_id"), "root", heavy_keys(sizes, "root", "k"))
     groups = written(groups.select("fp", "component_id"), f"{folder}/groups")
     return lookup_join(marked, groups, "fp", heavy_keys(distinct, "fp", "n")).select("doc_id", "fp", "component_id")
+
+
+def keep_one_per_group(docs: DataFrame, folder: str, doc_id: str = "doc_id", text: str = "text",
+                       shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+    """The rows that name their near-duplicate group, with all their columns: of every
+    group the document with the smallest id stays.  Rows without an id stay."""
+    groups = near_duplicates(docs.select(doc_id, text), folder, shingle_words, max_bits)
+    gone = written(groups.where("doc_id <> component_id").select(F.col("doc_id").alias(doc_id)), f"{folder}/gone")
+    return docs.join(gone, doc_id, "left_anti").select(*docs.columns)
