@@ -69,7 +69,7 @@ def mark_revisits(pages: DataFrame, folder: str, least_bytes: int = 1000) -> Dat
     page_id is stored; the others refer to it.  Null html is an empty payload.  A row
     without page_id refers to the stored one, if any has an id."""
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
-                         F.encode(F.coalesce(F.col("html").cast("string"), F.lit("")), "UTF-8").alias("payload")) \
+                         F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary").alias("payload")) \
         .withColumn("payload_digest", F.sha1("payload"))
     groups = written(
         pages.where(F.length("payload") >= least_bytes).groupBy("payload_digest")
@@ -94,12 +94,12 @@ def write_archives(pages: DataFrame, folder: str, archive_bytes: int = 256 << 20
         task = TaskContext.get()
         done, out, size, count = [], None, 0, 0
         for batch in batches:
-            for i in range(batch.num_rows):
+            for page in batch.to_pylist():
                 if out is None:
                     name = f"pages-{task.partitionId():05d}-{task.taskAttemptId()}-{len(done):04d}.warc.gz"
                     stream = store.open_output_stream(f"{root}/{name}", compression=None)
                     out, size, count = gzip.GzipFile(fileobj=stream, mode="wb", compresslevel=1, mtime=0), 0, 0
-                size += out.write(_record(batch.slice(i, 1).to_pylist()[0], date))
+                size += out.write(_record(page, date))
                 count += 1
                 if size >= archive_bytes:
                     out.close(), stream.close()
@@ -139,7 +139,7 @@ def read_stream(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
 def _member(fields: dict[str, str], body: bytes) -> bytes:
     names = {"warc-type": "WARC-Type", "warc-record-id": "WARC-Record-ID", "content-length": "Content-Length"}
     lines = [fields[""]] + [f"{names.get(k, k)}: {v}" for k, v in fields.items() if k]
-    packer = zlib.compressobj(6, zlib.DEFLATED, 31)
+    packer = zlib.compressobj(4, zlib.DEFLATED, 31)
     data = "\r\n".join(lines).encode() + b"\r\n\r\n" + body + b"\r\n\r\n"
     return packer.compress(data) + packer.flush()
 
