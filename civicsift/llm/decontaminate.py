@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicsift.llm.common import keep_texts
-from civicsift.llm.words import WORD, WordHashes
+from civicsift.llm.words import WORD, WordHasher
 
 MATCH = "doc_id long, item_id long, distance int, item_words int, start int, end int"
 _BUCKETS = 20  # bits of the table that tells most windows apart before the search
@@ -58,15 +58,22 @@ def walk_keys(words: np.ndarray, starts: np.ndarray, windows: Windows, walk: int
     ``words`` are word hashes, followed by at least ``size`` others."""
     random = np.random.default_rng([windows.size, walk])
     bits = words * np.uint64(int(random.integers(1 << 62)) * 2 + 1)  # top bits: one random bit per word and step
-    sampled = set(random.choice(windows.size, windows.places, replace=False).tolist())
-    at, keys = starts.copy(), np.full(len(starts), walk + 1, dtype=np.uint64)
+    # One place from each of equal parts of the walk, so that few keys repeat one word.
+    parts = np.linspace(0, windows.size, windows.places + 1).astype(int)
+    sampled = {int(random.integers(low, high)) for low, high in zip(parts, parts[1:])}
+    at, keys = starts.astype(np.int64), np.full(len(starts), walk + 1, dtype=np.uint64)
+    read = np.empty(len(starts), np.uint64)
     for step in range(windows.size):
         if step and step % 48 == 0:
             bits = bits * np.uint64(int(random.integers(1 << 62)) * 2 + 1)
         if step in sampled:
-            keys = (keys ^ words[at]) * np.uint64(0x9E3779B97F4A7C15)
+            keys ^= np.take(words, at, out=read, mode="clip")
+            keys *= np.uint64(0x9E3779B97F4A7C15)
             keys ^= keys >> np.uint64(29)
-        at += ((bits[at] >> np.uint64(63 - step % 48)) & np.uint64(1)).astype(np.int64)
+        np.take(bits, at, out=read, mode="clip")
+        read >>= np.uint64(63 - step % 48)
+        read &= np.uint64(1)
+        at += read.view(np.int64)
     return keys
 
 
@@ -95,9 +102,10 @@ class _Items:
     """Benchmark items of one pass and their keys, by windows and walk."""
 
     def __init__(self, ids: list[int], texts: list[str], edits: float, recall: float):
-        hashes = WordHashes()
+        self.hasher = WordHasher()
+        words, bounds = self.hasher.texts(texts)
         self.ids, self.edits = ids, edits
-        self.words = [[hashes[w] for w in WORD.findall(t)] for t in texts]
+        self.words = [words[a:b].tolist() for a, b in zip(bounds, bounds[1:])]
         grouped: dict[Windows, list[int]] = {}
         for number, words in enumerate(self.words):
             if windows := window_for(len(words), edits, recall):
@@ -153,11 +161,11 @@ class _Items:
         return [(*key, *value) for key, value in best.items()]
 
 
-    def search_texts(self, texts: list[str | None], hashes: WordHashes) -> list[tuple[int, int, int, int, int]]:
+    def search_texts(self, texts: list[str | None]) -> list[tuple[int, int, int, int, int]]:
         """``search`` over a batch of texts."""
-        parts = [np.fromiter(map(hashes.__getitem__, WORD.findall(text or "")), np.uint64) for text in texts]
+        words, bounds = self.hasher.texts(texts)
         longest = max((k[0].size for k in self.keys), default=0)
-        return self.search(np.concatenate([*parts, np.zeros(longest + 1, np.uint64)]), np.cumsum([0] + [len(p) for p in parts]))
+        return self.search(np.concatenate([words, np.zeros(longest + 1, np.uint64)]), bounds)
 
 
 def _passes(benchmark: DataFrame, items_per_pass: int) -> Iterator:
@@ -191,12 +199,12 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, edits: float = 0.2, rec
     for shared in _passes(benchmark, items_per_pass):
 
         def scan(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            items, hashes = _Items(*shared.value, edits, recall), WordHashes()
+            items = _Items(*shared.value, edits, recall)
             for whole in batches:
                 for start in range(0, whole.num_rows, 512):
                     batch = whole.slice(start, 512)
                     texts, rows = batch.column(1).to_pylist(), []
-                    for text, item, distance, first, end in items.search_texts(texts, hashes):
+                    for text, item, distance, first, end in items.search_texts(texts):
                         spans = [m.span() for m in WORD.finditer(texts[text])]
                         rows.append((batch.column(0)[text].as_py(), items.ids[item], distance, len(items.words[item]),
                                      spans[first][0], spans[end - 1][1]))
@@ -215,10 +223,10 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text",
     for shared in _passes(benchmark, items_per_pass):
 
         def make_test(shared=shared):
-            items, hashes = _Items(*shared.value, edits, recall), WordHashes()
+            items = _Items(*shared.value, edits, recall)
 
             def clean(texts: list[str | None]) -> list[bool]:
-                found = {text for text, *_ in items.search_texts(texts, hashes)}
+                found = {text for text, *_ in items.search_texts(texts)}
                 return [i not in found for i in range(len(texts))]
 
             return clean
