@@ -152,8 +152,7 @@ def check_merge_inputs(sheet_rows, drive_items, csv_bodies) -> DataFrame:
     )
     no_coords = first.filter(
         ~(F.array_contains("_first.header", "lat") & F.array_contains("_first.header", "long"))
-    ).select("group_pref", "group_city", F.lit(None).cast("string").alias("file_id"),
-             F.lit("NO_COORD_COLUMNS").alias("rule"))
+    ).select("group_pref", "group_city", "_first.file_id", F.lit("NO_COORD_COLUMNS").alias("rule"))
     mismatch = (
         readable.join(first.select("row_num", "_first"), "row_num")
         .filter((F.col("file_id") != F.col("_first.file_id")) & (F.col("header") != F.col("_first.header")))

@@ -22,7 +22,6 @@ from civicsift.operators.records import project_sites as _project_sites
 from civicsift.plans import runs
 from civicsift.streaming import bodies as streams
 from civicsift.session import ensure_checkpoint_dir
-from civicsift.sources import charset
 from civicsift.sources.ingest import decode_bodies
 from civicsift.sources.tables import Tables
 
@@ -120,11 +119,6 @@ def decode_csv_bodies(spark, base_dir) -> DataFrame:
     return decode_bodies(_t(spark, base_dir).csv_bodies)
 
 
-def detect_charset_statistical(spark, base_dir) -> DataFrame:
-    """Statistical charset guess of every body beside the fixed decoding order."""
-    return charset.detect_charsets(_t(spark, base_dir).csv_bodies)
-
-
 def csv_records(spark, base_dir) -> DataFrame:
     return _csv_records(_t(spark, base_dir).csv_bodies)
 
@@ -167,9 +161,10 @@ def file_coords_notice(spark, base_dir) -> DataFrame:
 
 # --- consolidation ---------------------------------------------------------------------
 
-def _merge_records(spark, base_dir) -> DataFrame:
+def _merge_records(spark, base_dir, prefecture=None, city=None) -> DataFrame:
     t = _t(spark, base_dir)
-    return consolidate.merge_records(t.sheet_rows, t.drive_items, t.csv_bodies)
+    targets = discovery.registry_targets(t.sheet_rows, prefecture, city)
+    return consolidate.merge_records(t.sheet_rows, t.drive_items, t.csv_bodies, targets=targets)
 
 
 def site_union(spark, base_dir) -> DataFrame:
@@ -182,8 +177,9 @@ def dedup_keep_last(spark, base_dir) -> DataFrame:
     return consolidate.dedup_keep_last(_merge_records(spark, base_dir))
 
 
-def finalize_site_lists(spark, base_dir) -> DataFrame:
-    return consolidate.finalize_site_lists(_merge_records(spark, base_dir))
+def finalize_site_lists(spark, base_dir, prefecture=None, city=None) -> DataFrame:
+    """Final lists of all target groups, or of one prefecture or municipality."""
+    return consolidate.finalize_site_lists(_merge_records(spark, base_dir, prefecture, city))
 
 
 def merge_stats(spark, base_dir) -> DataFrame:
@@ -374,18 +370,25 @@ def run_summary(spark, base_dir, cutoff_jst: str | None = None,
     return run.summary(applied)
 
 
-def validate_and_repair(spark, base_dir, prefecture=None, city=None) -> DataFrame:
+def validate_and_repair(spark, base_dir, prefecture=None, city=None,
+                        cutoff_jst: str | None = None) -> DataFrame:
     """Update-mode run: per file, the action taken and the new body."""
-    run = _validation_run(spark, base_dir, prefecture, city)
+    run = _validation_run(spark, base_dir, prefecture, city, cutoff_jst)
     return runs.update_outcomes(run, _t(spark, base_dir).geocodes)
 
 
 def daily_refresh(spark, base_dir, changed_since: datetime = DEFAULT_CUTOFF_UTC,
-                  run_at: datetime = DEFAULT_SNAPSHOT_TIME) -> DataFrame:
-    """Scheduled refresh, staged under the shared checkpoint folder; calling
-    it again with the same inputs and times resumes the same run."""
+                  run_at: datetime | None = None) -> DataFrame:
+    """Scheduled refresh, staged under the shared checkpoint folder.
+
+    Calling it again resumes the same run as long as no input table has changed;
+    changed tables start a new one.  ``run_at`` dates the new lists, by default with
+    the time of the newest input file."""
     t = _t(spark, base_dir)
-    key = runs.run_key(civicsift.__version__, base_dir, changed_since.isoformat(),
+    version, newest = runs.table_versions(spark, *(t.path(name) for name in (
+        "sheet_rows", "drive_items", "csv_bodies", "exemptions", "geocodes")))
+    run_at = run_at or newest
+    key = runs.run_key(civicsift.__version__, base_dir, version, changed_since.isoformat(),
                        run_at.isoformat())
     run_dir = f"{ensure_checkpoint_dir(spark).rstrip('/')}/daily_refresh/{key}"
     return runs.daily_refresh(spark, t.sheet_rows, t.drive_items, t.csv_bodies, t.exemptions,
@@ -394,10 +397,13 @@ def daily_refresh(spark, base_dir, changed_since: datetime = DEFAULT_CUTOFF_UTC,
 
 # --- streams ---------------------------------------------------------------------------------
 
-def _stream_dir(spark, name: str, source: str) -> str:
-    """Output and checkpoint folder of one stream job over one source; the
-    same job over the same source resumes from it."""
-    key = runs.run_key(civicsift.__version__, name, source)
+def _stream_dir(spark, base_dir, name: str, source: str) -> str:
+    """Output and checkpoint folder of one stream job over one source; the same job
+    resumes from it.  A changed registry, inventory or exemption list starts anew, so
+    that it also applies to files read before."""
+    t = _t(spark, base_dir)
+    version, _ = runs.table_versions(spark, *map(t.path, ("sheet_rows", "drive_items", "exemptions")))
+    key = runs.run_key(civicsift.__version__, name, source, version)
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/streams/{name}/{key}"
 
 
@@ -407,7 +413,7 @@ def stream_file_checks(spark, base_dir, source: str | None = None,
     body table), one current result per file."""
     t = _t(spark, base_dir)
     source = source or t.path("csv_bodies")
-    out = _stream_dir(spark, "file_checks", source)
+    out = _stream_dir(spark, base_dir, "file_checks", source)
     stream = streams.body_stream(spark, source, max_files_per_trigger)
     streams.stream_file_checks(stream, t.sheet_rows, t.drive_items, t.exemptions, out)
     return streams.current_file_checks(spark, out)
@@ -418,7 +424,7 @@ def stream_issue_counts(spark, base_dir, source: str | None = None,
     """Running row-issue counts per group, rule and severity."""
     t = _t(spark, base_dir)
     source = source or t.path("csv_bodies")
-    out = _stream_dir(spark, "issue_counts", source)
+    out = _stream_dir(spark, base_dir, "issue_counts", source)
     stream = streams.body_stream(spark, source, max_files_per_trigger)
     streams.stream_issue_counts(stream, t.sheet_rows, t.drive_items, t.exemptions, out)
     return streams.current_issue_counts(spark, out)
@@ -429,7 +435,7 @@ def stream_final_upsert(spark, base_dir, source: str | None = None,
     """Final site lists kept current as input files land."""
     t = _t(spark, base_dir)
     source = source or t.path("csv_bodies")
-    out = _stream_dir(spark, "final_upsert", source)
+    out = _stream_dir(spark, base_dir, "final_upsert", source)
     stream = streams.body_stream(spark, source, max_files_per_trigger)
     streams.stream_final_upsert(stream, t.sheet_rows, t.drive_items, out)
     return streams.current_final_lists(spark, out)

@@ -30,7 +30,7 @@ from civicsift.operators import consolidate, discovery, repair, sync, validation
 from civicsift.operators.discovery import ts_lit
 from civicsift.operators.records import records_of
 from civicsift.sources.ingest import decode_bodies
-from civicsift.sources.sinks import write_group_lists
+from civicsift.sources.sinks import relinked_registry, write_final_files
 
 _GROUP = ("group_pref", "group_city")
 ISSUE_COLUMNS = ("group_pref", "group_city", "file_id", "record_no", "rule", "severity", "detail")
@@ -214,6 +214,20 @@ class StagedRun:
             self.status[name] = "ran"
 
 
+def table_versions(spark: SparkSession, *paths: str) -> tuple[str, datetime | None]:
+    """A digest of the files behind some tables (names, sizes, times) and the time of
+    the newest.  File contents are not read."""
+    files = None
+    for path in paths:
+        part = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select(
+            "path", "length", "modificationTime")
+        files = part if files is None else files.unionByName(part)
+    n, total, newest = files.agg(
+        F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")),
+        F.max("modificationTime")).first()
+    return f"{n}:{total}", newest
+
+
 def run_key(*parts: str) -> str:
     """A stable folder name for one run, so a restart finds its stages."""
     return hashlib.sha1("\x1f".join(parts).encode("utf-8")).hexdigest()[:16]
@@ -253,7 +267,7 @@ def daily_refresh(spark: SparkSession, sheet_rows: DataFrame, drive_items: DataF
     5. ``catalog_finals``: the catalog with the new final lists dated
        ``run_at``; ``publish_plan`` and ``catalog``: the copy plan into the
        destination tree and the catalog after it;
-    6. ``registry``: the registry relinked against that catalog.
+    6. ``registry``: the next version of the registry, relinked against that catalog.
 
     Returns one row per stage: its name, its row count and whether it ran
     now or was reused from an earlier, stopped run.
@@ -273,17 +287,19 @@ def daily_refresh(spark: SparkSession, sheet_rows: DataFrame, drive_items: DataF
         return consolidate.final_sites(recs).select("row_num", "position", *config.SITE_COLUMNS)
 
     lists = st.stage("final_lists", merged)
-    st.action("final_csv", lambda path: write_group_lists(lists, changed.select("row_num"), path))
+    st.action("final_csv", lambda path: write_final_files(lists, targets.select("row_num", "city"), path))
     # The catalog with the new final lists is a table version of its own;
     # writing it lets the tree walks below read a plain table.
     catalog_in = st.stage("catalog_finals", lambda: _finals_in_catalog(
         drive_items, targets, lists, run_at))
     plan = st.stage("publish_plan", lambda: sync.publish_final_files(catalog_in).select(
         "dest_path", "source_id", "existing_id", "file_type", "action", "reason"))
-    catalog = st.stage("catalog", lambda: sync.apply_publish_plan(catalog_in).withColumn(
-        "shortcut_target", F.lit(None).cast("string")))
-    registry = st.stage("registry", lambda: sync.link_registry(
-        sheet_rows, sync.folder_map(catalog)).drop("_found"))
+    # Publishing replaces and adds plain files only, so shortcuts keep their targets.
+    targets_of = catalog_in.filter(F.col("shortcut_target").isNotNull()).select("id", "shortcut_target")
+    catalog = st.stage("catalog", lambda: sync.apply_publish_plan(catalog_in).drop(
+        "shortcut_target").join(targets_of, "id", "left"))
+    registry = st.stage("registry", lambda: relinked_registry(sheet_rows, sync.link_registry(
+        sheet_rows, sync.folder_map(catalog)).drop("_found")))
     outputs = {"changed": changed, "issues": issues, "updates": updates, "final_lists": lists,
                "catalog_finals": catalog_in, "publish_plan": plan, "catalog": catalog,
                "registry": registry}

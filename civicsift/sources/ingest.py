@@ -44,7 +44,9 @@ RECORDS_SCHEMA = (
 # installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_QUOTED = re.compile(r'"(?:[^"]|"")*"', re.S)
+# A quoted field, and a quote that opens one; quotes inside plain fields are text.
+_QUOTED = re.compile(r'(?:(?<=[,\r\n])|\A)"(?:[^"]++|"")*+"')
+_OPENED = re.compile(r'(?:(?<=[,\r\n])|\A)"')
 _BARE_CR = re.compile(r"\r(?!\n)")
 
 
@@ -74,11 +76,14 @@ def split_records(text: str) -> list[list[str]] | None:
 
     Records end at LF (CRLF counts as LF); double quotes enclose fields that
     may hold commas, doubled quotes and line breaks.  A CR not followed by LF
-    outside quotes, or an unclosed quote, makes the body unparsable.
+    outside quotes, or an unclosed quote, makes the body unparsable.  A quote
+    inside a field that does not start with one is plain text, and fields may
+    have any length.
     """
-    outside = _QUOTED.sub("", text)
-    if '"' in outside or _BARE_CR.search(outside):
+    outside = _QUOTED.sub("x", text)
+    if _OPENED.search(outside) or _BARE_CR.search(outside):
         return None
+    csv.field_size_limit(sys.maxsize)  # set here: this runs in Python workers
     try:
         return list(csv.reader(io.StringIO(text)))
     except csv.Error:
@@ -114,9 +119,10 @@ _RECORDS_ARROW = pa.schema([
     ("record_no", pa.int64()), ("n_fields", pa.int32()), ("fields", pa.list_(pa.string())),
 ])
 
-# Cap on rows per emitted Arrow batch, so a file of many records streams out
-# in pieces instead of one huge batch.
+# Rows and characters after which an Arrow batch is passed on, so a file of many
+# or long records streams out in pieces instead of one huge batch.
 _OUT_BATCH_ROWS = 8192
+_OUT_BATCH_CHARS = 16 << 20
 
 
 def _records_batches(batches, keep=(), arrow_schema=_RECORDS_ARROW):
@@ -155,10 +161,13 @@ def _records_batches(batches, keep=(), arrow_schema=_RECORDS_ARROW):
                 else:
                     header = records[0]
                     n = len(records)
+                    held = 0
                     for i, rec in enumerate(records, start=1):
                         emit(*base, None, n, header, i, len(rec), rec)
-                        if len(out["file_id"]) >= _OUT_BATCH_ROWS:
+                        held += sum(map(len, rec))
+                        if len(out["file_id"]) >= _OUT_BATCH_ROWS or held >= _OUT_BATCH_CHARS:
                             yield flush()
+                            held = 0
             if len(out["file_id"]) >= _OUT_BATCH_ROWS:
                 yield flush()
     if out["file_id"]:

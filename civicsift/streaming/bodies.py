@@ -68,6 +68,12 @@ def _batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
 
 
+def _latest(rows: DataFrame) -> DataFrame:
+    """Rows of each file's latest batch: a new upload replaces the one before."""
+    newest = rows.groupBy("file_id").agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(newest, ["file_id", "batch_id"], "left_semi")
+
+
 # --- file checks -----------------------------------------------------------------------
 
 def stream_file_checks(bodies: DataFrame, sheet_rows: DataFrame, drive_items: DataFrame,
@@ -113,10 +119,13 @@ def stream_issue_counts(bodies: DataFrame, sheet_rows: DataFrame, drive_items: D
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         recs = records_of(inputs, batch, keep=(*_GROUP, "exempt"))
-        rows = validation.check_rows(recs).select(*_GROUP, "rule", "severity")
+        rows = validation.check_rows(recs).select(*_GROUP, "file_id", "rule", "severity")
         dups = validation.flag_duplicate_sites(recs).select(
-            *_GROUP, F.lit("DUPLICATE").alias("rule"), "severity")
-        counts = rows.unionByName(dups).groupBy(*_GROUP, "rule", "severity").agg(
+            *_GROUP, "file_id", F.lit("DUPLICATE").alias("rule"), "severity")
+        # A row without a rule records that the file arrived, also if it has no issue.
+        seen = recs.select(*_GROUP, "file_id").distinct().select(
+            "*", F.lit(None).cast("string").alias("rule"), F.lit(None).cast("string").alias("severity"))
+        counts = rows.unionByName(dups).unionByName(seen).groupBy(*_GROUP, "file_id", "rule", "severity").agg(
             F.count("*").alias("n"))
         counts.write.mode("overwrite").parquet(_batch_path(root, batch_id))
 
@@ -124,11 +133,11 @@ def stream_issue_counts(bodies: DataFrame, sheet_rows: DataFrame, drive_items: D
 
 
 def current_issue_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Running totals: the sum of every committed batch's counts."""
-    counts = spark.read.schema(
-        "group_pref string, group_city string, rule string, severity string, n bigint, "
-        "batch_id int").parquet(f"{out_dir.rstrip('/')}/counts")
-    return counts.groupBy(*_GROUP, "rule", "severity").agg(F.sum("n").cast("bigint").alias("n"))
+    """Running totals over the latest upload of every file."""
+    counts = _latest(spark.read.schema(
+        "group_pref string, group_city string, file_id string, rule string, severity string, n bigint, "
+        "batch_id int").parquet(f"{out_dir.rstrip('/')}/counts"))
+    return counts.filter(F.col("rule").isNotNull()).groupBy(*_GROUP, "rule", "severity").agg(F.sum("n").cast("bigint").alias("n"))
 
 
 # --- final lists -----------------------------------------------------------------------
@@ -141,8 +150,8 @@ def stream_final_upsert(bodies: DataFrame, sheet_rows: DataFrame, drive_items: D
     """Keep every group's final list current as its input files arrive.
 
     Each batch stores its parsed records under ``records/batch_id=N``, then
-    rebuilds the final lists of the groups it touched from every record of
-    those groups received so far, and upserts them keyed by group: the
+    rebuilds the final lists of the groups it touched from the latest upload of
+    each of their files, and upserts them keyed by group: the
     lists go to ``lists/batch_id=N`` and the touched groups to
     ``touched/batch_id=N``; a group's current list is the one of the latest
     batch that touched it.  File ranks come from the static inventory, so a
@@ -158,9 +167,8 @@ def stream_final_upsert(bodies: DataFrame, sheet_rows: DataFrame, drive_items: D
         fresh = spark.read.parquet(_batch_path(f"{root}/records", batch_id))
         touched = fresh.select("row_num").distinct()
         touched.write.mode("overwrite").parquet(_batch_path(f"{root}/touched", batch_id))
-        history = spark.read.parquet(f"{root}/records").filter(
-            F.col("batch_id") <= batch_id).drop("batch_id")
-        group_recs = history.join(touched, "row_num", "left_semi")
+        history = spark.read.parquet(f"{root}/records").filter(F.col("batch_id") <= batch_id)
+        group_recs = _latest(history.join(touched, "row_num", "left_semi")).drop("batch_id")
         lists = consolidate.final_sites(group_recs).select(
             "row_num", "position", *config.SITE_COLUMNS)
         lists.write.mode("overwrite").parquet(_batch_path(f"{root}/lists", batch_id))
