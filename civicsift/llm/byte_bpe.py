@@ -103,7 +103,7 @@ class ByteBpe:
             if ids is None:
                 ids = self.merge(word.encode("utf-8", "surrogatepass"))
                 if len(word) < 64:
-                    if len(known) >= 1 << 19:
+                    if len(known) >= 1 << 17:
                         known.clear()
                     known[word] = ids
             out += ids
@@ -129,24 +129,32 @@ def _load(spark, path: str):
     return spark.sparkContext.broadcast(spark.read.text(path, wholetext=True).first()[0])
 
 
-def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
+_ROWS = 256  # rows handled and passed on at a time, so that workers stay small
+
+
+def encode(docs: DataFrame, tokenizer: str, decoded: bool = False) -> DataFrame:
     """``doc_id, ids, n_tokens`` for rows of id and text, in this order.
 
     ``ids`` packs the token ids as little-endian unsigned 32-bit integers.  Null texts
-    count as empty and have no tokens; whole texts are encoded."""
+    count as empty and have no tokens; whole texts are encoded.  With ``decoded`` the
+    ids are decoded again in the same pass, into a column ``text``."""
     definition = _load(docs.sparkSession, tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = ByteBpe(definition.value)
-        for batch in batches:
-            packed = [np.array(bpe.encode(text.as_py() or ""), dtype="<u4").tobytes() for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary()),
-                                              pa.array([len(p) // 4 for p in packed], pa.int64())],
-                                             names=["doc_id", "ids", "n_tokens"])
+        for whole in batches:
+            for start in range(0, whole.num_rows, _ROWS):
+                batch = whole.slice(start, _ROWS)
+                packed = [np.array(bpe.encode(text.as_py() or ""), dtype="<u4").tobytes() for text in batch.column(1)]
+                columns = {"doc_id": batch.column(0), "ids": pa.array(packed, pa.binary()),
+                           "n_tokens": pa.array([len(p) // 4 for p in packed], pa.int64())}
+                if decoded:
+                    columns["text"] = pa.array([bpe.decode(np.frombuffer(p, "<u4").tolist()) for p in packed], pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
 
     ids, texts = docs.columns[:2]
     return docs.select(F.col(ids).cast("long").alias("doc_id"), F.col(texts).cast("string").alias("text")) \
-        .mapInArrow(run, "doc_id long, ids binary, n_tokens long")
+        .mapInArrow(run, "doc_id long, ids binary, n_tokens long" + (", text string" if decoded else ""))
 
 
 def decode(tokens: DataFrame, tokenizer: str) -> DataFrame:
@@ -155,9 +163,11 @@ def decode(tokens: DataFrame, tokenizer: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = ByteBpe(definition.value)
-        for batch in batches:
-            texts = [bpe.decode(np.frombuffer(packed.as_py() or b"", dtype="<u4").tolist()) for packed in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
-                                             names=["doc_id", "ids", "n_tokens", "text"])
+        for whole in batches:
+            for start in range(0, whole.num_rows, _ROWS):
+                batch = whole.slice(start, _ROWS)
+                texts = [bpe.decode(np.frombuffer(p.as_py() or b"", "<u4").tolist()) for p in batch.column(1)]
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
+                                                 names=["doc_id", "ids", "n_tokens", "text"])
 
     return tokens.select("doc_id", "ids", "n_tokens").mapInArrow(run, "doc_id long, ids binary, n_tokens long, text string")

@@ -79,8 +79,8 @@ def tokenizer_file() -> str:
 
 def document_tokens(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Token counts and digests of every document, encoded and decoded again."""
-    path = tokenizer or tokenizer_file()
-    tokens = byte_bpe.decode(byte_bpe.encode(read_columns(spark, folder, "documents", "doc_id", "text"), path), path)
+    tokens = byte_bpe.encode(read_columns(spark, folder, "documents", "doc_id", "text"),
+                             tokenizer or tokenizer_file(), decoded=True)
     return tokens.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
                          F.sha2(F.encode("text", "UTF-8"), 256).alias("decoded_sha256"))
 

@@ -25,7 +25,7 @@ class WordHashes(dict):
 _ASCII_WORD = np.array([b >= 128 or chr(b).isalnum() or b == 95 for b in range(256)])
 _SEPARATORS = re.compile(f"[{_APART}]+")
 _BASE = 0x9E3779B97F4A7C15
-_PIECE = 1 << 20
+_PIECE = 1 << 18
 
 
 def _powers(base: int) -> np.ndarray:

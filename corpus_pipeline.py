@@ -36,8 +36,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and the text they decode to."""
-    path = queries.tokenizer_file()
-    return byte_bpe.decode(byte_bpe.encode(docs.select("doc_id", "text"), path), path)
+    return byte_bpe.encode(docs.select("doc_id", "text"), queries.tokenizer_file(), decoded=True)
 
 
 STAGES = [
