@@ -9,7 +9,8 @@ length thus take time in proportion to their length times its logarithm.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,22 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+class _Words(dict):
+    """Token ids of every word, remembered up to a bounded number of short words."""
+
+    def __init__(self, merge: Callable[[bytes], tuple[int, ...]]):
+        super().__init__()
+        self.merge = merge
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        ids = self.merge(word.encode("utf-8", "surrogatepass"))
+        if len(word) < 64:
+            if len(self) >= 1 << 19:
+                self.clear()
+            self[word] = ids
+        return ids
+
+
 class ByteBpe:
     """Encoder and decoder for one vocabulary."""
 
@@ -54,7 +71,7 @@ class ByteBpe:
         self.words = regex.compile(WORDS)
         names = sorted(self.added, key=len, reverse=True)
         self.specials = regex.compile("|".join(map(regex.escape, names))) if names else None
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known = _Words(self.merge)
 
     def merge(self, word: bytes) -> tuple[int, ...]:
         """Token ids of one word."""
@@ -96,17 +113,8 @@ class ByteBpe:
         return tuple(i for i in ids if i >= 0)
 
     def _encode_plain(self, text: str, out: list[int]) -> None:
-        known = self.known
-        for match in self.words.finditer(text) if len(text) > 1 << 24 else self.words.findall(text):
-            word = match if isinstance(match, str) else match[0]
-            ids = known.get(word)
-            if ids is None:
-                ids = self.merge(word.encode("utf-8", "surrogatepass"))
-                if len(word) < 64:
-                    if len(known) >= 1 << 17:
-                        known.clear()
-                    known[word] = ids
-            out += ids
+        found = self.words.findall(text) if len(text) < 1 << 24 else (m[0] for m in self.words.finditer(text))
+        out.extend(chain.from_iterable(map(self.known.__getitem__, found)))
 
     def encode(self, text: str) -> list[int]:
         """Token ids of a text; strings of added tokens become their ids."""
