@@ -192,26 +192,37 @@ def _stand_in_priority(name, city):
 def _classified_files(targets: DataFrame, drive_items: DataFrame) -> DataFrame:
     """Group files with their role: 'base', 'append', or a stand-in priority.
 
-    Whether a group has its base list, and which stand-in ranks first, are
-    per-group aggregates: each task pre-aggregates its share of the files
-    before the shuffle, and the one-row-per-group result is joined back, so
-    a municipality holding a large share of all files is never gathered
-    into one task (AQE splits its partition of the join).
+    ``_append_rank`` numbers a group's append files 1, 2, ... in (name, id) order.
+
+    A municipality may hold a large share of all files, so no task gets a whole
+    group: files are counted and ranked by the beginning of their names, which for
+    append files reaches to the end of the date.  One row for each of these parts then
+    tells how many append files the earlier parts hold, whether the group has its
+    base list, and which stand-in ranks first.
     """
-    files = group_files(targets, drive_items)
     city, name = F.col("city"), F.col("name")
-    role = _input_role(name, city)
-    prio = _stand_in_priority(name, city)
-    files = files.withColumn("_role", role).withColumn("_prio", prio)
-    per_group = files.groupBy("row_num").agg(
+    files = group_files(targets, drive_items).withColumns({
+        "_role": _input_role(name, city), "_prio": _stand_in_priority(name, city),
+        "_part": F.substring(name, F.lit(1), F.length(city) + F.lit(len(config.APPEND_INFIX) + len("yyyymmdd"))),
+    })
+    parts = files.groupBy("row_num", "_part").agg(
+        F.count_if(F.col("_role") == "append").alias("_appends"),
         F.max(F.coalesce(F.col("_role") == "base", F.lit(False))).alias("_has_base"),
         F.min(F.when(F.col("_prio").isNotNull(),
                      F.struct(F.col("_prio"), F.col("name"), F.col("file_id")))).alias("_best"),
     )
+    group = Window.partitionBy("row_num")
+    earlier = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select(
+        "row_num", "_part", F.coalesce(F.sum("_appends").over(earlier), F.lit(0)).alias("_earlier"),
+        F.max("_has_base").over(group).alias("_has_base"), F.min("_best").over(group).alias("_best"))
+    in_part = Window.partitionBy("row_num", "_part", "_role").orderBy("name", "file_id")
     return (
-        files.join(per_group, "row_num", "inner")
+        files.join(parts, ["row_num", "_part"], "inner")
         .withColumn("_is_stand_in", (~F.col("_has_base")) & F.col("_prio").isNotNull()
                     & (F.struct(F.col("_prio"), F.col("name"), F.col("file_id")) == F.col("_best")))
+        .withColumn("_append_rank", F.when(
+            F.col("_role") == "append", F.col("_earlier") + F.row_number().over(in_part)))
     )
 
 
@@ -244,19 +255,12 @@ def input_files(sheet_rows: DataFrame, drive_items: DataFrame,
     if with_stand_in:
         keep = keep | F.col("_is_stand_in")
     chosen = files.filter(keep)
-    is_append = F.coalesce(F.col("_role") == "append", F.lit(False))
-    # Appends are numbered 1, 2, ... in (name, id) order.  Only file names and
-    # ids take part, so one sort per group stays small next to the bodies.
-    order = Window.partitionBy("row_num", is_append).orderBy(F.col("name"), F.col("file_id"))
-    ranked = chosen.withColumn(
-        "file_rank",
-        F.when(is_append, F.row_number().over(order)).otherwise(F.lit(0)).cast("int"))
-    return ranked.select(
+    return chosen.select(
         "row_num",
         F.col("prefecture").alias("group_pref"),
         F.col("city").alias("group_city"),
         "folder_id", "file_id", "name", "size", "modified_at", "mime_type",
-        "file_rank",
+        F.coalesce("_append_rank", F.lit(0)).cast("int").alias("file_rank"),
         (F.col("_role").isNull()).alias("is_stand_in"),
     )
 
