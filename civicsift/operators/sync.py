@@ -103,9 +103,12 @@ def select_publishable(drive_items: DataFrame, source_root: str = config.SOURCE_
     """Final and update lists to publish with their destination path; one
     winner per destination path (latest time, then direct over update
     subfolder, then smallest id)."""
-    t = src_tree if src_tree is not None else _tree_below(drive_items, source_root, 5)
-    t = t.filter(
-        ~F.col("kind").isin("folder", "shortcut"))
+    if src_tree is None:
+        # Other files never reach the plan, so the walk does not carry them.
+        ending = strip_ws("name")
+        listed = F.endswith(ending, F.lit(config.FINAL_SUFFIX)) | F.endswith(ending, F.lit(config.FINAL_UPD_SUFFIX))
+        src_tree = _tree_below(drive_items.filter((F.col("mime_type") == config.FOLDER_MIME) | listed), source_root, 5)
+    t = src_tree.filter(~F.col("kind").isin("folder", "shortcut"))
     wrapped = _sp(0) == W
     l1 = ~wrapped & (_sp(1) != W)
     city_depth = F.when(wrapped, 3).otherwise(2)

@@ -34,7 +34,7 @@ _ITEM_COLS = ("id", "parent_id", "name", "mime_type", "kind", "size", "modified_
 
 def closure(drive_items: DataFrame, include_trashed: bool = False,
             max_depth: int | None = None, folders_only: bool = False,
-            start_ids: DataFrame | None = None) -> DataFrame:
+            start_ids: DataFrame | None = None, paths: bool = True) -> DataFrame:
     """Every item reachable from a top root, with its place in the tree.
 
     Columns: the item columns, ``top_id``, ``depth`` (0 for a top root),
@@ -46,6 +46,8 @@ def closure(drive_items: DataFrame, include_trashed: bool = False,
     it count for that folder only.  ``start_ids`` (one column of ids)
     walks only the trees below those items instead of the whole forest.
     With ``max_depth`` set the walk is planned without intermediate jobs.
+    Reports that only need ``anc`` set ``paths`` to false: the walk then carries no
+    ``names`` and ``order``.
     """
     items = drive_items.withColumn("kind", kind_of("mime_type")).select(*_ITEM_COLS)
     if folders_only:
@@ -57,13 +59,13 @@ def closure(drive_items: DataFrame, include_trashed: bool = False,
         known = items.select(F.col("id").alias("_pid"))
         tops = items.join(known, items.parent_id == known._pid, "left_anti")
     pair = F.struct(F.col("name").alias("name"), F.col("id").alias("id"))
+    steps = {"names": ("string", F.col("name")), "order": ("struct<name:string,id:string>", pair)} if paths else {}
     level = tops.select(
         *_ITEM_COLS,
         F.col("id").alias("top_id"),
         F.lit(0).alias("depth"),
         F.array(F.col("id")).alias("ids"),
-        F.array().cast("array<string>").alias("names"),
-        F.array().cast("array<struct<name:string,id:string>>").alias("order"),
+        *[F.array().cast(f"array<{kind}>").alias(c) for c, (kind, _) in steps.items()],
         F.array().cast("array<string>").alias("anc"),
     ).persist(StorageLevel.MEMORY_AND_DISK)
     levels = [level]
@@ -73,7 +75,7 @@ def closure(drive_items: DataFrame, include_trashed: bool = False,
         depth += 1
         frontier = level.filter(F.col("kind") == "folder").select(
             F.col("id").alias("_fid"), F.col("top_id"), F.col("ids").alias("_ids"),
-            F.col("names").alias("_names"), F.col("order").alias("_order"),
+            *[F.col(c).alias(f"_{c}") for c in steps],
             F.col("anc").alias("_anc"), F.col("trashed").alias("_ftrashed"), F.col("depth").alias("_d"))
         j = children.join(frontier, children._parent == frontier._fid, "inner").filter(
             ~F.array_contains("_ids", F.col("id")))
@@ -82,8 +84,7 @@ def closure(drive_items: DataFrame, include_trashed: bool = False,
             *_ITEM_COLS, "top_id",
             (F.col("_d") + 1).alias("depth"),
             F.concat("_ids", F.array(F.col("id"))).alias("ids"),
-            F.concat("_names", F.array(F.col("name"))).alias("names"),
-            F.concat("_order", F.array(pair)).alias("order"),
+            *[F.concat(f"_{c}", F.array(step)).alias(c) for c, (_, step) in steps.items()],
             F.concat(F.array(F.col("_fid")),
                      F.when(cut, F.array().cast("array<string>")).otherwise(F.col("_anc"))).alias("anc"),
         )
@@ -103,13 +104,14 @@ def closure(drive_items: DataFrame, include_trashed: bool = False,
 def descendant_pairs(tree: DataFrame, include_trashed: bool = False) -> DataFrame:
     """(root_id, item) pairs for every ancestor an item counts for.
 
-    Adds ``root_id``, ``rel_depth`` (1 for direct children) and ``path``
-    (names from the root's child down to the item)."""
+    Adds ``root_id``, ``rel_depth`` (1 for direct children) and, if the walk kept
+    names, ``path`` (names from the root's child down to the item)."""
     t = tree if include_trashed else tree.filter(~F.col("trashed"))
     p = t.select("*", F.posexplode("anc").alias("_pos", "root_id"))
     rel = F.col("_pos") + 1
-    return p.withColumn("rel_depth", rel.cast("int")).withColumn(
-        "path", F.slice("names", F.size("names") - rel + 1, rel)).drop("_pos")
+    if "names" in tree.columns:
+        p = p.withColumn("path", F.slice("names", F.size("names") - rel + 1, rel))
+    return p.withColumn("rel_depth", rel.cast("int")).drop("_pos")
 
 
 def _roots(drive_items: DataFrame, roots: DataFrame | None, default: str) -> DataFrame:
@@ -121,6 +123,14 @@ def _roots(drive_items: DataFrame, roots: DataFrame | None, default: str) -> Dat
         F.col("id").alias("root_id"))
 
 
+def _known_folders(drive_items: DataFrame, roots: DataFrame | None) -> DataFrame:
+    """The given roots that the inventory knows; by default every folder."""
+    r = _roots(drive_items, roots, "folders")
+    if roots is None:
+        return r.filter(F.col("root_id").isNotNull())
+    return r.join(drive_items.select(F.col("id").alias("root_id")), "root_id", "left_semi")
+
+
 def descendants(drive_items: DataFrame, roots: DataFrame | None = None,
                 include_trashed: bool = False) -> DataFrame:
     """All items below each root (default: the items without parent)."""
@@ -134,7 +144,7 @@ def tree_counts(drive_items: DataFrame, roots: DataFrame | None = None,
                 skip_shortcuts: bool = False, include_trashed: bool = False) -> DataFrame:
     """Folders, files, shortcuts and total items below each root (default:
     every folder); roots with nothing below them give zeros."""
-    pairs = descendant_pairs(closure(drive_items, include_trashed), include_trashed)
+    pairs = descendant_pairs(closure(drive_items, include_trashed, paths=False), include_trashed)
     if skip_shortcuts:
         pairs = pairs.filter(F.col("kind") != "shortcut")
     agg = pairs.groupBy("root_id").agg(
@@ -142,8 +152,7 @@ def tree_counts(drive_items: DataFrame, roots: DataFrame | None = None,
         F.count_if(F.col("kind") == "file").alias("files"),
         F.count_if(F.col("kind") == "shortcut").alias("shortcuts"),
     )
-    r = _roots(drive_items, roots, "folders").join(
-        drive_items.select(F.col("id").alias("root_id")), "root_id", "left_semi")
+    r = _known_folders(drive_items, roots)
     out = r.join(agg, "root_id", "left").fillna(0, subset=["folders", "files", "shortcuts"])
     return out.withColumn("total", F.col("folders") + F.col("files") + F.col("shortcuts"))
 
@@ -151,11 +160,10 @@ def tree_counts(drive_items: DataFrame, roots: DataFrame | None = None,
 def tree_size(drive_items: DataFrame, roots: DataFrame | None = None,
               include_trashed: bool = False) -> DataFrame:
     """Bytes of all files below each root (default: every folder)."""
-    pairs = descendant_pairs(closure(drive_items, include_trashed), include_trashed)
+    pairs = descendant_pairs(closure(drive_items, include_trashed, paths=False), include_trashed)
     agg = pairs.groupBy("root_id").agg(
         F.sum(F.when(F.col("kind") == "file", F.coalesce("size", F.lit(0))).otherwise(0)).alias("bytes"))
-    r = _roots(drive_items, roots, "folders").join(
-        drive_items.select(F.col("id").alias("root_id")), "root_id", "left_semi")
+    r = _known_folders(drive_items, roots)
     out = r.join(agg, "root_id", "left").fillna(0, subset=["bytes"])
     return out.select("root_id", F.col("bytes").cast("bigint"), format_size("bytes").alias("size_text"))
 

@@ -258,27 +258,40 @@ def descendants(spark, base_dir) -> DataFrame:
     return tree.descendants(_t(spark, base_dir).drive_items)
 
 
-def tree_counts(spark, base_dir) -> DataFrame:
-    return tree.tree_counts(_t(spark, base_dir).drive_items)
+def _one_root(spark, root_id: str | None) -> DataFrame | None:
+    return None if root_id is None else spark.range(1).select(F.lit(root_id).alias("root_id"))
 
 
-def tree_size(spark, base_dir) -> DataFrame:
-    return tree.tree_size(_t(spark, base_dir).drive_items)
+def tree_counts(spark, base_dir, root_id: str | None = None, skip_shortcuts: bool = False) -> DataFrame:
+    """Item counts below every folder, or below one."""
+    return tree.tree_counts(_t(spark, base_dir).drive_items, _one_root(spark, root_id), skip_shortcuts)
 
 
-def tree_listing(spark, base_dir) -> DataFrame:
-    return tree.tree_listing(_t(spark, base_dir).drive_items, _source_root_id(spark, base_dir))
+def tree_size(spark, base_dir, root_id: str | None = None) -> DataFrame:
+    """Bytes below every folder, or below one."""
+    return tree.tree_size(_t(spark, base_dir).drive_items, _one_root(spark, root_id))
 
 
-def snapshot_tree(spark, base_dir, taken_at: datetime = DEFAULT_SNAPSHOT_TIME) -> DataFrame:
+def tree_listing(spark, base_dir, root_id: str | None = None, skip_shortcuts: bool = False) -> DataFrame:
+    """Outline of the tree below ``root_id``, by default the source tree."""
+    return tree.tree_listing(_t(spark, base_dir).drive_items, root_id or _source_root_id(spark, base_dir),
+                             skip_shortcuts)
+
+
+def snapshot_tree(spark, base_dir, taken_at: datetime = DEFAULT_SNAPSHOT_TIME,
+                  root_id: str | None = None, skip_shortcuts: bool = False) -> DataFrame:
+    """Snapshot of the tree below ``root_id``, by default the source tree."""
     t = _t(spark, base_dir)
-    return tree.snapshot_tree(t.drive_items, t.csv_bodies, _source_root_id(spark, base_dir), taken_at)
+    return tree.snapshot_tree(t.drive_items, t.csv_bodies, root_id or _source_root_id(spark, base_dir),
+                              taken_at, skip_shortcuts)
 
 
-def resume_snapshot(spark, base_dir, taken_at: datetime = DEFAULT_SNAPSHOT_TIME) -> DataFrame:
+def resume_snapshot(spark, base_dir, taken_at: datetime = DEFAULT_SNAPSHOT_TIME,
+                    root_id: str | None = None, skip_shortcuts: bool = False) -> DataFrame:
+    """What the ledger lacks of the snapshot with the same arguments."""
     t = _t(spark, base_dir)
     return tree.resume_snapshot(t.drive_items, t.csv_bodies, t.backup_ledger,
-                                _source_root_id(spark, base_dir), taken_at)
+                                root_id or _source_root_id(spark, base_dir), taken_at, skip_shortcuts)
 
 
 def prefecture_usage(spark, base_dir) -> DataFrame:
@@ -314,13 +327,17 @@ def link_stats(spark, base_dir) -> DataFrame:
     return sync.link_stats(sync.link_registry(t.sheet_rows, sync.folder_map(t.drive_items)))
 
 
-def select_publishable(spark, base_dir) -> DataFrame:
-    return sync.select_publishable(_t(spark, base_dir).drive_items).select(
+def select_publishable(spark, base_dir, suffix: str = "",
+                       source_root: str = config.SOURCE_ROOT_NAME) -> DataFrame:
+    """Files to publish; ``suffix`` goes before the ending of their new names."""
+    return sync.select_publishable(_t(spark, base_dir).drive_items, source_root, suffix).select(
         "dest_path", "source_id", "file_type", "modified_at")
 
 
-def publish_final_files(spark, base_dir) -> DataFrame:
-    return sync.publish_final_files(_t(spark, base_dir).drive_items).select(
+def publish_final_files(spark, base_dir, suffix: str = "", source_root: str = config.SOURCE_ROOT_NAME,
+                        dest_root: str = config.DEST_ROOT_NAME) -> DataFrame:
+    """Copy plan from one named tree to another."""
+    return sync.publish_final_files(_t(spark, base_dir).drive_items, source_root, dest_root, suffix).select(
         "dest_path", "source_id", "existing_id", "file_type", "action", "reason")
 
 
