@@ -1,7 +1,7 @@
 """Passages that repeat across documents, found by MinHash banding of short paragraphs.
 
-Texts are cut into lines and sentences, so that a repeated passage is found wherever it
-stands in a text.  Equal paragraphs fall together at once.  Different ones meet when a band
+Texts are cut into lines and sentences, and these at words picked by their hash, so that a
+repeated passage is found wherever it stands in a text.  Equal paragraphs fall together at once.  Different ones meet when a band
 of their MinHash values agrees, are compared by the exact Jaccard similarity of their
 five-word shingles, and are clustered by connected components.
 """
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +19,13 @@ from pyspark.sql import functions as F
 
 from civicsift.llm.common import heavy_keys, lookup_join, written
 from civicsift.llm.components import connected_components
-from civicsift.llm.words import WORD, WordHashes
+from civicsift.llm.words import WORD, WordHasher, WordHashes
 
 SHINGLE = 5
 _CUT = re.compile(r"\s*\n\s*|(?<=[.!?])\s+")
-_LONG = 32  # words from which a paragraph without any end is cut further
+_REACH = 18  # with this, 51 repeated words keep at least 15 in paragraphs cut alike
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-UNITS = "doc_id long, unit int, start int, end int, words int, whole long, keys array<long>"
+UNITS = "doc_id long, unit int, word int, start int, end int, words int, whole long, keys array<long>"
 
 
 def tune_bands(similarity: float, recall: float, hashes: int) -> tuple[int, int]:
@@ -56,51 +57,88 @@ def shingle_set(text: str, hashes: WordHashes) -> np.ndarray:
     return np.unique(_shingles(words)[:max(len(words) - SHINGLE + 1, 0)])
 
 
-def paragraphs(text: str, hashes: WordHashes) -> Iterator[tuple[int, int, list[int]]]:
-    """(start, end, word hashes) of the lines and sentences of a text.
-
-    Very long sentences are cut after words picked by their hash, hence at the same
-    places in every copy."""
-    start = 0
-    for cut in [*_CUT.finditer(text), None]:
-        end = cut.start() if cut else len(text)
-        words = list(map(hashes.__getitem__, WORD.findall(text[start:end])))
-        if len(words) > _LONG:
-            spans, first = [m.span() for m in WORD.finditer(text, start, end)], 0
-            for i, word in enumerate(words):
-                if word & 15 == 0 or i == len(words) - 1:
-                    yield spans[first][0], spans[i][1], words[first:i + 1]
-                    first = i + 1
-        elif words:
-            yield start, end, words
-        start = cut.end() if cut else end
-
-
-def _units(docs: DataFrame, bands: int, rows: int, min_words: int) -> DataFrame:
-    """All paragraphs of at least ``min_words`` words, numbered, with hash and band keys.
-
-    Paragraphs of fewer than five shingles have no keys: at a similarity of 0.8 they are
-    equal or different."""
+def _running(values: np.ndarray, n: int, pick: np.ufunc) -> np.ndarray:
+    """``pick`` (minimum or maximum) over ``n`` values from each position on; shorter by n - 1."""
+    done = 1
+    while done < n:
+        step = min(done, n - done)
+        values = pick(values[:-step], values[step:])
+        done += step
+    return values
+
+
+def paragraph_starts(words: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """First words of the paragraphs, for lines and sentences that begin at ``first``.
+
+    A cut follows each word whose hash, taken with the next word of its line or sentence, is
+    the smallest of some ``_REACH`` in a row there.  A repeated passage is thus cut alike in every copy,
+    but for up to ``_REACH`` words at either end."""
+    cut = np.zeros(len(words) + 1, dtype=bool)
+    cut[first] = True
+    if len(words) >= _REACH:
+        ends = np.append(first[1:], len(words))
+        following = np.append(words[1:], np.uint64(0))
+        following[ends - 1] = 0
+        order = _mixed(words * _MIX + following)
+        least = _running(order, _REACH, np.minimum)
+        least[(np.repeat(ends, ends - first) - np.arange(len(words)))[:len(least)] < _REACH] = 0
+        edge = np.zeros(_REACH - 1, np.uint64)
+        cut[1:] |= _running(np.concatenate([edge, least, edge]), _REACH, np.maximum) == order
+    return np.flatnonzero(cut[:-1])
+
+
+def _places(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(first words of all lines and sentences, start and end of every word) of all texts.
+
+    The first and last word of a line or sentence reach to its edges."""
+    firsts, starts, ends, total = [], [], [], 0
+    for text in texts:
+        spans = np.fromiter(chain.from_iterable(m.span() for m in WORD.finditer(text)), np.int64).reshape(-1, 2)
+        start, end = spans[:, 0].copy(), spans[:, 1].copy()
+        cuts = np.array([(0, 0), *(m.span() for m in _CUT.finditer(text)), (len(text), len(text))])
+        first = np.searchsorted(start, cuts[:, 0])
+        first[0], first[-1] = 0, len(start)
+        held = np.flatnonzero(first[1:] > first[:-1])
+        start[first[held]], end[first[held + 1] - 1] = cuts[held, 1], cuts[held + 1, 0]
+        firsts.append(first[held] + total), starts.append(start), ends.append(end)
+        total += len(start)
+    return np.concatenate(firsts), np.concatenate(starts), np.concatenate(ends)
+
+
+def _units(docs: DataFrame, bands: int, rows: int) -> DataFrame:
+    """All paragraphs with hash and band keys, the number of their first word, and the
+    number of paragraphs of at least five words up to them.
+
+    Those of fewer than five words are too common alone: their hash takes in the words
+    before them, nine in all.  Paragraphs of fewer than five shingles have no keys: at a
+    similarity of 0.8 they are equal or different."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        hasher = WordHasher()
         factors = np.random.default_rng(7).integers(1 << 62, size=bands * rows, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
         for whole_batch in batches:
             for at in range(0, whole_batch.num_rows, 256):
                 batch = whole_batch.slice(at, 256)
-                found, words = [], []
-                for doc, text in zip(*(c.to_pylist() for c in batch.columns)):
-                    long_enough = (p for p in paragraphs(text or "", hashes) if len(p[2]) >= min_words)
-                    for unit, (start, end, part) in enumerate(long_enough):
-                        found.append((doc, unit, start, end, len(part)))
-                        words += part
-                if not found:
+                texts = [text or "" for text in batch.column(1).to_pylist()]
+                words, bounds = hasher.texts(texts)
+                if not len(words):
                     continue
-                doc, unit, start, end, size = zip(*found)
-                words, size = np.array(words, np.uint64), np.array(size)
-                first = np.cumsum(size) - size
+                lines, starts, ends = _places(texts)
+                first = paragraph_starts(words, lines)
+                last = np.append(first[1:], len(words)) - 1
+                size = last - first + 1
+                doc = np.searchsorted(bounds, first, "right") - 1
+                begin = bounds[doc]
+                long = np.cumsum(size >= SHINGLE)
+                before = np.concatenate([[0], long])[np.searchsorted(first, begin)]
                 position = np.arange(len(words)) - np.repeat(first, size)
                 whole = np.add.reduceat(_mixed(words + position.astype(np.uint64) * _MIX), first)
+                short = np.flatnonzero(size < SHINGLE)
+                context = size[short].astype(np.uint64)
+                for back in range(2 * SHINGLE - 1):
+                    place = last[short] - back
+                    context = _mixed(context ^ np.where(place >= begin[short], words[place], np.uint64(0)))
+                whole[short] = context
                 shingles = _shingles(words)
                 inside = position <= np.repeat(size, size) - SHINGLE
                 keyed = size >= 2 * SHINGLE - 1
@@ -113,8 +151,9 @@ def _units(docs: DataFrame, bands: int, rows: int, min_words: int) -> DataFrame:
                     keys[:, band] = key
                 offsets = np.concatenate([[0], np.cumsum(keyed * bands)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(doc, pa.int64()), pa.array(unit, pa.int32()), pa.array(start, pa.int32()),
-                     pa.array(end, pa.int32()), pa.array(size, pa.int32()), pa.array(whole.view(np.int64)),
+                    [batch.column(0).take(pa.array(doc)), pa.array((long - before).astype(np.int32)),
+                     pa.array((first - begin).astype(np.int32)), pa.array(starts[first].astype(np.int32)),
+                     pa.array(ends[last].astype(np.int32)), pa.array(size.astype(np.int32)), pa.array(whole.view(np.int64)),
                      pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[keyed].ravel().view(np.int64)))],
                     names=[c.split()[0] for c in UNITS.split(", ")])
 
@@ -187,12 +226,14 @@ def repeated_passages(docs: DataFrame, folder: str, similarity: float = 0.8, rec
     so dropping the parts that are not kept leaves each text once.
 
     * Repeats within one document count as well.
-    * Paragraphs of fewer than five words have no say: they neither repeat nor end a passage.
+    * Paragraphs of fewer than five words repeat together with the words before them, nine in
+      all.  Others of that length end a passage only where ``min_words`` words or more of them
+      stand in a row.
     * Null and empty texts have no repeats.
     * Rows without an id come after all others in the order of what to keep."""
     bands, rows = tune_bands(similarity, recall, hashes)
     docs = docs.select(F.col(docs.columns[0]).cast("long").alias("doc_id"), F.col(docs.columns[1]).cast("string").alias("text"))
-    units = written(_units(docs, bands, rows, SHINGLE), f"{folder}/units")
+    units = written(_units(docs, bands, rows), f"{folder}/units")
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "start", "end")
     classes = written(units.groupBy("whole").agg(F.min(place).alias("place"), F.count("*").alias("n"),
                                                  F.first("keys").alias("keys")), f"{folder}/classes")
@@ -213,8 +254,11 @@ def repeated_passages(docs: DataFrame, folder: str, similarity: float = 0.8, rec
     groups = written(joined.select("whole", "root", "n").join(clusters, "root").select("whole", "kept", "n"), f"{folder}/groups")
     repeated = lookup_join(units.drop("keys"), groups.drop("n"), "whole", heavy_keys(groups, "whole", "n")).where("kept is not null")
 
-    order = Window.partitionBy("doc_id").orderBy("unit")
-    return (repeated.withColumn("run", F.col("unit") - F.row_number().over(order))
+    order = Window.partitionBy("doc_id").orderBy("word")
+    missed = F.col("unit") - (F.col("words") >= SHINGLE).cast("int") > F.lag("unit").over(order)
+    apart = F.col("word") - F.lag(F.col("word") + F.col("words")).over(order) >= min_words
+    return (repeated.withColumn("new", F.coalesce(missed | apart, F.lit(True)).cast("int"))
+            .withColumn("run", F.sum("new").over(order))
             .withColumn("part", F.struct("start", "end", place.eqNullSafe(F.col("kept")).alias("keep")))
             .groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"),
                                           F.sum("words").alias("n_words"), F.min("kept.doc_id").alias("first_doc_id"),
