@@ -132,11 +132,14 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
 
 def keep_identified(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     """The rows whose text is in some language, with all their columns: those that
-    ``identify`` calls ``und`` go."""
+    ``identify`` calls ``und`` go.  When nothing was learned, only texts that are null or
+    have no letters go."""
     shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.grams, model.weights))
 
     def make_test():
         model = Model(*shared.value)
+        if not model.languages:
+            return lambda texts: [bool(_NOT_LETTERS.sub("", text or "")) for text in texts]
         return lambda texts: [name != UNKNOWN for name in predict(texts, model)[0]]
 
     return keep_texts(docs, text, make_test)
