@@ -2,7 +2,7 @@
 
 Mark-up is stripped into lines, one per block element.  The text lengths of
 neighbouring lines are summed over a sliding window; the article begins where the sum
-surges and ends where it dives.  Lines that mark-up names as navigation, adverts,
+surges and ends where it dives; surroundings may split it into several parts.  Lines that mark-up names as navigation, adverts,
 forms and the like count as empty, and the element that holds the dense lines settles
 where a short first or last paragraph belongs.
 """
@@ -106,28 +106,29 @@ def main_text(page: str | None, window: int = 3, surge: int = 80) -> str:
     """Main text of a page: its blocks joined by an empty line; empty if none.
 
     A line's density is the text of ``window`` lines from it on.  A stretch begins at a
-    density of ``surge`` characters and ends at a density of zero; the stretch with
-    most text wins.  It then takes in the other lines of the smallest element that
-    holds it, unless that element is the whole page.  If no stretch reaches the surge,
-    all text outside the surroundings is kept."""
+    density of ``surge`` characters and ends at a density of zero.  All stretches are kept,
+    with the text between them.  Each, and all together, then take in the other lines of
+    the smallest element that holds them, unless that element is the whole page.  If no
+    stretch reaches the surge, all text outside the surroundings is kept."""
     lines = lines_of(page or "")
     sizes = [0 if outside else len(text) for text, _, outside in lines]
     density = [sum(sizes[i:i + window]) for i in range(len(sizes))]
-    most, first, end, start = 0, 0, len(lines), None
+    stretches, start = [], None
     for i, dense in enumerate(density + [0]):
         if start is None and dense >= surge:
             start = i
         elif start is not None and dense == 0:
-            if (size := sum(sizes[start:i])) > most:
-                most, first, end = size, start, i
+            stretches.append((start, i))
             start = None
-    kept = [i for i in range(first, end) if sizes[i]]
-    if most:
-        holder = lines[kept[0]][1]
-        while holder and holder.end <= kept[-1]:
+    first, end = (stretches[0][0], stretches[-1][1]) if stretches else (0, len(lines))
+    for low, high in {stretches[0], stretches[-1], (first, end)} if stretches else ():
+        held = [i for i in range(low, high) if sizes[i]]
+        holder = lines[held[0]][1]
+        while holder and holder.end <= held[-1]:
             holder = holder.parent
         if holder and holder.tag not in ("html", "body"):
-            kept = [i for i in range(holder.first, holder.end) if sizes[i]]
+            first, end = min(first, holder.first), max(end, holder.end)
+    kept = [i for i in range(first, end) if sizes[i]]
     return "\n\n".join(lines[i][0] for i in kept)
 
 
