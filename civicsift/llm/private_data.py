@@ -23,13 +23,18 @@ _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 # Words of at least six letters, digits and joiners that hold a digit or an at sign.
 _IDENTIFIER = (r"(?<![\p{L}\p{N}_.@+-])(?=[\p{L}_.+-]*+[\p{N}@])[\p{L}\p{N}_@+][\p{L}\p{N}_.@+-]{4,}(?<=[\p{L}\p{N}])")
 _BYTE = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
+# Places within a word where a label can end: all but those between two letters or digits of a kind.
+_SEAM = (r"(?s)(?<=.)(?=.)(?!(?<=[a-z])[a-z]|(?<=[0-9])[0-9]|(?<=[\p{L}\p{N}&&[^a-z0-9]])[\p{L}\p{N}&&[^a-z0-9]])")
+_REACH = 48  # code points before an identifier that are searched for the word before it
 _FOUND = "array<struct<kind:string,start:int,end:int,value:string,before:string>>"
 
 
 def _matches(text: Column, pattern: str, kind: str | None) -> Column:
     """Leftmost matches that do not overlap, with their code points and the word before.
 
-    Positions follow from the lengths of the matches and of the text between them."""
+    Positions follow from the lengths of the matches and of the text between them.  The word
+    before begins after white space or with the text, and may touch the match; what touches
+    an earlier match is no word."""
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pairs = F.zip_with(F.slice(F.split(text, pattern, -1), 1, F.size(values)), values,
                        lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
@@ -40,10 +45,14 @@ def _matches(text: Column, pattern: str, kind: str | None) -> Column:
         return F.struct((begin + F.length(pair["value"])).alias("end"), F.array_append(done["starts"], begin).alias("starts"))
 
     starts = F.aggregate(pairs, start, add)["starts"]
+    def gap_from_word(pair: Column, begin: Column) -> Column:
+        marked = F.when(begin > F.length(pair["gap"]), F.concat(F.lit("\x01"), pair["gap"])).otherwise(pair["gap"])
+        return F.right(marked, F.lit(_REACH))
+
     found = F.zip_with(pairs, starts, lambda pair, begin: F.struct(
         F.lit(kind).cast("string").alias("kind"), begin.alias("start"),
         (begin + F.length(pair["value"])).alias("end"), pair["value"].alias("value"),
-        F.lower(F.regexp_extract(F.right(pair["gap"], F.lit(48)), r"(?<!\S)(\S++)\s*+$", 1)).alias("before")))
+        F.lower(F.regexp_extract(gap_from_word(pair, begin), r"(?<!\S)([^\s\x01]\S*+)\s*+$", 1)).alias("before")))
     return F.when(F.size(values) > 0, found).otherwise(F.array()).cast(_FOUND)
 
 
@@ -77,6 +86,16 @@ def context_spans(text: Column, base: Column, contexts: dict[str, str]) -> Colum
     return F.transform(_apart(marked, base), lambda s: s.withField("kind", F.try_element_at(kinds, s["before"])))
 
 
+def _uses(text: Column, docs: DataFrame, words: list[str]) -> DataFrame:
+    """``before, uses``: how often each of ``words`` stands in the texts, alone or with
+    something glued to its end."""
+    tokens = docs.select(F.explode(F.split(F.lower(text), r"\s+")).alias("token")).groupBy("token").agg(F.count("*").alias("n"))
+    pieces = F.split(F.left("token", F.lit(_REACH + 1)), _SEAM, -1)
+    starts = F.transform(F.sequence(F.lit(1), F.size("pieces")), lambda i: F.array_join(F.slice("pieces", 1, i), ""))
+    return (tokens.withColumn("pieces", pieces).select(F.explode(starts).alias("before"), "n")
+            .where(F.col("before").isin(words)).groupBy("before").agg(F.sum("n").alias("uses")))
+
+
 def learn_contexts(docs: DataFrame, folder: str, least: int = 5, share: float = 0.001, confidence: float = 0.8,
                    rounds: int = 3) -> dict[str, str]:
     """Words that reliably stand before identifiers, with the kind that follows them.
@@ -98,9 +117,7 @@ def learn_contexts(docs: DataFrame, folder: str, least: int = 5, share: float =
     words = [r[0] for r in seeds.groupBy("before").count().where(F.col("count") >= support).select("before").collect()]
     if not words:
         return {}
-    uses = (docs.select(F.explode(F.split(F.lower(text), r"\s+")).alias("before")).where(F.col("before").isin(words))
-            .groupBy("before").agg(F.count("*").alias("uses")))
-    uses = written(uses, f"{folder}/uses")
+    uses = written(_uses(text, docs, words), f"{folder}/uses")
     graph = graph.where(F.col("before").isin(words))
     trust = graph.select("value", F.col("kind").isNotNull().cast("double").alias("trust")).groupBy("value").agg(
         F.max("trust").alias("trust"))
