@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import html as entities
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -37,13 +39,36 @@ SURROUNDINGS = frozenset("""ad ads adsense advert adverts advertisement advertis
 LEFT_OPEN = frozenset("p li dd dt tr option hr".split())
 
 
+def _is_named(attributes: str) -> bool:
+    words = " ".join(_NAMES.findall(attributes)).lower()
+    return bool(words) and not SURROUNDINGS.isdisjoint(re.findall(r"[a-z]+", words))
+
+
 def _is_surrounding(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in ASIDE or (tag == "header" and not in_article):
         return True
     if tag in ("html", "body", "article", "main"):
         return False
-    words = " ".join(_NAMES.findall(attributes)).lower()
-    return bool(words) and not SURROUNDINGS.isdisjoint(re.findall(r"[a-z]+", words))
+    return _is_named(attributes)
+
+
+def _free_wrappers(lines: list, elements: list[Element], heads: list[int]) -> list[bool]:
+    """Which lines belong to surroundings, once wrappers of the page's content do not count.
+
+    A form or a named element is such a wrapper if it holds more than half of all text and
+    either an article, main part or main heading, or, for a form, nine tenths of the text."""
+    before = [0, *accumulate(len(text) for text, _ in lines)]
+    depth = [0] * (len(lines) + 1)
+    for element in elements:
+        if element.surrounding:
+            size = before[element.end] - before[element.first]
+            if (element.tag == "form" or element.tag not in ASIDE and element.tag != "header") and 2 * size > before[-1]:
+                at = bisect_left(heads, element.first)
+                if at < len(heads) and heads[at] < element.end or (element.tag == "form" and 10 * size > 9 * before[-1]):
+                    continue
+            depth[element.first] += 1
+            depth[element.end] -= 1
+    return [d > 0 for d in accumulate(depth[:-1])]
 
 
 class Element:
@@ -58,14 +83,14 @@ class Element:
 def lines_of(page: str) -> list[tuple[str, Element | None, bool]]:
     """(text, innermost open element, belongs to surroundings) of each non-empty block."""
     lines, text = [], []
-    inner, opened, elements = None, Counter(), []
-    outside = position = 0
+    inner, opened, elements, heads = None, Counter(), [], []
+    position = 0
 
     def close_line() -> None:
         words = " ".join(entities.unescape("".join(text)).split())
         text.clear()
         if words:
-            lines.append((words, inner, outside > 0))
+            lines.append((words, inner))
 
     while match := _TAG.search(page, position):
         text.append(page[position:match.start()])
@@ -86,20 +111,20 @@ def lines_of(page: str) -> list[tuple[str, Element | None, bool]]:
                 while not found:
                     inner.end, found = len(lines), inner.tag == tag
                     opened[inner.tag] -= 1
-                    outside -= inner.surrounding
                     inner = inner.parent
             elif not closing and tag not in LEFT_OPEN:
                 surrounding = _is_surrounding(tag, attributes, opened["article"] + opened["main"] > 0)
                 inner = Element(tag, inner, surrounding, len(lines))
                 elements.append(inner)
                 opened[tag] += 1
-                outside += surrounding
+                if tag in ("article", "main", "h1") and not _is_named(attributes):
+                    heads.append(len(lines))
     text.append(page[position:])
     close_line()
     for element in elements:
         if element.end is None:
             element.end = len(lines)
-    return lines
+    return [(*line, outside) for line, outside in zip(lines, _free_wrappers(lines, elements, heads))]
 
 
 def main_text(page: str | None, window: int = 3, surge: int = 80) -> str:
