@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicsift.llm import (
-    byte_bpe, decontaminate, language, main_text, passages, private_data, simhash, url_rules, vector_search, warc,
+    byte_bpe, decontaminate, language, main_text, minhash, passages, private_data, simhash, url_rules, vector_search, warc,
 )
+from civicsift.llm import centroids as centroid_clusters
 from civicsift.llm.common import new_run_folder, read_columns
 
 
@@ -107,3 +108,22 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
     return found.select("doc_id", *map(count, private_data.KINDS), F.sha2(private_data.span_list(F.col("base")), 256).alias("base_sha256"),
                         private_data.span_list(F.concat("base", "added")).alias("spans"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every vector of 64 components, with inertia and a digest of its centroid."""
+    assigned, centroids = centroid_clusters.cluster(
+        read_columns(spark, folder, "embeddings", "vec_id", "embedding"), new_run_folder(spark, "vector-clusters"))
+    total = sum(row.inertia for row in centroids.select("inertia").collect())  # one row per centroid
+    described = centroids.select(
+        "cluster", F.col("inertia").alias("cluster_inertia"), F.lit(total).cast("long").alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
+    return assigned.join(F.broadcast(described), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of every document among those that share 80 % of their word shingles."""
+    docs = read_columns(spark, folder, "documents", "doc_id", "text")
+    groups = minhash.near_duplicates(docs, new_run_folder(spark, "similar-documents"))
+    return groups.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull()))
