@@ -1,8 +1,8 @@
 """Folder maps, registry links, publishing plans and catalog versions.
 
 Paths are arrays of stripped names below a tree root, computed by the
-level-by-level walk of ``tree.closure`` limited to the few levels the folder
-layouts use.  Matching a source file to its destination copy, or a registry
+level-by-level walk of ``tree.upper_levels``, as the folder layouts use few
+levels.  Matching a source file to its destination copy, or a registry
 row to its folder, is then an equi-join on those arrays or names.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from civicsift import config
 from civicsift.functions.text import add_suffix, is_append_name, strip_ws
 from civicsift.operators import discovery
-from civicsift.operators.tree import closure, descendant_pairs
+from civicsift.operators.tree import closure, descendant_pairs, upper_levels
 
 W = config.WRAPPER_FOLDER
 _OUT_ITEM_COLS = ("id", "parent_id", "name", "mime_type", "size", "modified_at", "trashed")
@@ -31,8 +31,7 @@ def _tree_below(drive_items: DataFrame, root_name: str, max_depth: int,
     """Live items below the named root, with stripped name paths ``sp``."""
     live = drive_items.filter(~F.col("trashed"))
     roots = root_id_by_name(drive_items, root_name)
-    t = closure(live, include_trashed=True, max_depth=max_depth, folders_only=folders_only,
-                start_ids=roots).filter(F.col("depth") >= 1)
+    t = upper_levels(live, roots, max_depth, folders_only).filter(F.col("depth") >= 1)
     return t.withColumn("sp", F.transform("names", lambda x: strip_ws(x)))
 
 

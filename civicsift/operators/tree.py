@@ -1,13 +1,14 @@
 """Folder trees of the drive inventory: descendants, counts, sizes, listings,
 storage reports and snapshots.
 
-The inventory is an edge list (``parent_id``).  ``closure`` walks it level by
-level from the top roots (items whose parent is null or unknown): each level
-is one join of the current frontier's folders with their children, so the
-number of jobs grows with the tree's depth, not its size.  Every item then
-carries the list of ancestors it counts for, and any per-root report is an
-``explode`` of that list followed by an aggregation with map-side combine,
-which stays balanced even when one folder holds a large share of all items.
+The inventory is an edge list (``parent_id``).  ``closure`` finds every folder's
+way up by pointer doubling: each round joins the folders with themselves and
+doubles the length of the known part of every way, so the number of jobs grows
+with the logarithm of the tree's depth.  All other items then meet their folder
+in one join.  Every item carries the list of ancestors it counts for, and any
+per-root report is an ``explode`` of that list followed by an aggregation with
+map-side combine, which stays balanced even when one folder holds a large share
+of all items.
 """
 
 from __future__ import annotations
@@ -25,17 +26,36 @@ from civicsift.functions.times import snapshot_suffix
 from civicsift.operators.ordering import positions
 from civicsift.session import ensure_checkpoint_dir
 
-# Levels between lineage cuts of the walk; each cut writes the frontier to
-# the shared checkpoint folder so a lost executor does not replay the walk.
-CHECKPOINT_EVERY = 4
-
 _ITEM_COLS = ("id", "parent_id", "name", "mime_type", "kind", "size", "modified_at", "trashed")
 
 
-def closure(drive_items: DataFrame, include_trashed: bool = False,
-            max_depth: int | None = None, folders_only: bool = False,
-            start_ids: DataFrame | None = None, paths: bool = True) -> DataFrame:
-    """Every item reachable from a top root, with its place in the tree.
+def _ways_up(items: DataFrame, start_id: str | None) -> DataFrame:
+    """``id`` and ``way`` of every folder below a top: the steps (id, trashed and, if the
+    items have one, name) from the top down to the folder itself.
+
+    Folders in a cycle or below an item that is no folder have no way up."""
+    step = F.struct("id", "trashed", *[c for c in ("name",) if c in items.columns])
+    folders = items.filter(F.col("kind") == "folder")
+    known = items.select(F.col("id").alias("up"), F.lit(True).alias("_known"))
+    up = F.when(F.col("_known") & ~F.col("id").eqNullSafe(F.lit(start_id)), F.col("up"))
+    ways = folders.select("id", F.col("parent_id").alias("up"), F.array(step).alias("way")).join(
+        known, "up", "left").select("id", up.alias("up"), "way").checkpoint()
+    waiting = None
+    while True:
+        left = ways.filter(F.col("up").isNotNull()).count()
+        if left in (0, waiting):  # those that make no progress lead into a cycle
+            return ways.filter(F.col("up").isNull()).select("id", "way")
+        waiting = left
+        above = ways.select(F.col("id").alias("_id"), F.col("up").alias("_up"), F.col("way").alias("_way"))
+        longer = ways.filter(F.col("up").isNotNull()).join(above, F.col("up") == F.col("_id")).select(
+            "id", F.col("_up").alias("up"), F.concat("_way", "way").alias("way"))
+        ways = ways.filter(F.col("up").isNull()).unionByName(longer).checkpoint()
+
+
+def closure(drive_items: DataFrame, include_trashed: bool = False, start_id: str | None = None,
+            paths: bool = True) -> DataFrame:
+    """Every item reachable from a top root (an item whose parent is null or unknown), with
+    its place in the tree.
 
     Columns: the item columns, ``top_id``, ``depth`` (0 for a top root),
     ``ids`` (ids from the top root down to the item), ``names`` (names below
@@ -43,62 +63,62 @@ def closure(drive_items: DataFrame, include_trashed: bool = False,
     top root, for pre-order sorting) and ``anc``: the ancestors, nearest
     first, whose subtree reports include this item.  With
     ``include_trashed`` false a trashed folder cuts the list, so items below
-    it count for that folder only.  ``start_ids`` (one column of ids)
-    walks only the trees below those items instead of the whole forest.
-    With ``max_depth`` set the walk is planned without intermediate jobs.
-    Reports that only need ``anc`` set ``paths`` to false: the walk then carries no
+    it count for that folder only.  ``start_id`` limits the result to that item and
+    those below it, and makes it their top root.
+    Reports that only need ``anc`` set ``paths`` to false: the result then has no
     ``names`` and ``order``.
     """
+    ensure_checkpoint_dir(drive_items.sparkSession)
+    items = drive_items.withColumn("kind", kind_of("mime_type")).select(*_ITEM_COLS)
+    ways = _ways_up(items if paths else items.drop("name"), start_id)
+    parents = items.select("id").join(ways, "id", "left").select(
+        F.col("id").alias("parent_id"), "way", F.lit(True).alias("_known"))
+    own_top = F.col("_known").isNull() | F.col("id").eqNullSafe(F.lit(start_id))
+    placed = items.join(parents, "parent_id", "left").filter(own_top | F.col("way").isNotNull())
+    way = F.when(~own_top, F.col("way"))
+    empty = F.array().cast("array<string>")
+    placed = placed.withColumn("way", way).withColumn("ids", F.concat(F.coalesce("way.id", empty), F.array("id")))
+    if start_id is not None:
+        placed = placed.filter(F.get("ids", F.lit(0)) == start_id)
+    above = F.reverse(F.coalesce("way.id", empty))
+    if not include_trashed:
+        cut = F.array_position(F.reverse(F.col("way.trashed")), True).cast("int")
+        above = F.when(cut > 0, F.slice(above, F.lit(1), cut)).otherwise(above)
+    columns = [*_ITEM_COLS, F.get("ids", F.lit(0)).alias("top_id"), (F.size("ids") - 1).alias("depth"), "ids"]
+    if paths:
+        pair = F.struct(F.col("name").alias("name"), F.col("id").alias("id"))
+        below = F.slice("way", F.lit(2), F.size("way"))
+        pairs = F.when(F.col("way").isNull(), F.array().cast("array<struct<name:string,id:string>>")).otherwise(
+            F.concat(F.transform(below, lambda s: F.struct(s["name"].alias("name"), s["id"].alias("id"))), F.array(pair)))
+        placed = placed.withColumn("order", pairs)
+        columns += [F.col("order.name").alias("names"), "order"]
+    return placed.select(*columns, above.alias("anc"))
+
+
+def upper_levels(drive_items: DataFrame, roots: DataFrame, max_depth: int, folders_only: bool = False) -> DataFrame:
+    """Items at most ``max_depth`` levels below some roots (one column of ids).
+
+    Columns as of ``closure``, but for ``anc``.  The few levels are planned as that many joins,
+    without jobs of their own."""
     items = drive_items.withColumn("kind", kind_of("mime_type")).select(*_ITEM_COLS)
     if folders_only:
         items = items.filter(F.col("kind") == "folder")
-    if start_ids is not None:
-        starts = start_ids.select(F.col(start_ids.columns[0]).alias("_sid")).distinct()
-        tops = items.join(starts, items.id == starts._sid, "left_semi")
-    else:
-        known = items.select(F.col("id").alias("_pid"))
-        tops = items.join(known, items.parent_id == known._pid, "left_anti")
+    starts = roots.select(F.col(roots.columns[0]).alias("_sid")).distinct()
     pair = F.struct(F.col("name").alias("name"), F.col("id").alias("id"))
-    steps = {"names": ("string", F.col("name")), "order": ("struct<name:string,id:string>", pair)} if paths else {}
-    level = tops.select(
-        *_ITEM_COLS,
-        F.col("id").alias("top_id"),
-        F.lit(0).alias("depth"),
-        F.array(F.col("id")).alias("ids"),
-        *[F.array().cast(f"array<{kind}>").alias(c) for c, (kind, _) in steps.items()],
-        F.array().cast("array<string>").alias("anc"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    levels = [level]
-    children = items.withColumnRenamed("parent_id", "_parent").withColumn("parent_id", F.col("_parent"))
-    depth = 0
-    while (max_depth is not None and depth < max_depth) or (max_depth is None and not level.isEmpty()):
-        depth += 1
-        frontier = level.filter(F.col("kind") == "folder").select(
-            F.col("id").alias("_fid"), F.col("top_id"), F.col("ids").alias("_ids"),
-            *[F.col(c).alias(f"_{c}") for c in steps],
-            F.col("anc").alias("_anc"), F.col("trashed").alias("_ftrashed"), F.col("depth").alias("_d"))
-        j = children.join(frontier, children._parent == frontier._fid, "inner").filter(
-            ~F.array_contains("_ids", F.col("id")))
-        cut = F.lit(False) if include_trashed else F.col("_ftrashed")
-        nxt = j.select(
-            *_ITEM_COLS, "top_id",
-            (F.col("_d") + 1).alias("depth"),
-            F.concat("_ids", F.array(F.col("id"))).alias("ids"),
-            *[F.concat(f"_{c}", F.array(step)).alias(c) for c, (_, step) in steps.items()],
-            F.concat(F.array(F.col("_fid")),
-                     F.when(cut, F.array().cast("array<string>")).otherwise(F.col("_anc"))).alias("anc"),
-        )
-        if depth % CHECKPOINT_EVERY == 0 and max_depth is None:
-            ensure_checkpoint_dir(nxt.sparkSession)
-            nxt = nxt.checkpoint(eager=True)
-        else:
-            nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
-        levels.append(nxt)
-        level = nxt
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
-    return out
+    level = items.join(starts, items.id == starts._sid, "left_semi").select(
+        *_ITEM_COLS, F.col("id").alias("top_id"), F.lit(0).alias("depth"), F.array("id").alias("ids"),
+        F.array().cast("array<string>").alias("names"),
+        F.array().cast("array<struct<name:string,id:string>>").alias("order")).persist(StorageLevel.MEMORY_AND_DISK)
+    found = level
+    for depth in range(1, max_depth + 1):
+        above = level.filter(F.col("kind") == "folder").select(
+            F.col("id").alias("_fid"), "top_id", *[F.col(c).alias(f"_{c}") for c in ("ids", "names", "order")])
+        level = items.join(above, items.parent_id == above._fid).filter(~F.array_contains("_ids", F.col("id"))).select(
+            *_ITEM_COLS, "top_id", F.lit(depth).alias("depth"), F.concat("_ids", F.array("id")).alias("ids"),
+            F.concat("_names", F.array("name")).alias("names"), F.concat("_order", F.array(pair)).alias("order"),
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        found = found.unionByName(level)
+    return found
 
 
 def descendant_pairs(tree: DataFrame, include_trashed: bool = False) -> DataFrame:
@@ -171,8 +191,7 @@ def tree_size(drive_items: DataFrame, roots: DataFrame | None = None,
 def subtree(drive_items: DataFrame, root_id: str, skip_shortcuts: bool = False,
             include_trashed: bool = False) -> DataFrame:
     """The root and every item below it, with depth relative to the root."""
-    start = drive_items.filter(F.col("id") == root_id).select("id")
-    tree = closure(drive_items, include_trashed, start_ids=start)
+    tree = closure(drive_items, include_trashed, start_id=root_id)
     below = descendant_pairs(tree, include_trashed).filter(F.col("root_id") == root_id)
     if skip_shortcuts:
         below = below.filter(F.col("kind") != "shortcut")
