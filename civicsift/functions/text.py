@@ -212,3 +212,9 @@ def is_valid_coordinate(c) -> Column:
     in any case.  Null cells are invalid."""
     s = ascii_digits(strip_ws(col(c)))
     return F.coalesce(s.rlike(_FLOAT_PATTERN), F.lit(False))
+
+
+def coordinate(c) -> Column:
+    """The number in a valid coordinate cell; null for other cells and for nan and infinity."""
+    s = F.replace(ascii_digits(strip_ws(col(c))), F.lit("_"), F.lit(""))
+    return F.when(is_valid_coordinate(c) & ~s.rlike("(?i)[na]"), s.try_cast("double"))

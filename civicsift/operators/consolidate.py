@@ -52,6 +52,11 @@ def merge_groups(records: DataFrame) -> DataFrame:
     )
 
 
+def merged_cities(records: DataFrame) -> DataFrame:
+    """``row_num`` and ``city`` of every group that is merged, also if no row is left."""
+    return merge_groups(records).filter(F.col("mergeable")).select("row_num", F.col("group_city").alias("city"))
+
+
 def site_union(records: DataFrame) -> DataFrame:
     """Every data record of every readable input, aligned by header name."""
     d = records.filter(is_readable() & (F.col("record_no") >= 2))
@@ -87,7 +92,8 @@ def dedup_keep_last(records: DataFrame) -> DataFrame:
 
 
 def final_sites(records: DataFrame) -> DataFrame:
-    """Surviving rows of mergeable groups with their position in the list."""
+    """Surviving rows of mergeable groups with their position in the list, their ward
+    and where they were read."""
     groups = merge_groups(records).filter(F.col("mergeable")).select("row_num")
     sites = site_union(records).join(groups, "row_num", "left_semi")
     kept = mark_removed(_non_blank(sites)).filter(~F.col("removed"))
@@ -97,8 +103,8 @@ def final_sites(records: DataFrame) -> DataFrame:
         kept, ["row_num"],
         [F.col("_ward").asc_nulls_first(), "_key", "file_rank", "record_no", "file_id"],
     )
-    return ordered.select("row_num", "group_pref", "group_city", "position",
-                          *config.SITE_COLUMNS)
+    return ordered.select("row_num", "group_pref", "group_city", "position", *config.SITE_COLUMNS,
+                          F.col("_ward").alias("ward"), "file_rank", "record_no")
 
 
 def finalize_site_lists(records: DataFrame) -> DataFrame:

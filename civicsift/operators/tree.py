@@ -242,6 +242,31 @@ def resume_snapshot(drive_items: DataFrame, csv_bodies: DataFrame, ledger: DataF
         "source_id", "depth", "kind", "snapshot_path")
 
 
+def current_inventory(drive_items: DataFrame, drive_changes: DataFrame) -> DataFrame:
+    """The inventory after its changes: a changed row replaces the one of its id or is added."""
+    return drive_items.join(drive_changes.select("id"), "id", "left_anti").select(*drive_items.columns).unionByName(
+        drive_changes.select(*drive_items.columns))
+
+
+def snapshot_changes(inventory: DataFrame, ledger: DataFrame, root_id: str, skip_shortcuts: bool = False) -> DataFrame:
+    """What a snapshot of the tree below ``root_id`` needs to be up to date.
+
+    An item that the ledger lacks is to 'add'.  A recorded one is to 'refresh' if it may have
+    changed since it was last recorded: its time is unknown or not before that.  Recorded ids
+    that the tree no longer holds are to 'remove'; ``kind`` and ``modified_at`` are null then.
+    Up-to-date items give no row, and neither does anything if the root is missing or no folder."""
+    root = inventory.filter((F.col("id") == root_id) & (F.col("mime_type") == config.FOLDER_MIME)).select(
+        F.col("id").alias("_rid"))
+    items = subtree(inventory, root_id, skip_shortcuts).select("id", "kind", "modified_at")
+    recorded = ledger.groupBy("id").agg(F.max("done_at").alias("recorded_at"))
+    changed = F.col("modified_at").isNull() | (F.col("modified_at") >= F.col("recorded_at"))
+    action = (F.when(F.col("kind").isNull(), "remove").when(F.col("recorded_at").isNull(), "add").when(changed, "refresh"))
+    found = items.join(recorded, "id", "full").withColumn("action", action).filter(F.col("action").isNotNull())
+    # Ids are unique, so the root side holds at most one row.
+    return found.withColumn("_rid", F.lit(root_id)).join(F.broadcast(root), "_rid", "left_semi").select(
+        "id", "action", "kind", "modified_at", "recorded_at")
+
+
 def prefecture_usage(drive_items: DataFrame, include_trashed: bool = False) -> DataFrame:
     """Recursive bytes and item counts of each prefecture folder: folders
     directly under a root other than the wrapper, and folders directly under

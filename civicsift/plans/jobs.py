@@ -11,18 +11,21 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import civicsift
 from civicsift import config
-from civicsift.operators import consolidate, discovery, quality, repair, sync, tree, validation
+from civicsift.operators import consolidate, discovery, places, quality, repair, sync, tree, validation
 from civicsift.operators.records import csv_records as _csv_records
 from civicsift.operators.records import project_sites as _project_sites
 from civicsift.plans import runs
+from civicsift.plans.snapshots import Snapshot
 from civicsift.streaming import bodies as streams
 from civicsift.session import ensure_checkpoint_dir
 from civicsift.sources.ingest import decode_bodies
+from civicsift.sources.sinks import write_final_files
 from civicsift.sources.tables import Tables
 
 # Default cutoffs of the incremental jobs: the start of the 2025 upper-house
@@ -177,9 +180,56 @@ def dedup_keep_last(spark, base_dir) -> DataFrame:
     return consolidate.dedup_keep_last(_merge_records(spark, base_dir))
 
 
-def finalize_site_lists(spark, base_dir, prefecture=None, city=None) -> DataFrame:
-    """Final lists of all target groups, or of one prefecture or municipality."""
-    return consolidate.finalize_site_lists(_merge_records(spark, base_dir, prefecture, city))
+def final_lists_dir(spark, base_dir) -> str:
+    """Default folder of the final lists made from the tables in ``base_dir``."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/final_lists/{runs.run_key(base_dir)}"
+
+
+def finalize_site_lists(spark, base_dir, prefecture=None, city=None, out_dir: str | None = None) -> DataFrame:
+    """Final lists of all target groups, or of one prefecture or municipality.
+
+    Each merged group's list also becomes the file
+    ``{out_dir}/{row_num}/{city}_normalized_final.csv`` in place of its previous one;
+    ``out_dir`` is by default the same folder every time (``final_lists_dir``)."""
+    records = _merge_records(spark, base_dir, prefecture, city)
+    lists = consolidate.finalize_site_lists(records).persist(StorageLevel.MEMORY_AND_DISK)
+    write_final_files(lists, consolidate.merged_cities(records), out_dir or final_lists_dir(spark, base_dir))
+    return lists
+
+
+def _unique_records(spark, base_dir) -> DataFrame:
+    """Merge records with each list once, also if several registry rows name it."""
+    t = _t(spark, base_dir)
+    targets = places.distinct_lists(discovery.registry_targets(t.sheet_rows))
+    return consolidate.merge_records(t.sheet_rows, t.drive_items, t.csv_bodies, targets=targets)
+
+
+def _national_table(spark, base_dir, out_dir: str | None) -> DataFrame:
+    t = _t(spark, base_dir)
+    version, _ = runs.table_versions(spark, *map(t.path, ("sheet_rows", "drive_items", "csv_bodies")))
+    key = runs.run_key(civicsift.__version__, base_dir, version)
+    run = runs.StagedRun(spark, out_dir or f"{ensure_checkpoint_dir(spark).rstrip('/')}/national_sites/{key}")
+    run.stage(f"sites-{key}", lambda: places.national_sites(consolidate.final_sites(_unique_records(spark, base_dir))),
+              partition_by=("usable",))
+    return spark.read.schema(places.SITES).parquet(run.path(f"sites-{key}"))
+
+
+def national_site_table(spark, base_dir, out_dir: str | None = None) -> DataFrame:
+    """All polling places with usable coordinates, as one typed table.
+
+    One pass over the final lists writes these rows and, beside them, the rows that
+    ``quarantined_sites`` returns."""
+    return _national_table(spark, base_dir, out_dir).filter("usable").drop("usable", "written")
+
+
+def quarantined_sites(spark, base_dir, out_dir: str | None = None) -> DataFrame:
+    """The rows that ``national_site_table`` leaves out, with their text as it was."""
+    return places.as_listed(_national_table(spark, base_dir, out_dir))
+
+
+def site_conflicts(spark, base_dir) -> DataFrame:
+    """Polling places that a final list holds several times with different coordinates."""
+    return places.site_conflicts(consolidate.final_sites(_merge_records(spark, base_dir)))
 
 
 def merge_stats(spark, base_dir) -> DataFrame:
@@ -294,6 +344,25 @@ def resume_snapshot(spark, base_dir, taken_at: datetime = DEFAULT_SNAPSHOT_TIME,
                                 root_id or _source_root_id(spark, base_dir), taken_at, skip_shortcuts)
 
 
+def update_snapshot(spark, base_dir, root_id: str | None = None, skip_shortcuts: bool = False,
+                    snapshot_dir: str | None = None, files_per_step: int | None = None) -> DataFrame:
+    """Bring a snapshot up to date with the inventory and its changes; returns what was done.
+
+    The snapshot in ``snapshot_dir`` keeps a ledger of its own, which goes on from
+    ``backup_ledger``.  Without a folder, each state of the tables gets a new one beside the
+    checkpoints.  A stopped update goes on when the job is started again."""
+    t = _t(spark, base_dir)
+    inventory = tree.current_inventory(t.drive_items, t.drive_changes)
+    if root_id is None:
+        named = sync.root_id_by_name(inventory, config.SOURCE_ROOT_NAME).agg(F.min("root_id")).first()
+        root_id = named[0] or ""
+    version, newest = runs.table_versions(spark, *map(t.path, ("drive_items", "drive_changes", "csv_bodies", "backup_ledger")))
+    key = runs.run_key(civicsift.__version__, base_dir, version, root_id, str(skip_shortcuts))
+    snapshot = Snapshot(spark, snapshot_dir or f"{ensure_checkpoint_dir(spark).rstrip('/')}/snapshots/{key}")
+    changes = tree.snapshot_changes(inventory, snapshot.ledger(t.backup_ledger), root_id, skip_shortcuts)
+    return snapshot.update(changes, inventory, t.path("csv_bodies"), newest, key, files_per_step)
+
+
 def prefecture_usage(spark, base_dir) -> DataFrame:
     return tree.prefecture_usage(_t(spark, base_dir).drive_items)
 
@@ -313,18 +382,19 @@ def top_folders(spark, base_dir, k: int = 10) -> DataFrame:
 
 # --- link and publish ------------------------------------------------------------------------
 
-def folder_map(spark, base_dir) -> DataFrame:
-    return sync.folder_map(_t(spark, base_dir).drive_items)
+def folder_map(spark, base_dir, source_root: str = config.SOURCE_ROOT_NAME) -> DataFrame:
+    return sync.folder_map(_t(spark, base_dir).drive_items, source_root)
 
 
-def link_registry(spark, base_dir) -> DataFrame:
+def link_registry(spark, base_dir, source_root: str = config.SOURCE_ROOT_NAME) -> DataFrame:
+    """Folder links of the registry rows, looked up below the named tree root."""
     t = _t(spark, base_dir)
-    return sync.link_registry(t.sheet_rows, sync.folder_map(t.drive_items)).drop("_found")
+    return sync.link_registry(t.sheet_rows, sync.folder_map(t.drive_items, source_root)).drop("_found")
 
 
-def link_stats(spark, base_dir) -> DataFrame:
+def link_stats(spark, base_dir, source_root: str = config.SOURCE_ROOT_NAME) -> DataFrame:
     t = _t(spark, base_dir)
-    return sync.link_stats(sync.link_registry(t.sheet_rows, sync.folder_map(t.drive_items)))
+    return sync.link_stats(sync.link_registry(t.sheet_rows, sync.folder_map(t.drive_items, source_root)))
 
 
 def select_publishable(spark, base_dir, suffix: str = "",
@@ -341,16 +411,22 @@ def publish_final_files(spark, base_dir, suffix: str = "", source_root: str = co
         "dest_path", "source_id", "existing_id", "file_type", "action", "reason")
 
 
-def missing_dest_folders(spark, base_dir) -> DataFrame:
-    return sync.missing_dest_folders(_t(spark, base_dir).drive_items)
+def missing_dest_folders(spark, base_dir, source_root: str = config.SOURCE_ROOT_NAME,
+                         dest_root: str = config.DEST_ROOT_NAME) -> DataFrame:
+    """Folders that the destination tree lacks for the source tree's municipalities."""
+    return sync.missing_dest_folders(_t(spark, base_dir).drive_items, source_root, dest_root)
 
 
-def apply_publish_plan(spark, base_dir) -> DataFrame:
-    return sync.apply_publish_plan(_t(spark, base_dir).drive_items)
+def apply_publish_plan(spark, base_dir, suffix: str = "", source_root: str = config.SOURCE_ROOT_NAME,
+                       dest_root: str = config.DEST_ROOT_NAME) -> DataFrame:
+    """The inventory as it stands after ``publish_final_files`` with the same arguments."""
+    return sync.apply_publish_plan(_t(spark, base_dir).drive_items, source_root, dest_root, suffix)
 
 
-def sync_stats(spark, base_dir) -> DataFrame:
-    return sync.sync_stats(sync.publish_final_files(_t(spark, base_dir).drive_items))
+def sync_stats(spark, base_dir, suffix: str = "", source_root: str = config.SOURCE_ROOT_NAME,
+               dest_root: str = config.DEST_ROOT_NAME) -> DataFrame:
+    """Counts over ``publish_final_files`` with the same arguments."""
+    return sync.sync_stats(sync.publish_final_files(_t(spark, base_dir).drive_items, source_root, dest_root, suffix))
 
 
 def registry_coverage(spark, base_dir) -> DataFrame:
@@ -395,9 +471,12 @@ def validate_and_repair(spark, base_dir, prefecture=None, city=None,
 
 
 def daily_refresh(spark, base_dir, changed_since: datetime = DEFAULT_CUTOFF_UTC,
-                  run_at: datetime | None = None) -> DataFrame:
+                  run_at: datetime | None = None, lists_dir: str | None = None) -> DataFrame:
     """Scheduled refresh, staged under the shared checkpoint folder.
 
+    The final lists go to ``lists_dir``, by default the folder that
+    ``finalize_site_lists`` writes to.
+
     Calling it again resumes the same run as long as no input table has changed;
     changed tables start a new one.  ``run_at`` dates the new lists, by default with
     the time of the newest input file."""
@@ -409,7 +488,7 @@ def daily_refresh(spark, base_dir, changed_since: datetime = DEFAULT_CUTOFF_UTC,
                        run_at.isoformat())
     run_dir = f"{ensure_checkpoint_dir(spark).rstrip('/')}/daily_refresh/{key}"
     return runs.daily_refresh(spark, t.sheet_rows, t.drive_items, t.csv_bodies, t.exemptions,
-                              t.geocodes, run_dir, changed_since, run_at)
+                              t.geocodes, run_dir, lists_dir or final_lists_dir(spark, base_dir), changed_since, run_at)
 
 
 # --- streams ---------------------------------------------------------------------------------

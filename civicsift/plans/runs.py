@@ -29,6 +29,7 @@ from civicsift.functions.times import parse_cutoff_jst
 from civicsift.operators import consolidate, discovery, repair, sync, validation
 from civicsift.operators.discovery import ts_lit
 from civicsift.operators.records import records_of
+from civicsift.session import hadoop_path
 from civicsift.sources.ingest import decode_bodies
 from civicsift.sources.sinks import relinked_registry, write_final_files
 
@@ -187,30 +188,30 @@ class StagedRun:
         self.status: dict[str, str] = {}
 
     def _done(self, path: str) -> bool:
-        jvm = self.spark._jvm
-        marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-        fs = marker.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return bool(fs.exists(marker))
+        store, marker = hadoop_path(self.spark, f"{path}/_SUCCESS")
+        return bool(store.exists(marker))
 
     def path(self, name: str) -> str:
         return f"{self.run_dir}/{name}"
 
-    def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def stage(self, name: str, build: Callable[[], DataFrame], partition_by: tuple[str, ...] = ()) -> DataFrame:
         path = self.path(name)
         if self._done(path):
             self.status[name] = "reused"
         else:
-            build().write.mode("overwrite").parquet(path)
+            build().write.mode("overwrite").partitionBy(*partition_by).parquet(path)
             self.status[name] = "ran"
         return self.spark.read.parquet(path)
 
-    def action(self, name: str, run: Callable[[str], None]) -> None:
-        """A stage whose output is written by ``run(path)`` itself."""
+    def action(self, name: str, run: Callable[[], None]) -> None:
+        """A stage that writes to a place of its own.  ``run`` must bear being repeated: the
+        stage's folder is marked as finished only afterwards."""
         path = self.path(name)
         if self._done(path):
             self.status[name] = "reused"
         else:
-            run(path)
+            run()
+            self.spark.range(0).write.mode("overwrite").parquet(path)
             self.status[name] = "ran"
 
 
@@ -233,12 +234,12 @@ def run_key(*parts: str) -> str:
     return hashlib.sha1("\x1f".join(parts).encode("utf-8")).hexdigest()[:16]
 
 
-def _finals_in_catalog(drive_items: DataFrame, targets: DataFrame, lists: DataFrame,
+def _finals_in_catalog(drive_items: DataFrame, targets: DataFrame, merged: DataFrame,
                        written_at: datetime) -> DataFrame:
-    """The catalog with each refreshed group's final list file updated (or
+    """The catalog with each merged group's final list file updated (or
     added) at ``written_at``, as writing the lists leaves it."""
     name = F.concat(F.col("city"), F.lit(config.FINAL_SUFFIX))
-    groups = targets.join(lists.select("row_num").distinct(), "row_num", "left_semi").select(
+    groups = targets.join(merged, "row_num", "left_semi").select(
         "folder_id", name.alias("_fname"))
     existing = drive_items.filter(~F.col("trashed")).select(
         F.col("id").alias("_eid"), F.col("parent_id").alias("folder_id"), F.col("name").alias("_fname"))
@@ -255,15 +256,17 @@ def _finals_in_catalog(drive_items: DataFrame, targets: DataFrame, lists: DataFr
 
 def daily_refresh(spark: SparkSession, sheet_rows: DataFrame, drive_items: DataFrame,
                   csv_bodies: DataFrame, exemptions: DataFrame, geocodes: DataFrame,
-                  run_dir: str, changed_since: datetime, run_at: datetime) -> DataFrame:
+                  run_dir: str, lists_dir: str, changed_since: datetime, run_at: datetime) -> DataFrame:
     """The scheduled run, one stage after another:
 
     1. ``changed``: target groups with an input modified since
        ``changed_since`` (UTC) or of unknown time;
     2. ``issues``: the validation of those groups;
     3. ``updates``: repairs and re-encodings, with new bodies;
-    4. ``final_lists``: the merged final list of each changed group, read
-       from the updated bodies, and ``final_csv``: those lists as CSV files;
+    4. ``merge_stats``: what the merge of each changed group reads and drops;
+       ``final_lists``: the merged lists, read from the updated bodies; and
+       ``final_csv``: those lists as CSV files under ``lists_dir``, which holds
+       the latest list of every group across runs;
     5. ``catalog_finals``: the catalog with the new final lists dated
        ``run_at``; ``publish_plan`` and ``catalog``: the copy plan into the
        destination tree and the catalog after it;
@@ -282,16 +285,16 @@ def daily_refresh(spark: SparkSession, sheet_rows: DataFrame, drive_items: DataF
     updates = st.stage("updates", lambda: update_outcomes(run, geocodes))
     bodies = updated_bodies(csv_bodies, updates)
 
-    def merged() -> DataFrame:
-        recs = consolidate.merge_records(sheet_rows, drive_items, bodies, targets=targets)
-        return consolidate.final_sites(recs).select("row_num", "position", *config.SITE_COLUMNS)
-
-    lists = st.stage("final_lists", merged)
-    st.action("final_csv", lambda path: write_final_files(lists, targets.select("row_num", "city"), path))
+    records = consolidate.merge_records(sheet_rows, drive_items, bodies, targets=targets)
+    stats = st.stage("merge_stats", lambda: consolidate.merge_stats(records))
+    lists = st.stage("final_lists", lambda: consolidate.finalize_site_lists(records))
+    records.unpersist()
+    st.action("final_csv", lambda: write_final_files(
+        lists, stats.select("row_num", F.col("group_city").alias("city")), lists_dir))
     # The catalog with the new final lists is a table version of its own;
     # writing it lets the tree walks below read a plain table.
     catalog_in = st.stage("catalog_finals", lambda: _finals_in_catalog(
-        drive_items, targets, lists, run_at))
+        drive_items, targets, stats.select("row_num"), run_at))
     plan = st.stage("publish_plan", lambda: sync.publish_final_files(catalog_in).select(
         "dest_path", "source_id", "existing_id", "file_type", "action", "reason"))
     # Publishing replaces and adds plain files only, so shortcuts keep their targets.
@@ -300,7 +303,7 @@ def daily_refresh(spark: SparkSession, sheet_rows: DataFrame, drive_items: DataF
         "shortcut_target").join(targets_of, "id", "left"))
     registry = st.stage("registry", lambda: relinked_registry(sheet_rows, sync.link_registry(
         sheet_rows, sync.folder_map(catalog)).drop("_found")))
-    outputs = {"changed": changed, "issues": issues, "updates": updates, "final_lists": lists,
+    outputs = {"changed": changed, "issues": issues, "updates": updates, "merge_stats": stats, "final_lists": lists,
                "catalog_finals": catalog_in, "publish_plan": plan, "catalog": catalog,
                "registry": registry}
     report = None

@@ -30,6 +30,7 @@ SCHEMAS = {
     "geocodes": GEOCODES,
     "exemptions": EXEMPTIONS,
     "backup_ledger": BACKUP_LEDGER,
+    "drive_changes": DRIVE_ITEMS,
 }
 
 
@@ -43,7 +44,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """The six project tables under one folder, read lazily by name."""
+    """The project tables under one folder, read lazily by name."""
 
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark

@@ -40,3 +40,14 @@ def test_publishing_takes_roots_and_a_name_suffix(spark, tables):
     assert [(r.dest_path[-1], r.source_id, r.existing_id) for r in plan] == [("港区_normalized_final_v2.csv", "f", "d")]
     found = jobs.select_publishable(spark, tables, source_root="other lists").collect()
     assert [r.dest_path[-1] for r in found] == ["港区_normalized_final.csv"]
+
+
+def test_other_roots_reach_folders_counts_and_links(spark, tables):
+    assert jobs.folder_map(spark, tables).collect() == []
+    assert [(r.city, r.folder_id) for r in jobs.folder_map(spark, tables, "other lists").collect()] == [("港区", "C")]
+    assert jobs.missing_dest_folders(spark, tables, "other lists", "other copies").collect() == []
+    assert jobs.missing_dest_folders(spark, tables, "other lists", config.SOURCE_ROOT_NAME).count() == 2
+    stats = jobs.sync_stats(spark, tables, "_v2", "other lists", "other copies").collect()
+    assert [(r.file_type, r.total, r.skipped) for r in stats] == [("final", 1, 1)]
+    after = jobs.apply_publish_plan(spark, tables, "_v3", "other lists", "other copies")
+    assert [r.parent_id for r in after.filter("name = '港区_normalized_final_v3.csv'").collect()] == ["CC"]

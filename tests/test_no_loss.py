@@ -40,6 +40,7 @@ def test_long_note_and_inch_mark_reach_the_final_file(spark):
     groups = w.df("sheet_rows").select("row_num", "city")
     for _ in range(2):  # a second run replaces the file
         write_final_files(final, groups, out)
+        assert os.listdir(out) == ["2"]  # nothing but lists
         assert os.listdir(f"{out}/2") == ["青市_normalized_final.csv"]
         csv.field_size_limit(2_000_000)
         with open(f"{out}/2/青市_normalized_final.csv", encoding="utf-8", newline="") as f:

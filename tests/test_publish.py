@@ -124,31 +124,6 @@ def test_snapshot_and_resume(spark):
                               "f1", at).count() == 0
 
 
-def test_snapshot_written_and_resumed(spark):
-    import tempfile
-
-    from civicsift.sources.sinks import write_snapshot
-    items = _df(spark)
-    at = datetime(2026, 1, 2, 3, 4, 5)
-    bodies = spark.createDataFrame([("f1", b"a,b\n")], SCHEMAS["csv_bodies"])
-    out = tempfile.mkdtemp(prefix="snap-")
-    snap_path, ledger_path = f"{out}/snapshot", f"{out}/ledger"
-    # A stopped run finished two items; the restart writes only the rest.
-    first = tree.snapshot_tree(items, bodies, "P1", at).filter(F.col("source_id").isin("P1", "C1"))
-    write_snapshot(first, snap_path, ledger_path, at)
-    ledger = spark.read.schema(SCHEMAS["backup_ledger"]).parquet(ledger_path)
-    pending = tree.resume_snapshot(items, bodies, ledger, "P1", at)
-    rest = tree.snapshot_tree(items, bodies, "P1", at).join(
-        pending.select("source_id"), "source_id", "left_semi")
-    write_snapshot(rest, snap_path, ledger_path, at)
-    ledger = spark.read.schema(SCHEMAS["backup_ledger"]).parquet(ledger_path)
-    assert tree.resume_snapshot(items, bodies, ledger, "P1", at).count() == 0
-    written = spark.read.parquet(snap_path)
-    full = tree.snapshot_tree(items, bodies, "P1", at)
-    assert written.count() == full.count() == 10
-    assert written.exceptAll(full.select(*written.columns)).count() == 0
-
-
 def test_second_publish_on_odd_tables_skips_everything(spark, odd_dir):
     from civicsift.sources.tables import read_table
     items = read_table(spark, odd_dir, "drive_items")

@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 
 from civicsift.operators import tree
-from civicsift.sources.tables import read_table
+from civicsift.sources.tables import DRIVE_ITEMS, read_table
 
 FOLDER = "application/vnd.google-apps.folder"
 
@@ -52,7 +52,6 @@ def test_counts_and_sizes_with_shortcuts_and_empty_folders(spark):
             ("b", "D", "b.csv", "text/csv", 2048, None, False, None),
             ("t", "D", "t", "application/vnd.google-apps.shortcut", None, None, False, "b"),
             ("E", "R", "e", FOLDER, None, None, False, None)]
-    from civicsift.sources.tables import DRIVE_ITEMS
     df = spark.createDataFrame(rows, DRIVE_ITEMS)
     counts = {r.root_id: (r.folders, r.files, r.shortcuts, r.total)
               for r in tree.tree_counts(df).collect()}
@@ -194,3 +193,24 @@ def test_prefecture_usage_matches_brute_force(spark, data_root, which):
     got = {r.folder_id: (r.root_id, r.prefecture, r.bytes, r.items)
            for r in tree.prefecture_usage(items_df).collect()}
     assert got == expected
+
+
+def _chain(spark, depth):
+    """A made-up tree of one chain of folders, beside a cycle and items below a file."""
+    rows = [(f"c{i}", f"c{i - 1}" if i else None, f"n{i}", FOLDER, None, None, False, None) for i in range(depth)]
+    rows += [("x", "y", "x", FOLDER, None, None, False, None), ("y", "x", "y", FOLDER, None, None, False, None),
+             ("z", "y", "z", "text/csv", 1, None, False, None), ("f", "c0", "f", "text/csv", 5, None, False, None),
+             ("g", "f", "g", FOLDER, None, None, False, None), ("h", "g", "h", "text/csv", 1, None, False, None)]
+    return spark.createDataFrame(rows, DRIVE_ITEMS)
+
+
+def test_deep_trees_need_few_jobs_and_cycles_end(spark):
+    jobs = {}
+    for depth in (5, 70):
+        items = _chain(spark, depth)
+        spark.sparkContext.setJobGroup(f"depth-{depth}", "count jobs")
+        counts = {r.root_id: r.total for r in tree.tree_counts(items).collect()}
+        jobs[depth] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"depth-{depth}"))
+        assert counts == {**{f"c{i}": depth - 1 - i + (i == 0) for i in range(depth)}, "x": 0, "y": 0, "g": 0}
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[70] < jobs[5] + 40  # four more rounds, not 65 more levels

@@ -44,6 +44,7 @@ class World:
         self.exempt = []
         self.geo = []
         self.ledger = []
+        self.changes = []
 
     def group(self, row_num, pref, city, folder_id, status=config.STATUS_COMPLETE,
               pref_folder=None):
@@ -61,7 +62,8 @@ class World:
 
     def df(self, name):
         rows = {"sheet_rows": self.sheet, "drive_items": self.items, "csv_bodies": self.bodies,
-                "exemptions": self.exempt, "geocodes": self.geo, "backup_ledger": self.ledger}[name]
+                "exemptions": self.exempt, "geocodes": self.geo, "backup_ledger": self.ledger,
+                "drive_changes": self.changes}[name]
         return self.spark.createDataFrame(rows, SCHEMAS[name])
 
     def tables(self):
