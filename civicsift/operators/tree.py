@@ -267,6 +267,13 @@ def snapshot_changes(inventory: DataFrame, ledger: DataFrame, root_id: str, skip
         "id", "action", "kind", "modified_at", "recorded_at")
 
 
+def ledger_duplicates(ledger: DataFrame) -> DataFrame:
+    """Ids that a snapshot ledger records more than once, with their first and last times."""
+    return ledger.groupBy("id").agg(
+        F.count("*").alias("n_records"), F.min("done_at").alias("first_done_at"),
+        F.max("done_at").alias("last_done_at")).filter("n_records > 1")
+
+
 def prefecture_usage(drive_items: DataFrame, include_trashed: bool = False) -> DataFrame:
     """Recursive bytes and item counts of each prefecture folder: folders
     directly under a root other than the wrapper, and folders directly under

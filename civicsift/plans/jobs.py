@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 import civicsift
 from civicsift import config
-from civicsift.operators import consolidate, discovery, places, quality, repair, sync, tree, validation
+from civicsift.operators import consolidate, discovery, places, quality, repair, sync, tree, upkeep, validation
 from civicsift.operators.records import csv_records as _csv_records
 from civicsift.operators.records import project_sites as _project_sites
 from civicsift.plans import runs
@@ -263,6 +263,10 @@ def repair_gate(spark, base_dir) -> DataFrame:
     return repair.repair_gate(_validation_records(spark, base_dir), _t(spark, base_dir).geocodes)
 
 
+def geocode_worklist(spark, base_dir) -> DataFrame:
+    return repair.geocode_worklist(_validation_records(spark, base_dir), _t(spark, base_dir).geocodes)
+
+
 def natural_sort_keys(spark, base_dir) -> DataFrame:
     return quality.natural_sort_keys(_site_rows(spark, base_dir))
 
@@ -363,6 +367,10 @@ def update_snapshot(spark, base_dir, root_id: str | None = None, skip_shortcuts:
     return snapshot.update(changes, inventory, t.path("csv_bodies"), newest, key, files_per_step)
 
 
+def ledger_duplicates(spark, base_dir) -> DataFrame:
+    return tree.ledger_duplicates(_t(spark, base_dir).backup_ledger)
+
+
 def prefecture_usage(spark, base_dir) -> DataFrame:
     return tree.prefecture_usage(_t(spark, base_dir).drive_items)
 
@@ -439,6 +447,23 @@ def apply_cleanup(spark, base_dir) -> DataFrame:
     return sync.apply_cleanup(t.sheet_rows, t.drive_items)
 
 
+def refresh_plan(spark, base_dir) -> DataFrame:
+    """What the changes since the inventory was exported mean for each registry row."""
+    t = _t(spark, base_dir)
+    return upkeep.refresh_plan(t.sheet_rows, t.drive_items, t.drive_changes)
+
+
+def folder_layout_conflicts(spark, base_dir) -> DataFrame:
+    """Municipalities whose folders stand under several layouts, changes included."""
+    t = _t(spark, base_dir)
+    return upkeep.folder_layout_conflicts(tree.current_inventory(t.drive_items, t.drive_changes))
+
+
+def unregistered_folders(spark, base_dir) -> DataFrame:
+    t = _t(spark, base_dir)
+    return upkeep.unregistered_folders(t.sheet_rows, t.drive_items)
+
+
 # --- whole runs ----------------------------------------------------------------------------
 
 def _validation_run(spark, base_dir, prefecture=None, city=None, cutoff_jst=None):

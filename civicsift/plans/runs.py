@@ -21,7 +21,7 @@ from collections.abc import Callable
 from datetime import datetime
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from civicsift import config
@@ -199,10 +199,18 @@ class StagedRun:
         if self._done(path):
             self.status[name] = "reused"
         else:
-            build().write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+            seen = Observation()
+            build().observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").partitionBy(
+                *partition_by).parquet(path)
+            self.spark.range(1).select(F.lit(seen.get.get("rows", 0)).cast("bigint").alias("rows")).write.mode(
+                "overwrite").parquet(self.path(f"counts/{name}"))
             self.status[name] = "ran"
         return self.spark.read.parquet(path)
 
+    def rows(self, name: str) -> DataFrame:
+        """One row: how many rows the stage wrote, counted while it wrote them."""
+        return self.spark.read.schema("rows bigint").parquet(self.path(f"counts/{name}"))
+
     def action(self, name: str, run: Callable[[], None]) -> None:
         """A stage that writes to a place of its own.  ``run`` must bear being repeated: the
         stage's folder is marked as finished only afterwards."""
@@ -281,7 +289,7 @@ def daily_refresh(spark: SparkSession, sheet_rows: DataFrame, drive_items: DataF
     targets = discovery.registry_targets(sheet_rows).join(
         changed.select("row_num"), "row_num", "left_semi")
     run = ValidationRun(sheet_rows, drive_items, csv_bodies, exemptions, targets=targets)
-    issues = st.stage("issues", run.issues)
+    st.stage("issues", run.issues)
     updates = st.stage("updates", lambda: update_outcomes(run, geocodes))
     bodies = updated_bodies(csv_bodies, updates)
 
@@ -295,21 +303,17 @@ def daily_refresh(spark: SparkSession, sheet_rows: DataFrame, drive_items: DataF
     # writing it lets the tree walks below read a plain table.
     catalog_in = st.stage("catalog_finals", lambda: _finals_in_catalog(
         drive_items, targets, stats.select("row_num"), run_at))
-    plan = st.stage("publish_plan", lambda: sync.publish_final_files(catalog_in).select(
+    st.stage("publish_plan", lambda: sync.publish_final_files(catalog_in).select(
         "dest_path", "source_id", "existing_id", "file_type", "action", "reason"))
     # Publishing replaces and adds plain files only, so shortcuts keep their targets.
     targets_of = catalog_in.filter(F.col("shortcut_target").isNotNull()).select("id", "shortcut_target")
     catalog = st.stage("catalog", lambda: sync.apply_publish_plan(catalog_in).drop(
         "shortcut_target").join(targets_of, "id", "left"))
-    registry = st.stage("registry", lambda: relinked_registry(sheet_rows, sync.link_registry(
+    st.stage("registry", lambda: relinked_registry(sheet_rows, sync.link_registry(
         sheet_rows, sync.folder_map(catalog)).drop("_found")))
-    outputs = {"changed": changed, "issues": issues, "updates": updates, "merge_stats": stats, "final_lists": lists,
-               "catalog_finals": catalog_in, "publish_plan": plan, "catalog": catalog,
-               "registry": registry}
     report = None
-    for order, (name, df) in enumerate(outputs.items(), start=1):
-        part = df.agg(F.count("*").alias("rows")).select(
-            F.lit(order).alias("step"), F.lit(name).alias("stage"), "rows",
-            F.lit(st.status[name]).alias("status"))
+    for order, name in enumerate(n for n in st.status if n != "final_csv"):
+        part = st.rows(name).select(F.lit(order + 1).alias("step"), F.lit(name).alias("stage"), "rows",
+                                    F.lit(st.status[name]).alias("status"))
         report = part if report is None else report.unionByName(part)
     return report

@@ -20,7 +20,7 @@ from __future__ import annotations
 import glob as _glob
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicsift import config
@@ -145,11 +145,28 @@ def current_issue_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 _LINEAGE = ("row_num", "group_pref", "group_city", "file_rank")
 
 
+# Parsed records are kept in as many parts, by group, so a batch reads only those of its groups.
+GROUP_PARTS = 64
+
+
+def _group_part() -> Column:
+    return F.pmod(F.xxhash64("row_num"), F.lit(GROUP_PARTS)).cast("int")
+
+
+def records_of_groups(spark: SparkSession, path: str, groups: DataFrame, batch_id: int) -> DataFrame:
+    """The latest upload of every input file of some groups, up to a batch.
+
+    Folders that hold none of the groups are not read."""
+    parts = [r.part for r in groups.select(_group_part().alias("part")).distinct().collect()]  # at most GROUP_PARTS
+    history = spark.read.parquet(path).filter(F.col("part").isin(parts) & (F.col("batch_id") <= batch_id))
+    return _latest(history.join(groups, "row_num", "left_semi")).drop("batch_id", "part")
+
+
 def stream_final_upsert(bodies: DataFrame, sheet_rows: DataFrame, drive_items: DataFrame,
                         out_dir: str) -> None:
     """Keep every group's final list current as its input files arrive.
 
-    Each batch stores its parsed records under ``records/batch_id=N``, then
+    Each batch stores its parsed records under ``records/batch_id=N``, in parts by group, then
     rebuilds the final lists of the groups it touched from the latest upload of
     each of their files, and upserts them keyed by group: the
     lists go to ``lists/batch_id=N`` and the touched groups to
@@ -163,12 +180,13 @@ def stream_final_upsert(bodies: DataFrame, sheet_rows: DataFrame, drive_items: D
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         recs = records_of(inputs, batch, keep=_LINEAGE)
-        recs.write.mode("overwrite").parquet(_batch_path(f"{root}/records", batch_id))
-        fresh = spark.read.parquet(_batch_path(f"{root}/records", batch_id))
+        recs.withColumn("part", _group_part()).repartition("part").write.mode("overwrite").partitionBy("part").parquet(
+            _batch_path(f"{root}/records", batch_id))
+        fresh = spark.read.schema(recs.schema).parquet(_batch_path(f"{root}/records", batch_id))
         touched = fresh.select("row_num").distinct()
         touched.write.mode("overwrite").parquet(_batch_path(f"{root}/touched", batch_id))
-        history = spark.read.parquet(f"{root}/records").filter(F.col("batch_id") <= batch_id)
-        group_recs = _latest(history.join(touched, "row_num", "left_semi")).drop("batch_id")
+        touched = spark.read.schema("row_num bigint").parquet(_batch_path(f"{root}/touched", batch_id))
+        group_recs = records_of_groups(spark, f"{root}/records", touched, batch_id)
         lists = consolidate.final_sites(group_recs).select(
             "row_num", "position", *config.SITE_COLUMNS)
         lists.write.mode("overwrite").parquet(_batch_path(f"{root}/lists", batch_id))

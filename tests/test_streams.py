@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from civicsift.operators import validation
 from civicsift.plans import jobs
+from civicsift.streaming import bodies
 
 
 @pytest.fixture(scope="module")
@@ -44,3 +45,24 @@ def test_issue_counts_stream_and_restart(spark, sf_small, landing):
 def test_final_upsert_stream(spark, sf_small, landing):
     s = jobs.stream_final_upsert(spark, sf_small, source=landing, max_files_per_trigger=2)
     assert _same(s, jobs.finalize_site_lists(spark, sf_small))
+
+
+def test_a_batch_reads_only_the_groups_it_touches(spark, tmp_path):
+    path = str(tmp_path / "records")
+    rows = spark.range(4000).selectExpr("id % 400 as row_num", "cast(id as string) as file_id", "0 as batch_id")
+    rows.withColumn("part", bodies._group_part()).write.partitionBy("batch_id", "part").parquet(path)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        groups = spark.createDataFrame([(7,), (8,)], "row_num bigint")
+        found = bodies.records_of_groups(spark, path, groups, 0)
+        assert found.count() == 20
+        found.collect()
+        scans, read = [found._jdf.queryExecution().executedPlan()], []
+        while scans:
+            node = scans.pop()
+            if node.children().size() == 0 and "FileScan" in node.toString():
+                read.append(node.metrics().get("numOutputRows").get().value())
+            scans += [node.children().apply(i) for i in range(node.children().size())]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert read and max(read) < 400  # two of 64 parts, not all 4,000 rows
