@@ -63,8 +63,12 @@ def city_folders(drive_items: DataFrame, source_root: str = config.SOURCE_ROOT_N
 def folder_map(drive_items: DataFrame, source_root: str = config.SOURCE_ROOT_NAME) -> DataFrame:
     """(prefecture, city) -> folder id across the three layouts; among
     several folders for one key the last visited in (name, id) order wins."""
-    c = city_folders(drive_items, source_root)
-    best = c.groupBy("prefecture", "city").agg(
+    return kept_folders(city_folders(drive_items, source_root))
+
+
+def kept_folders(cities: DataFrame) -> DataFrame:
+    """The folder map made of ``city_folders``."""
+    best = cities.groupBy("prefecture", "city").agg(
         F.max_by(F.struct("folder_id", "layout"), F.col("order")).alias("_b"))
     return best.select("prefecture", "city", F.col("_b.folder_id").alias("folder_id"),
                        F.col("_b.layout").alias("layout"))

@@ -3,12 +3,14 @@ that no registry row names, and municipalities with folders under several layout
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicsift import config
+from civicsift.functions.text import strip_ws
 from civicsift.operators import discovery, sync
-from civicsift.operators.tree import current_inventory
+from civicsift.operators.tree import current_inventory, upper_levels
 
 
 def changed_inputs(sheet_rows: DataFrame, drive_items: DataFrame, drive_changes: DataFrame) -> DataFrame:
@@ -33,17 +35,49 @@ def changed_inputs(sheet_rows: DataFrame, drive_items: DataFrame, drive_changes:
         F.count_if(edited).alias("edited")).filter("added + removed + edited > 0")
 
 
+def updated_city_folders(cities: DataFrame, drive_items: DataFrame, drive_changes: DataFrame,
+                         source_root: str = config.SOURCE_ROOT_NAME) -> DataFrame:
+    """``sync.city_folders`` after changes in the drive, made from the earlier ``cities``.
+
+    Only first-level folders that held or hold a changed folder are walked again.  A change of
+    the root itself touches everything and leads to a full walk."""
+    now = current_inventory(drive_items, drive_changes)
+    is_folder = F.col("mime_type") == config.FOLDER_MIME
+    roots = [r.root_id for r in sync.root_id_by_name(drive_items.unionByName(drive_changes), source_root).distinct().collect()]
+    if drive_changes.filter(F.col("id").isin(roots)).limit(1).count():
+        return sync.city_folders(now, source_root)
+    changed = drive_changes.filter(is_folder).select("id").unionByName(
+        drive_items.filter(is_folder).join(drive_changes.select("id"), "id", "left_semi").select("id")).distinct()
+    first = F.get("order.id", F.lit(0)).alias("top")
+    tops = cities.select(first, F.explode("order.id").alias("id")).join(changed, "id", "left_semi").select("top")
+    folders = now.filter(is_folder & ~F.col("trashed"))
+    way = folders.select("id", "parent_id")
+    step = way.join(changed, "id", "left_semi")
+    for _ in range(3):  # city folders lie at most three levels below the root
+        tops = tops.unionByName(step.filter(F.col("parent_id").isin(roots)).select(F.col("id").alias("top")))
+        step = step.select(F.col("parent_id").alias("id")).distinct().join(way, "id")
+    tops = tops.distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    kept = cities.withColumn("top", first).join(tops, "top", "left_anti").drop("top")
+    again = folders.filter(F.col("parent_id").isin(roots)).join(tops, F.col("id") == F.col("top"), "left_semi")
+    above = again.select(F.col("id").alias("top_id"), F.struct("name", "id").alias("_top"))
+    walked = upper_levels(folders, again.select("id"), 2, folders_only=True).join(above, "top_id").select(
+        "id", "kind", (F.col("depth") + 1).alias("depth"), F.concat(F.array("_top"), "order").alias("order"))
+    walked = walked.withColumn("sp", F.transform("order.name", lambda name: strip_ws(name)))
+    return kept.unionByName(sync.city_folders(now, source_root, src_tree=walked))
+
+
 def refresh_plan(sheet_rows: DataFrame, drive_items: DataFrame, drive_changes: DataFrame,
                  source_root: str = config.SOURCE_ROOT_NAME) -> DataFrame:
     """Registry rows that changes in the drive touch: the old and new folder link, and counts of
     changed input files.  Rows with neither are left out."""
-    def links(inventory: DataFrame, name: str) -> DataFrame:
-        found = sync.link_registry(sheet_rows, sync.folder_map(inventory, source_root))
+    def links(cities: DataFrame, name: str) -> DataFrame:
+        found = sync.link_registry(sheet_rows, sync.kept_folders(cities))
         return found.select("row_num", F.col("value").alias(name))
 
+    before = sync.city_folders(drive_items, source_root).persist(StorageLevel.MEMORY_AND_DISK)
+    after = updated_city_folders(before, drive_items, drive_changes, source_root)
     counts = changed_inputs(sheet_rows, drive_items, drive_changes)
-    rows = links(drive_items, "old_value").join(
-        links(current_inventory(drive_items, drive_changes), "new_value"), "row_num").join(counts, "row_num", "left")
+    rows = links(before, "old_value").join(links(after, "new_value"), "row_num").join(counts, "row_num", "left")
     return rows.filter(~F.col("old_value").eqNullSafe(F.col("new_value")) | F.col("added").isNotNull()).fillna(
         0, subset=["added", "removed", "edited"])
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -164,10 +163,10 @@ def file_coords_notice(spark, base_dir) -> DataFrame:
 
 # --- consolidation ---------------------------------------------------------------------
 
-def _merge_records(spark, base_dir, prefecture=None, city=None) -> DataFrame:
+def _merge_records(spark, base_dir, prefecture=None, city=None, bodies: DataFrame | None = None) -> DataFrame:
     t = _t(spark, base_dir)
     targets = discovery.registry_targets(t.sheet_rows, prefecture, city)
-    return consolidate.merge_records(t.sheet_rows, t.drive_items, t.csv_bodies, targets=targets)
+    return consolidate.merge_records(t.sheet_rows, t.drive_items, t.csv_bodies if bodies is None else bodies, targets=targets)
 
 
 def site_union(spark, base_dir) -> DataFrame:
@@ -185,14 +184,17 @@ def final_lists_dir(spark, base_dir) -> str:
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/final_lists/{runs.run_key(base_dir)}"
 
 
-def finalize_site_lists(spark, base_dir, prefecture=None, city=None, out_dir: str | None = None) -> DataFrame:
+def finalize_site_lists(spark, base_dir, prefecture=None, city=None, out_dir: str | None = None,
+                        bodies: DataFrame | None = None) -> DataFrame:
     """Final lists of all target groups, or of one prefecture or municipality.
 
     Each merged group's list also becomes the file
     ``{out_dir}/{row_num}/{city}_normalized_final.csv`` in place of its previous one;
-    ``out_dir`` is by default the same folder every time (``final_lists_dir``)."""
-    records = _merge_records(spark, base_dir, prefecture, city)
-    lists = consolidate.finalize_site_lists(records).persist(StorageLevel.MEMORY_AND_DISK)
+    ``out_dir`` is by default the same folder every time (``final_lists_dir``).
+    ``bodies`` stands in for the table ``csv_bodies``; one from ``sources.body_tables`` is
+    joined in place."""
+    records = _merge_records(spark, base_dir, prefecture, city, bodies)
+    lists = consolidate.finalize_site_lists(records)
     write_final_files(lists, consolidate.merged_cities(records), out_dir or final_lists_dir(spark, base_dir))
     return lists
 

@@ -89,3 +89,22 @@ def test_no_changes_need_no_refresh(spark):
     assert upkeep.refresh_plan(w.df("sheet_rows"), w.df("drive_items"), w.df("drive_changes")).collect() == []
     w.changes = [w.items[-1]]  # a change that changes nothing
     assert upkeep.refresh_plan(w.df("sheet_rows"), w.df("drive_items"), w.df("drive_changes")).collect() == []
+
+
+@pytest.mark.parametrize("which", ["odd", "sf0.001", "made up", "root"])
+def test_city_folders_after_changes_equal_a_fresh_walk(spark, data_root, which):
+    if which in ("odd", "sf0.001"):
+        items, changes = (read_table(spark, f"{data_root}/{which}", n) for n in ("drive_items", "drive_changes"))
+    else:
+        items = _inventory(spark)
+        changes = spark.createDataFrame({
+            "made up": [folder("P", "W", "京都府"), folder("a1", "NP", "青市"), folder("NP", "R", "大阪府"), folder("b1", "P", "緑市", trashed=True),
+                        folder("d", "WP", "黒市"), file("f", "b2", "f.csv")],
+            "root": [folder("R", None, "renamed")]}[which], DRIVE_ITEMS)
+
+    def rows(cities):
+        return sorted((r.prefecture, r.city, r.folder_id, r.layout, [tuple(x) for x in r.order], r.sp) for r in cities.collect())
+
+    updated = rows(upkeep.updated_city_folders(sync.city_folders(items), items, changes))
+    assert updated == rows(sync.city_folders(tree.current_inventory(items, changes)))
+    assert (updated == []) == (which == "root") and updated != rows(sync.city_folders(items))
