@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicsift.llm.common import heavy_keys, lookup_join, written
-from civicsift.llm.components import connected_components
-from civicsift.llm.words import WORD, WordHasher, WordHashes
+from civicsift.llm.linking import connect
+from civicsift.llm.words import WORD, WordHasher
 
 SHINGLE = 5
 _CUT = re.compile(r"\s*\n\s*|(?<=[.!?])\s+")
@@ -51,12 +51,6 @@ def _shingles(words: np.ndarray) -> np.ndarray:
     return _mixed(out)
 
 
-def shingle_set(text: str, hashes: WordHashes) -> np.ndarray:
-    """Distinct five-word shingles of a text, hashed and sorted."""
-    words = np.fromiter(map(hashes.__getitem__, WORD.findall(text)), np.uint64)
-    return np.unique(_shingles(words)[:max(len(words) - SHINGLE + 1, 0)])
-
-
 def _running(values: np.ndarray, n: int, pick: np.ufunc) -> np.ndarray:
     """``pick`` (minimum or maximum) over ``n`` values from each position on; shorter by n - 1."""
     done = 1
@@ -160,59 +154,20 @@ def _units(docs: DataFrame, bands: int, rows: int) -> DataFrame:
     return docs.mapInArrow(cut, UNITS)
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list]]:
-    """Consecutive rows of equal first column, across batches: bounds and columns."""
-    rest = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        rest = pa.concat_tables([rest, table]) if rest is not None else table
-        keys = rest.column(0).to_numpy()
-        if not len(keys) or keys[0] == keys[-1]:
-            continue
-        cut = int(np.flatnonzero(keys != keys[-1])[-1]) + 1
-        yield np.flatnonzero(np.concatenate([[True], keys[1:cut] != keys[:cut - 1], [True]])), rest.slice(0, cut).columns
-        rest = rest.slice(cut)
-    if rest is not None and len(rest):
-        yield np.array([0, len(rest)]), rest.columns
-
-
-def _meeting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the rows of keys that at least two different paragraphs share."""
-    for bounds, (keys, wholes) in _runs(batches):
-        kept = np.repeat(np.diff(bounds) > 1, np.diff(bounds))
-        yield pa.RecordBatch.from_arrays([pa.array(keys.to_numpy()[kept]), pa.array(wholes.to_numpy()[kept])],
-                                         names=["key", "whole"])
-
-
-def _similar(similarity: float):
-    """Links between paragraphs of one key that are similar enough, without those that
-    other links already imply."""
-
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for bounds, (_, wholes, texts) in _runs(batches):
-            a, b = [], []
-            for low, high in zip(bounds, bounds[1:]):
-                names = wholes.slice(low, high - low).to_pylist()
-                sets = [shingle_set(t, hashes) for t in texts.slice(low, high - low).to_pylist()]
-                waiting = list(range(len(names)))
-                while waiting:
-                    border = [waiting.pop()]
-                    while border and waiting:
-                        one, apart = border.pop(), []
-                        for other in waiting:
-                            x, y = sets[one], sets[other]
-                            common = 0
-                            if min(len(x), len(y)) >= similarity * max(len(x), len(y)):
-                                common = len(np.intersect1d(x, y, assume_unique=True))
-                            if common and common >= similarity * (len(x) + len(y) - common) - 1e-9:
-                                a.append(names[one]), b.append(names[other]), border.append(other)
-                            else:
-                                apart.append(other)
-                        waiting = apart
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
-
-    return link
+def _sets(paragraphs: DataFrame) -> DataFrame:
+    """The distinct five-word shingles of paragraphs, hashed, by the paragraph's name."""
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher()
+        for whole in batches:
+            for at in range(0, whole.num_rows, 1024):
+                batch = whole.slice(at, 1024)
+                words, bounds = hasher.texts(batch.column(1).to_pylist())
+                sets = [np.unique(_shingles(words[low:high])[:max(high - low - SHINGLE + 1, 0)]).view(np.int64)
+                        for low, high in zip(bounds, bounds[1:])]
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], names=["shape", "hashes"])
+
+    return paragraphs.mapInArrow(build, "shape long, hashes array<long>")
 
 
 def repeated_passages(docs: DataFrame, folder: str, similarity: float = 0.8, recall: float = 0.95, hashes: int = 8,
@@ -236,21 +191,23 @@ def repeated_passages(docs: DataFrame, folder: str, similarity: float = 0.8, rec
     units = written(_units(docs, bands, rows), f"{folder}/units")
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "start", "end")
     classes = written(units.groupBy("whole").agg(F.min(place).alias("place"), F.count("*").alias("n"),
-                                                 F.first("keys").alias("keys")), f"{folder}/classes")
-
-    keyed = classes.select(F.explode("keys").alias("key"), "whole")
-    meeting = written(keyed.repartition("key").sortWithinPartitions("key").mapInArrow(_meeting, "key long, whole long"),
-                      f"{folder}/meeting")
-    places = classes.join(meeting.select("whole").distinct(), "whole", "left_semi").select("whole", "place.*")
-    cut = F.substring("text", F.col("start") + 1, F.col("end") - F.col("start"))
-    texts = written(places.join(docs.where("text is not null"), places.doc_id.eqNullSafe(docs.doc_id))
-                    .select("whole", cut.alias("text")), f"{folder}/texts")
-    links = (meeting.join(texts, "whole").select("key", "whole", "text").repartition("key")
-             .sortWithinPartitions("key").mapInArrow(_similar(similarity), "a long, b long"))
-    roots = connected_components(links, f"{folder}/components").withColumnRenamed("node", "whole")
-
-    joined = classes.select("whole", "place", "n").join(roots, "whole", "left").withColumn("root", F.coalesce("root", "whole"))
-    clusters = joined.groupBy("root").agg(F.min("place").alias("kept"), F.sum("n").alias("copies")).where("copies > 1")
+                                                 F.first("words").alias("words"), F.first("keys").alias("keys")), f"{folder}/classes")
+
+    def read_sets(wanted: DataFrame) -> DataFrame:
+        places = wanted.join(classes, F.col("shape") == F.col("whole")).select("shape", "place.*")
+        cut = F.substring("text", F.col("start") + 1, F.col("end") - F.col("start"))
+        return _sets(places.join(docs.where("text is not null"), places.doc_id.eqNullSafe(docs.doc_id)).select("shape", cut.alias("text")))
+
+    keyed = classes.select(F.col("whole").alias("shape"), (F.col("words") - SHINGLE + 1).alias("n"), F.posexplode("keys").alias("band", "key"))
+    roots = written(connect(keyed, read_sets, folder, round(100 * similarity), early_bands=1).withColumnRenamed("node", "whole"),
+                    f"{folder}/linked")
+
+    # Paragraphs that occur once and have no link repeat nothing, and are left behind here.
+    copies = classes.select("whole", "place", "n")
+    joined = copies.join(roots, "whole").unionByName(
+        copies.where("n > 1").join(roots, "whole", "left_anti").withColumn("root", F.col("whole")))
+    joined = written(joined, f"{folder}/joined")
+    clusters = joined.groupBy("root").agg(F.min("place").alias("kept"))
     groups = written(joined.select("whole", "root", "n").join(clusters, "root").select("whole", "kept", "n"), f"{folder}/groups")
     repeated = lookup_join(units.drop("keys"), groups.drop("n"), "whole", heavy_keys(groups, "whole", "n")).where("kept is not null")
 

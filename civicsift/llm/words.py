@@ -5,23 +5,12 @@ from __future__ import annotations
 import re
 
 import numpy as np
-import xxhash
 
 # Characters beyond ASCII that separate words: spaces, punctuation, arrows and symbols.
 _APART = "\u0080-\u00a9\u00ab-\u00b4\u00b6-\u00b9\u00bb-\u00bf\u00d7\u00f7\u2000-\u206f\u2190-\u2bff\u3000-\u3004\u3008-\u3020\uff01-\uff0f"
 WORD = re.compile(rf"[^\x00-/:-@\[-\^`{{-\x7f{_APART}]+")
 
 
-class WordHashes(dict):
-    """64-bit hash of every lower-cased word, remembered up to a bounded number."""
-
-    def __missing__(self, word: str) -> int:
-        if len(self) > 1 << 20:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word.lower().encode("utf-8", "surrogatepass"))
-        return value
-
-
 _ASCII_WORD = np.array([b >= 128 or chr(b).isalnum() or b == 95 for b in range(256)])
 _SEPARATORS = re.compile(f"[{_APART}]+")
 _BASE = 0x9E3779B97F4A7C15
