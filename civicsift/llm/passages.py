@@ -142,7 +142,7 @@ def _units(docs: DataFrame, bands: int, rows: int) -> DataFrame:
                     for factor in factors[band * rows:(band + 1) * rows]:
                         order = np.where(inside, _mixed(shingles * factor), np.uint64(2 ** 64 - 1))
                         key = _mixed(key ^ np.minimum.reduceat(order, first))
-                    keys[:, band] = key
+                    keys[:, band] = (key & ~np.uint64(255)) | np.uint64(band)  # the lowest byte tells the band
                 offsets = np.concatenate([[0], np.cumsum(keyed * bands)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(doc)), pa.array((long - before).astype(np.int32)),
@@ -154,6 +154,20 @@ def _units(docs: DataFrame, bands: int, rows: int) -> DataFrame:
     return docs.mapInArrow(cut, UNITS)
 
 
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows whose key occurs at least twice, of rows (key, shape) in the order of their keys."""
+    last, met = np.zeros((2, 0), np.int64), np.zeros(0, bool)  # the next batch may go on with the last key
+    for batch in batches:
+        rows = np.concatenate([last, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
+        again = rows[0, 1:] == rows[0, :-1]
+        keep = np.concatenate([met, np.zeros(batch.num_rows, bool)])
+        keep[1:] |= again
+        keep[:-1] |= again
+        last, met = rows[:, -1:], keep[-1:]
+        yield pa.RecordBatch.from_arrays([pa.array(c[:-1][keep[:-1]]) for c in rows], names=["key", "shape"])
+    yield pa.RecordBatch.from_arrays([pa.array(c[met]) for c in last], names=["key", "shape"])
+
+
 def _sets(paragraphs: DataFrame) -> DataFrame:
     """The distinct five-word shingles of paragraphs, hashed, by the paragraph's name."""
 
@@ -191,14 +205,17 @@ def repeated_passages(docs: DataFrame, folder: str, similarity: float = 0.8, rec
     units = written(_units(docs, bands, rows), f"{folder}/units")
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "start", "end")
     classes = written(units.groupBy("whole").agg(F.min(place).alias("place"), F.count("*").alias("n"),
-                                                 F.first("words").alias("words"), F.first("keys").alias("keys")), f"{folder}/classes")
+                                                 F.first("keys").alias("keys")), f"{folder}/classes")
 
     def read_sets(wanted: DataFrame) -> DataFrame:
         places = wanted.join(classes, F.col("shape") == F.col("whole")).select("shape", "place.*")
         cut = F.substring("text", F.col("start") + 1, F.col("end") - F.col("start"))
         return _sets(places.join(docs.where("text is not null"), places.doc_id.eqNullSafe(docs.doc_id)).select("shape", cut.alias("text")))
 
-    keyed = classes.select(F.col("whole").alias("shape"), (F.col("words") - SHINGLE + 1).alias("n"), F.posexplode("keys").alias("band", "key"))
+    # Most keys have no partner; only the keys themselves are dealt out to find that.
+    keyed = written(classes.select(F.explode("keys").alias("key"), F.col("whole").alias("shape")).repartition("key")
+                    .sortWithinPartitions("key").mapInArrow(_shared, "key long, shape long"), f"{folder}/shared")
+    keyed = keyed.select("key", "shape", F.lit(_REACH).alias("n"), F.pmod("key", F.lit(256)).alias("band"))
     roots = written(connect(keyed, read_sets, folder, round(100 * similarity), early_bands=1).withColumnRenamed("node", "whole"),
                     f"{folder}/linked")
 
