@@ -54,20 +54,29 @@ def given_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) ->
     return rule, verdict
 
 
-def mine_rules(labelled: DataFrame, min_support: float = 0.001, min_confidence: float = 0.8,
-               min_rows: int = 20) -> DataFrame:
+def mine_rules(labelled: DataFrame, folder: str, min_rows: int = 20, min_confidence: float = 0.8) -> DataFrame:
     """Token combinations that go with bad URLs: antecedent, confidence, support.
 
-    ``labelled`` holds tokens (array) and bad (boolean).  A combination needs bad URLs
-    in a share of ``min_support`` and at least ``min_rows`` of them.  It is dropped when
-    a part of it is a rule of at least the same confidence."""
-    items = labelled.where("tokens is not null and size(tokens) > 0 and bad is not null").select(
-        F.when(F.col("bad"), F.array_append("tokens", F.lit(_BAD))).otherwise(F.col("tokens")).alias("items"))
-    rows = max(items.count(), 1)
-    support = min(1.0, max(min_support, min_rows / rows))
-    found = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(items).associationRules
-    rules = found.where(F.array_contains("consequent", _BAD) & (F.col("support") * rows > min_rows - 0.5)).select(
-        F.array_sort("antecedent").alias("antecedent"), "confidence", "support")
+    ``labelled`` holds tokens (array) and bad (boolean).  A combination needs ``min_rows`` bad
+    URLs, whatever the size of the table.  It is dropped when a part of it is a rule of at
+    least the same confidence.  Tokens of fewer bad URLs cannot be in a rule and are left out
+    before the search, which keeps it small."""
+    rows = written(labelled.where("tokens is not null and size(tokens) > 0 and bad is not null").select(
+        F.monotonically_increasing_id().alias("row"), "tokens", "bad"), f"{folder}/labelled")
+    total = max(rows.count(), 1)
+    tokens = rows.select("row", "bad", F.explode("tokens").alias("token"))
+    known = written(tokens.groupBy("token").agg(F.count("*").alias("n"), F.count_if("bad").alias("bad_rows"))
+                    .where(F.col("bad_rows") >= min_rows), f"{folder}/tokens")
+    found = lookup_join(tokens, known, "token", heavy_keys(known, "token", "n")).where("n is not null")
+    items = found.groupBy("row", "bad").agg(F.collect_list("token").alias("items")).select(
+        F.when(F.col("bad"), F.array_append("items", F.lit(_BAD))).otherwise(F.col("items")).alias("items"))
+    # Support is a share of the rows that are searched; those without a known token count for no rule.
+    items = written(items, f"{folder}/items")
+    searched = max(items.count(), 1)
+    model = FPGrowth(itemsCol="items", minSupport=min(1.0, (min_rows - 0.5) / searched), minConfidence=min_confidence).fit(items)
+    rules = written(model.associationRules.where(F.array_contains("consequent", _BAD)).select(
+        F.array_sort("antecedent").alias("antecedent"), "confidence",
+        (F.col("support") * (searched / total)).alias("support")), f"{folder}/rules")
     part = rules.select(F.col("antecedent").alias("part"), F.col("confidence").alias("part_confidence"),
                         F.col("antecedent")[0].alias("anchor"))
     holder = rules.select("antecedent", "confidence", F.explode("antecedent").alias("anchor"))
@@ -78,7 +87,7 @@ def mine_rules(labelled: DataFrame, min_support: float = 0.001, min_confidence:
 
 
 def judge(pages: DataFrame, labels: DataFrame, rules: Sequence[tuple[str, str]], folder: str,
-          min_support: float = 0.001, min_confidence: float = 0.8) -> DataFrame:
+          min_rows: int = 20, min_confidence: float = 0.8) -> DataFrame:
     """Verdict on every row of ``page_id, url``: page_id, host, path, rule, verdict, mined.
 
     ``labels`` holds an id and a boolean that is true for bad pages.  A given rule
@@ -95,7 +104,7 @@ def judge(pages: DataFrame, labels: DataFrame, rules: Sequence[tuple[str, str]],
 
     marks = labels.select(F.col(labels.columns[0]).alias("page_id"), F.col(labels.columns[1]).alias("bad"))
     mined = written(mine_rules(named.join(marks, "page_id").select(tokens.alias("tokens"), "bad"),
-                               min_support, min_confidence), f"{folder}/mined")
+                               f"{folder}/mining", min_rows, min_confidence), f"{folder}/mined")
     index = mined.select(F.col("antecedent")[0].alias("token"), "antecedent", "confidence")
 
     counts = written(named.groupBy("shape").agg(F.count("*").alias("n")), f"{folder}/counts")

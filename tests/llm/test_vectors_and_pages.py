@@ -90,3 +90,13 @@ def test_components_of_chains_and_stars(spark):
     got = connected_components(spark.createDataFrame(edges, "a long, b long"), new_run_folder(spark, "test"))
     assert {r.node: r.root for r in got.collect()} == {i: 0 for i in range(61)} | {i: 100 for i in range(100, 400)}
     assert got.count() == 361
+
+
+def test_bad_pages_of_one_site_are_blocked_at_any_table_size(spark):
+    """Forty bad pages among 2,000 URLs, and among 60,000."""
+    for rows in (2_000, 60_000):
+        pages = spark.range(rows).selectExpr("id as page_id", "concat('https://', if(id < 40, 'bad-site.org', concat('site', "
+                                             "char(97 + id % 26), char(97 + id div 26 % 26), '.net')), '/page/', id) as url")
+        labels = pages.selectExpr("page_id", "page_id < 40 as bad")
+        got = url_rules.judge(pages, labels, (), new_run_folder(spark, "test")).where("verdict = 'block'")
+        assert sorted(r.page_id for r in got.collect()) == list(range(40)), rows
