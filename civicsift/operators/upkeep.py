@@ -3,7 +3,6 @@ that no registry row names, and municipalities with folders under several layout
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +10,7 @@ from civicsift import config
 from civicsift.functions.text import strip_ws
 from civicsift.operators import discovery, sync
 from civicsift.operators.tree import current_inventory, upper_levels
+from civicsift.session import ensure_checkpoint_dir
 
 
 def changed_inputs(sheet_rows: DataFrame, drive_items: DataFrame, drive_changes: DataFrame) -> DataFrame:
@@ -56,7 +56,8 @@ def updated_city_folders(cities: DataFrame, drive_items: DataFrame, drive_change
     for _ in range(3):  # city folders lie at most three levels below the root
         tops = tops.unionByName(step.filter(F.col("parent_id").isin(roots)).select(F.col("id").alias("top")))
         step = step.select(F.col("parent_id").alias("id")).distinct().join(way, "id")
-    tops = tops.distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    ensure_checkpoint_dir(drive_items.sparkSession)
+    tops = tops.distinct().checkpoint()  # few rows behind a long plan
     kept = cities.withColumn("top", first).join(tops, "top", "left_anti").drop("top")
     again = folders.filter(F.col("parent_id").isin(roots)).join(tops, F.col("id") == F.col("top"), "left_semi")
     above = again.select(F.col("id").alias("top_id"), F.struct("name", "id").alias("_top"))
@@ -74,7 +75,8 @@ def refresh_plan(sheet_rows: DataFrame, drive_items: DataFrame, drive_changes: D
         found = sync.link_registry(sheet_rows, sync.kept_folders(cities))
         return found.select("row_num", F.col("value").alias(name))
 
-    before = sync.city_folders(drive_items, source_root).persist(StorageLevel.MEMORY_AND_DISK)
+    ensure_checkpoint_dir(drive_items.sparkSession)
+    before = sync.city_folders(drive_items, source_root).checkpoint()
     after = updated_city_folders(before, drive_items, drive_changes, source_root)
     counts = changed_inputs(sheet_rows, drive_items, drive_changes)
     rows = links(before, "old_value").join(links(after, "new_value"), "row_num").join(counts, "row_num", "left")
