@@ -194,7 +194,7 @@ def finalize_site_lists(spark, base_dir, prefecture=None, city=None, out_dir: st
     ``bodies`` stands in for the table ``csv_bodies``; one from ``sources.body_tables`` is
     joined in place."""
     records = _merge_records(spark, base_dir, prefecture, city, bodies)
-    lists = consolidate.finalize_site_lists(records)
+    lists = consolidate.finalize_site_lists(records).checkpoint()  # read for the files and by the caller
     write_final_files(lists, consolidate.merged_cities(records), out_dir or final_lists_dir(spark, base_dir))
     return lists
 
