@@ -28,6 +28,7 @@ def test_final_lists_do_not_shuffle_stored_bodies(spark, sf_small, tmp_path):
     before = {key: spark.conf.get(key) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)
+    spark.catalog.clearCache()  # records kept from earlier jobs were planned with other settings
     try:
         moved = {}
         for name, bodies in (("plain", None), ("stored", open_bodies(spark, *where))):
