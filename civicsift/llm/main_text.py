@@ -2,9 +2,10 @@
 
 Mark-up is stripped into lines, one per block element.  The text lengths of
 neighbouring lines are summed over a sliding window; the article begins where the sum
-surges and ends where it dives; surroundings may split it into several parts.  Lines that mark-up names as navigation, adverts,
-forms and the like count as empty, and the element that holds the dense lines settles
-where a short first or last paragraph belongs.
+surges and ends where it dives; surroundings may split it into several parts.  Lines that
+mark-up names as navigation, adverts, forms and the like count as empty.  The element that
+holds the dense lines settles where a short first or last paragraph belongs, and article
+and main elements with most of the text settle where the article ends.
 """
 
 from __future__ import annotations
@@ -30,18 +31,31 @@ ASIDE = frozenset("nav footer aside form button select dialog menu head".split()
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption
  figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol optgroup option p pre section
  summary table tbody tfoot thead tr ul button select head""".split())
-# Words in class, id and role that name surroundings of an article.
+# Names in class, id and role that stand for surroundings of an article.
 SURROUNDINGS = frozenset("""ad ads adsense advert adverts advertisement advertising banner breadcrumb breadcrumbs comment
  comments consent cookie cookies disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice
  pagination pager popup promo promoted promotion recommended related replies reply respond search share sharing sidebar
  signup skip social sponsor sponsored subscribe subscription teaser toolbar widget complementary contentinfo alert""".split())
-# Blocks without content of their own elements, or whose end tag is often missing.
-LEFT_OPEN = frozenset("p li dd dt tr option hr".split())
-
-
-def _is_named(attributes: str) -> bool:
-    words = " ".join(_NAMES.findall(attributes)).lower()
-    return bool(words) and not SURROUNDINGS.isdisjoint(re.findall(r"[a-z]+", words))
+# Words that may stand beside those in one name, as in "site-footer" or "comment-list".
+PLAIN = frozenset("""area bar block bottom box container content global group inner item items left link links list main
+ outer page post posts right section site top widget wrap wrapper""".split())
+# Of these names, those that also hide a part of a line.
+INLINE = frozenset("""ad ads adsense advert adverts advertisement advertising promo promoted promotion share sharing skip
+ social sponsor sponsored""".split())
+# Blocks whose end tag is often missing.
+LEFT_OPEN = frozenset("p li dd dt tr".split())
+EMPTY = frozenset("hr option".split())
+# Inline elements without content.
+VOID = frozenset("area base col embed img input link meta param source track wbr".split())
+
+
+def _is_named(attributes: str, names: frozenset[str] = SURROUNDINGS) -> bool:
+    """Whether a class, id or role is one of ``names``, alone or beside plain words only."""
+    for name in " ".join(value.strip("\"'") for value in _NAMES.findall(attributes)).split():
+        words = set(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", name).lower()))
+        if not names.isdisjoint(words) and words <= names | PLAIN:
+            return True
+    return False
 
 
 def _is_surrounding(tag: str, attributes: str, in_article: bool) -> bool:
@@ -74,16 +88,22 @@ def _free_wrappers(lines: list, elements: list[Element], heads: list[int]) -> li
 class Element:
     """An open block element and the range of lines it holds."""
 
-    __slots__ = ("tag", "parent", "surrounding", "first", "end")
+    __slots__ = ("tag", "parent", "surrounding", "first", "end", "in_article")
 
     def __init__(self, tag: str, parent: Element | None, surrounding: bool, first: int):
         self.tag, self.parent, self.surrounding, self.first, self.end = tag, parent, surrounding, first, None
+        self.in_article = tag in ("article", "main") or parent is not None and parent.in_article
+
+    def ends_before(self, tag: str) -> bool:
+        """Whether the start of a block also ends this one, whose end tag is missing."""
+        return self.tag == "p" or self.tag in LEFT_OPEN and (self.tag == tag or {self.tag, tag} == {"dt", "dd"})
 
 
 def lines_of(page: str) -> list[tuple[str, Element | None, bool]]:
     """(text, innermost open element, belongs to surroundings) of each non-empty block."""
     lines, text = [], []
     inner, opened, elements, heads = None, Counter(), [], []
+    hidden, depth = None, 0  # an inline advert or control, and how many elements of its tag are open
     position = 0
 
     def close_line() -> None:
@@ -92,34 +112,54 @@ def lines_of(page: str) -> list[tuple[str, Element | None, bool]]:
         if words:
             lines.append((words, inner))
 
+    def leave() -> None:
+        nonlocal inner
+        inner.end = len(lines)
+        opened[inner.tag] -= 1
+        inner = inner.parent
+
     while match := _TAG.search(page, position):
-        text.append(page[position:match.start()])
+        if not hidden:
+            text.append(page[position:match.start()])
         position = match.end()
         closing, tag, attributes = match.groups()
         if tag is None:
             continue
         tag = tag.lower()
+        if hidden and tag not in BLOCKS:
+            depth += (not closing) - bool(closing) if tag == hidden else 0
+            hidden = hidden if depth else None
         if tag in RAW and not closing:
+            if tag == "svg" and attributes.endswith("/"):
+                continue
             end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, position)
             position = end.end() if end else len(page)
         elif tag in ("br", "td", "th"):
             text.append(" ")
         elif tag in BLOCKS:
             close_line()
+            hidden, depth = None, 0
             if closing and opened[tag]:
                 found = False
                 while not found:
-                    inner.end, found = len(lines), inner.tag == tag
-                    opened[inner.tag] -= 1
-                    inner = inner.parent
-            elif not closing and tag not in LEFT_OPEN:
+                    found = inner.tag == tag
+                    leave()
+            elif not closing and tag not in EMPTY:
+                while inner and inner.ends_before(tag):
+                    leave()
+                # Paragraphs and items only matter as surroundings, and within these.
+                if tag in LEFT_OPEN and not _is_named(attributes) and not any(opened[t] for t in LEFT_OPEN):
+                    continue
                 surrounding = _is_surrounding(tag, attributes, opened["article"] + opened["main"] > 0)
                 inner = Element(tag, inner, surrounding, len(lines))
                 elements.append(inner)
                 opened[tag] += 1
                 if tag in ("article", "main", "h1") and not _is_named(attributes):
                     heads.append(len(lines))
-    text.append(page[position:])
+        elif not closing and not hidden and attributes and tag not in VOID and _is_named(attributes, INLINE):
+            hidden, depth = tag, 1
+    if not hidden:
+        text.append(page[position:])
     close_line()
     for element in elements:
         if element.end is None:
@@ -134,7 +174,9 @@ def main_text(page: str | None, window: int = 3, surge: int = 80) -> str:
     density of ``surge`` characters and ends at a density of zero.  All stretches are kept,
     with the text between them.  Each, and all together, then take in the other lines of
     the smallest element that holds them, unless that element is the whole page.  If no
-    stretch reaches the surge, all text outside the surroundings is kept."""
+    stretch reaches the surge, all text outside the surroundings is kept.  Where article and
+    main elements hold more than half of the text to keep, lines before the first and after
+    the last of them go."""
     lines = lines_of(page or "")
     sizes = [0 if outside else len(text) for text, _, outside in lines]
     density = [sum(sizes[i:i + window]) for i in range(len(sizes))]
@@ -154,6 +196,9 @@ def main_text(page: str | None, window: int = 3, surge: int = 80) -> str:
         if holder and holder.tag not in ("html", "body"):
             first, end = min(first, holder.first), max(end, holder.end)
     kept = [i for i in range(first, end) if sizes[i]]
+    inside = [i for i in kept if lines[i][1] and lines[i][1].in_article]
+    if 2 * sum(sizes[i] for i in inside) > sum(sizes[i] for i in kept):
+        kept = [i for i in kept if inside[0] <= i <= inside[-1]]
     return "\n\n".join(lines[i][0] for i in kept)
 
 
