@@ -3,174 +3,198 @@
 E-mail addresses, IP addresses, card and phone numbers are found by pattern.  They are the
 seeds of a bootstrapped search: the words that stand before seeds are scored by how often
 an identifier follows them, identifiers gain trust from the words before them, and both
-scores are updated in turns.  Words that then predict an identifier reliably also mark
-those that no pattern describes.  Everything runs as built-in Spark expressions.
+scores are updated in turns.  Identifiers that gained trust count like seeds, so they lead
+to further words.  Words that predict an identifier reliably then also mark those that no
+pattern describes.  Everything runs as built-in Spark expressions.
+
+``locate`` lists the identifiers of all texts, ``learn_contexts`` learns from this list,
+and ``find`` and ``redact`` apply both to the texts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicsift.llm.common import written
 
-KINDS = ("email", "ip", "card", "phone")
 # Possessive forms of the plain patterns: same matches, but linear on long runs.
 _EMAIL = (r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 _CARD = r"[0-9](?:[\x20-]?[0-9])++"
 _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
+PATTERNS = {"email": _EMAIL, "ip": _IP, "card": _CARD, "phone": _PHONE}
+KINDS = tuple(PATTERNS)
 # Words of at least six letters, digits and joiners that hold a digit or an at sign.
 _IDENTIFIER = (r"(?<![\p{L}\p{N}_.@+-])(?=[\p{L}_.+-]*+[\p{N}@])[\p{L}\p{N}_@+][\p{L}\p{N}_.@+-]{4,}(?<=[\p{L}\p{N}])")
 _BYTE = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 # Places within a word where a label can end: all but those between two letters or digits of a kind.
 _SEAM = (r"(?s)(?<=.)(?=.)(?!(?<=[a-z])[a-z]|(?<=[0-9])[0-9]|(?<=[\p{L}\p{N}&&[^a-z0-9]])[\p{L}\p{N}&&[^a-z0-9]])")
 _REACH = 48  # code points before an identifier that are searched for the word before it
-_FOUND = "array<struct<kind:string,start:int,end:int,value:string,before:string>>"
+_SPAN = "array<struct<kind:string,start:int,end:int>>"
 
 
 def _matches(text: Column, pattern: str, kind: str | None) -> Column:
-    """Leftmost matches that do not overlap, with their code points and the word before.
+    """Leftmost matches that do not overlap, with the length of the text between them and
+    the word before.
 
-    Positions follow from the lengths of the matches and of the text between them.  The word
-    before begins after white space or with the text, and may touch the match; what touches
-    an earlier match is no word."""
+    The word before begins after white space or with the text, and may touch the match; what
+    touches an earlier match is no word."""
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pairs = F.zip_with(F.slice(F.split(text, pattern, -1), 1, F.size(values)), values,
                        lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
-    start = F.struct(F.lit(0).alias("end"), F.array().cast("array<int>").alias("starts"))
-
-    def add(done: Column, pair: Column) -> Column:
-        begin = done["end"] + F.length(pair["gap"])
-        return F.struct((begin + F.length(pair["value"])).alias("end"), F.array_append(done["starts"], begin).alias("starts"))
-
-    starts = F.aggregate(pairs, start, add)["starts"]
-    def gap_from_word(pair: Column, begin: Column) -> Column:
-        marked = F.when(begin > F.length(pair["gap"]), F.concat(F.lit("\x01"), pair["gap"])).otherwise(pair["gap"])
-        return F.right(marked, F.lit(_REACH))
-
-    found = F.zip_with(pairs, starts, lambda pair, begin: F.struct(
-        F.lit(kind).cast("string").alias("kind"), begin.alias("start"),
-        (begin + F.length(pair["value"])).alias("end"), pair["value"].alias("value"),
-        F.lower(F.regexp_extract(gap_from_word(pair, begin), r"(?<!\S)([^\s\x01]\S*+)\s*+$", 1)).alias("before")))
-    return F.when(F.size(values) > 0, found).otherwise(F.array()).cast(_FOUND)
-
-
-def _digits(value: Column) -> Column:
-    return F.regexp_replace(value, "[^0-9]", "")
-
-
-def pattern_spans(text: Column) -> Column:
-    """E-mail, IP, card and phone matches of a text, in this order, then by place."""
-    checks = {
-        "email": (_EMAIL, lambda m: F.lit(True)),
-        "ip": (_IP, lambda m: m["value"].rlike(rf"^{_BYTE}(?:\.{_BYTE}){{3}}$")),
-        "card": (_CARD, lambda m: F.length(_digits(m["value"])).between(13, 19) & F.call_function("luhn_check", _digits(m["value"]))),
-        "phone": (_PHONE, lambda m: F.length(_digits(m["value"])).between(9, 15)),
-    }
-    text = F.coalesce(text, F.lit(""))
-    return F.concat(*(F.filter(_matches(text, checks[k][0], k), checks[k][1]) for k in KINDS))
-
-
-def _apart(spans: Column, others: Column) -> Column:
-    """Those of ``spans`` that touch none of ``others``."""
-    return F.filter(spans, lambda s: ~F.exists(others, lambda o: (o["start"] < s["end"]) & (s["start"] < o["end"])))
-
 
-def context_spans(text: Column, base: Column, contexts: dict[str, str]) -> Column:
-    """Identifiers after one of the ``contexts`` (word before: kind) that ``base`` lacks."""
-    if not contexts:
-        return F.array().cast(_FOUND)
-    kinds = F.create_map(*(F.lit(x) for pair in contexts.items() for x in pair))
-    marked = F.filter(_matches(F.coalesce(text, F.lit("")), _IDENTIFIER, None), lambda s: s["before"].isin(list(contexts)))
-    return F.transform(_apart(marked, base), lambda s: s.withField("kind", F.try_element_at(kinds, s["before"])))
-
-
-def _uses(text: Column, docs: DataFrame, words: list[str]) -> DataFrame:
+    def describe(pair: Column, place: Column) -> Column:
+        marked = F.when(place > 0, F.concat(F.lit("\x01"), pair["gap"])).otherwise(pair["gap"])
+        before = F.regexp_extract(F.right(marked, F.lit(_REACH)), r"(?<!\S)([^\s\x01]\S*+)\s*+$", 1)
+        return F.struct(F.lit(kind).cast("string").alias("kind"), place.alias("place"), F.length(pair["gap"]).alias("gap"),
+                        F.length(pair["value"]).alias("size"), pair["value"].alias("value"), F.lower(before).alias("before"))
+
+    return F.transform(pairs, describe)
+
+
+def _is_valid(kind: Column, value: Column) -> Column:
+    digits = F.regexp_replace(value, "[^0-9]", "")
+    return (F.when(kind == "ip", value.rlike(rf"^{_BYTE}(?:\.{_BYTE}){{3}}$"))
+            .when(kind == "card", F.length(digits).between(13, 19) & F.call_function("luhn_check", digits))
+            .when(kind == "phone", F.length(digits).between(9, 15)).otherwise(True))
+
+
+def _keyed(docs: DataFrame, ids: str, text: str) -> DataFrame:
+    """``row`` (all columns), ``doc_id, text`` and ``mark``, a hash of the text."""
+    content = F.coalesce(F.col(text).cast("string"), F.lit(""))
+    return docs.select(F.struct("*").alias("row"), F.col(ids).cast("long").alias("doc_id"), content.alias("text"),
+                       F.xxhash64(content).alias("mark"))
+
+
+def locate(docs: DataFrame, folder: str) -> DataFrame:
+    """All identifiers in texts: those that fit a pattern, with its kind, and other words
+    that look like one and overlap none of these, with a null kind.
+
+    Rows hold an id and a text, in this order.  Returns doc_id, mark (a hash of the text),
+    copies (how many equal rows there are), kind, start, end (code points, end exclusive),
+    value, and the word before in lower case.  Null and empty texts hold none.  Places
+    follow from running sums over the matches of a text, so that work grows in proportion
+    to their number."""
+    found = F.concat(*(_matches(F.col("text"), pattern, kind) for kind, pattern in PATTERNS.items()),
+                     _matches(F.col("text"), _IDENTIFIER, None))
+    texts = _keyed(docs, *docs.columns[:2]).select("doc_id", "mark", found.alias("found")).where(F.size("found") > 0)
+    texts = texts.groupBy("doc_id", "mark").agg(F.first("found").alias("found"), F.count("*").alias("copies"))
+    one_text = Window.partitionBy("doc_id", "mark")
+    end = F.sum(F.col("gap") + F.col("size")).over(Window.partitionBy("doc_id", "mark", "kind").orderBy("place")).cast("int")
+    spans = (texts.select("doc_id", "mark", "copies", F.explode("found").alias("s")).select("doc_id", "mark", "copies", "s.*")
+             .withColumn("end", end).withColumn("start", F.col("end") - F.col("size")).where(_is_valid(F.col("kind"), F.col("value")))
+             .withColumn("reached", F.max(F.when(F.col("kind").isNotNull(), F.col("end"))).over(one_text.orderBy("start")))
+             .withColumn("next", F.min(F.when(F.col("kind").isNotNull(), F.col("start"))).over(one_text.orderBy(F.desc("start")))))
+    apart = (F.coalesce("reached", F.lit(0)) <= F.col("start")) & (F.coalesce("next", "end") >= F.col("end"))
+    return written(spans.where(F.col("kind").isNotNull() | apart)
+                   .select("doc_id", "mark", "copies", "kind", "start", "end", "value", "before"), f"{folder}/spans")
+
+
+def _uses(docs: DataFrame, words: DataFrame) -> DataFrame:
     """``before, uses``: how often each of ``words`` stands in the texts, alone or with
     something glued to its end."""
+    text = F.coalesce(F.col(docs.columns[1]).cast("string"), F.lit(""))
     tokens = docs.select(F.explode(F.split(F.lower(text), r"\s+")).alias("token")).groupBy("token").agg(F.count("*").alias("n"))
     pieces = F.split(F.left("token", F.lit(_REACH + 1)), _SEAM, -1)
     starts = F.transform(F.sequence(F.lit(1), F.size("pieces")), lambda i: F.array_join(F.slice("pieces", 1, i), ""))
     return (tokens.withColumn("pieces", pieces).select(F.explode(starts).alias("before"), "n")
-            .where(F.col("before").isin(words)).groupBy("before").agg(F.sum("n").alias("uses")))
+            .join(words, "before", "left_semi").groupBy("before").agg(F.sum("n").alias("uses")))
+
+
+def learn_contexts(docs: DataFrame, spans: DataFrame, folder: str, least: int = 5, confidence: float = 0.8,
+                   rounds: int = 3) -> DataFrame:
+    """``before, kind``: words that reliably stand before identifiers, and what follows them.
+
+    ``docs`` hold an id and a text, in this order; ``spans`` are what ``locate`` found in
+    them.  A word's score is the trust in the identifiers after it, summed, over all its
+    occurrences.  An identifier's trust is 1 for those that fit a pattern and else the best
+    score of a word before it.  A word is scored once it stands before at least ``least``
+    different identifiers whose trust reaches ``confidence``, in a corpus of any size.
+    Words that reach ``confidence`` after the last round are returned."""
+    graph = written(spans.where("before <> ''").groupBy("before", "value").agg(
+        F.max("kind").alias("seed"), F.sum("copies").alias("n")), f"{folder}/graph")
+    words = written(graph.groupBy("before").count().where(F.col("count") >= least).select("before"), f"{folder}/words")
+    uses = written(_uses(docs, words), f"{folder}/uses")
+    graph = graph.join(words, "before", "left_semi")
+    seeds = graph.where("seed is not null").groupBy("value").agg(F.lit(1.0).alias("trust"), F.max("seed").alias("kind"))
+    trusted = seeds
+    for number in range(rounds):
+        scores = (graph.join(trusted, "value").groupBy("before")
+                  .agg(F.sum(F.col("trust") * F.col("n")).alias("sum"), F.count_if(F.col("trust") >= confidence).alias("support"),
+                       F.mode("kind", True).alias("kind"))
+                  .where(F.col("support") >= least).join(uses, "before")
+                  .select("before", "kind", F.least(F.lit(1.0), F.col("sum") / F.col("uses")).alias("trust")))
+        scores = written(scores, f"{folder}/scores-{number}")
+        if number < rounds - 1:
+            gained = graph.where("seed is null").join(scores, "before").groupBy("value").agg(
+                F.max(F.struct("trust", "kind")).alias("best")).select("value", "best.*")
+            trusted = written(seeds.unionByName(gained.join(seeds, "value", "left_anti")), f"{folder}/trusted-{number}")
+    return scores.where(F.col("trust") >= confidence).select("before", "kind")
 
 
-def learn_contexts(docs: DataFrame, folder: str, least: int = 5, share: float = 0.001, confidence: float = 0.8,
-                   rounds: int = 3) -> dict[str, str]:
-    """Words that reliably stand before identifiers, with the kind that follows them.
+def _chosen(spans: DataFrame, contexts: DataFrame | None) -> DataFrame:
+    """Spans that fit a pattern, and those after one of the contexts with its kind."""
+    chosen = spans.where("kind is not null").withColumn("added", F.lit(False))
+    if contexts is None:
+        return chosen
+    after = spans.where("kind is null").drop("kind").join(contexts, "before").withColumn("added", F.lit(True))
+    return chosen.unionByName(after)
 
-    Rows hold an id and a text, in this order.  A word is scored when it stands before at
-    least ``least`` different seeds and a ``share`` of all of them, so there are at most
-    ``1 / share`` such words in any corpus.  Its score is the trust in the identifiers
-    after it, summed, over all its occurrences; an identifier's trust is 1 for seeds and
-    else the best score of a word before it.  Words that reach ``confidence`` after the
-    last round are returned."""
-    text = F.coalesce(F.col(docs.columns[1]).cast("string"), F.lit(""))
-    base = F.col("base")
-    seen = docs.select(text.alias("text")).withColumn("base", pattern_spans(F.col("text"))).select(
-        F.explode(F.concat(base, _apart(_matches(F.col("text"), _IDENTIFIER, None), base))).alias("s")).select("s.*")
-    graph = written(seen.where("before <> ''").groupBy("before", "value").agg(
-        F.max("kind").alias("kind"), F.count("*").alias("n")), f"{folder}/graph")
-    seeds = graph.where("kind is not null")
-    support = max(least, share * seeds.count())
-    words = [r[0] for r in seeds.groupBy("before").count().where(F.col("count") >= support).select("before").collect()]
-    if not words:
-        return {}
-    uses = written(_uses(text, docs, words), f"{folder}/uses")
-    graph = graph.where(F.col("before").isin(words))
-    trust = graph.select("value", F.col("kind").isNotNull().cast("double").alias("trust")).groupBy("value").agg(
-        F.max("trust").alias("trust"))
-    for number in range(rounds):
-        scores = (graph.join(trust, "value").groupBy("before")
-                  .agg(F.sum(F.col("trust") * F.col("n")).alias("sum"), F.mode("kind").alias("kind"))
-                  .join(uses, "before").select("before", "kind", F.least(F.lit(1.0), F.col("sum") / F.col("uses")).alias("score")))
-        scores = written(scores, f"{folder}/scores-{number}")
-        trust = written(graph.join(scores.select("before", "score"), "before").groupBy("value").agg(
-            F.max(F.when(F.col("kind").isNotNull(), 1.0).otherwise(F.col("score"))).alias("trust")), f"{folder}/trust-{number}")
-    return {r["before"]: r["kind"] for r in scores.where(F.col("score") >= confidence).collect()}
+
+def _join_texts(texts: DataFrame, found: DataFrame) -> DataFrame:
+    found = found.withColumnsRenamed({"doc_id": "found_id", "mark": "found_mark"})
+    return texts.join(found, F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("mark") == F.col("found_mark")), "left")
 
 
-def find(docs: DataFrame, contexts: dict[str, str]) -> DataFrame:
+def find(docs: DataFrame, spans: DataFrame, contexts: DataFrame | None = None) -> DataFrame:
     """``doc_id``, ``base`` and ``added`` spans for rows of id and text, in this order.
 
-    Spans hold kind, start, end (code points, end exclusive), value and the word before.
-    Null texts count as empty.  ``contexts`` come from ``learn_contexts``; without any,
-    nothing is added."""
-    ids, texts = docs.columns[:2]
-    rows = docs.select(F.col(ids).cast("long").alias("doc_id"), F.coalesce(F.col(texts).cast("string"), F.lit("")).alias("text"))
-    rows = rows.withColumn("base", pattern_spans(F.col("text")))
-    return rows.select("doc_id", "base", context_spans(F.col("text"), F.col("base"), contexts).alias("added"))
+    ``spans`` are what ``locate`` found in the same rows.  ``base`` fit a pattern; ``added``
+    follow one of the ``contexts`` from ``learn_contexts``, and are none without these.  Each
+    holds kind, start and end (code points, end exclusive), in no set order.  Null texts
+    count as empty, and repeated rows each get their spans."""
+    span = F.struct("kind", "start", "end")
+    found = _chosen(spans, contexts).groupBy("doc_id", "mark").agg(
+        F.collect_list(F.when(~F.col("added"), span)).alias("base"), F.collect_list(F.when(F.col("added"), span)).alias("added"))
+    none = F.array().cast(_SPAN)
+    return _join_texts(_keyed(docs, *docs.columns[:2]).select("doc_id", "mark"), found).select(
+        "doc_id", F.coalesce("base", none).alias("base"), F.coalesce("added", none).alias("added"))
 
 
 def span_list(spans: Column) -> Column:
     """Spans as ``kind:start:end``, by kind in the order of KINDS, then by start."""
-    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(
+    ordered = F.sort_array(F.transform(spans, lambda s: F.struct(
         F.array_position(F.array(*map(F.lit, KINDS)), s["kind"]).alias("rank"), s["start"].alias("start"),
         s["end"].alias("end"), s["kind"].alias("kind"))))
     return F.array_join(F.transform(ordered, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def _covered(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind in brackets."""
-    begin = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
-
-    def cover(done: Column, s: Column) -> Column:
-        gap = F.substring(text, done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0)))
-        label = F.when(s["start"] >= done["at"], F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise("")
-        return F.struct(F.concat(done["out"], gap, label).alias("out"), F.greatest(done["at"], s["end"]).alias("at"))
-
-    return F.aggregate(spans, begin, cover, lambda done: F.concat(
-        done["out"], F.substring(text, done["at"] + 1, F.length(text))))
+def _cut(points: Column, start: Column, size: Column) -> Column:
+    """Part of a text given as four bytes per code point, which is reached without reading
+    what stands before it.  The letter in front keeps a byte order mark from being dropped."""
+    part = F.concat(F.lit(bytearray(b"\0\0\0x")), F.substring(points, 4 * start + 1, 4 * size))
+    return F.substr(F.decode(part, "UTF-32"), F.lit(2))
 
 
-def redact(docs: DataFrame, contexts: dict[str, str], text: str = "text") -> DataFrame:
+def redact(docs: DataFrame, spans: DataFrame, contexts: DataFrame | None = None, ids: str = "doc_id",
+           text: str = "text") -> DataFrame:
     """``docs`` with all personal data in one column replaced by ``[EMAIL]`` and so on.
 
-    Overlapping spans count as one.  Other columns stay as they are; null stays null."""
-    rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text")).withColumn("base", pattern_spans(F.col("text")))
-    rows = rows.withColumn("spans", F.concat("base", context_spans(F.col("text"), F.col("base"), contexts)))
-    ordered = F.array_sort(F.transform("spans", lambda s: F.struct(
-        s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    safe = F.when(F.size("spans") > 0, _covered(F.col("text"), ordered)).otherwise(F.col("text"))
+    ``spans`` and ``contexts`` are those of ``find``.  Overlapping spans count as one, of the
+    kind that begins first.  Other columns stay as they are; null stays null."""
+    earlier = Window.partitionBy("doc_id", "mark").orderBy("start", "end", "kind").rowsBetween(Window.unboundedPreceding, -1)
+    found = (_chosen(spans, contexts).withColumn("from", F.coalesce(F.max("end").over(earlier), F.lit(0)))
+             .groupBy("doc_id", "mark").agg(F.max("end").alias("last"), F.sort_array(F.collect_list(
+                 F.when(F.col("start") >= F.col("from"), F.struct("start", "from", "kind")))).alias("labels")))
+
+    def covered(whole: Column) -> Column:
+        parts = F.transform(whole["labels"], lambda s: F.concat(
+            _cut(whole["points"], s["from"], s["start"] - s["from"]), F.lit("["), F.upper(s["kind"]), F.lit("]")))
+        return F.concat(F.array_join(parts, ""), _cut(whole["points"], whole["last"], F.length(whole["points"])))
+
+    # As an element of an array, the text is converted once and not for every span.
+    whole = F.array(F.struct(F.encode("text", "UTF-32").alias("points"), "labels", "last"))
+    safe = F.when(F.col("last").isNotNull(), F.transform(whole, covered)[0]).otherwise(F.col("row")[text])
+    rows = _join_texts(_keyed(docs, ids, text), found)
     return rows.select(*((safe if name == text else F.col("row")[name]).alias(name) for name in docs.columns))

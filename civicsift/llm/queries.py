@@ -101,7 +101,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts, a digest of the fixed patterns, all spans."""
     docs = read_columns(spark, folder, "documents", "doc_id", "text")
-    found = private_data.find(docs, private_data.learn_contexts(docs, new_run_folder(spark, "personal-data")))
+    run = new_run_folder(spark, "personal-data")
+    spans = private_data.locate(docs, run)
+    found = private_data.find(docs, spans, private_data.learn_contexts(docs, spans, run))
 
     def count(kind: str) -> Column:
         return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
