@@ -17,11 +17,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicsift.llm.common import keep_texts
-
 UNKNOWN = "und"
 LENGTHS = (1, 2, 3)
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
@@ -130,16 +129,28 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
         .mapInArrow(run, "doc_id long, lang_pred string, score double")
 
 
-def keep_identified(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
-    """The rows whose text is in some language, with all their columns: those that
-    ``identify`` calls ``und`` go.  When nothing was learned, only texts that are null or
-    have no letters go."""
+def fill_languages(docs: DataFrame, model: Model, text: str = "text", lang: str = "lang") -> DataFrame:
+    """The rows whose text is in some language, with the predicted one where ``lang`` is null.
+
+    Rows that ``identify`` calls ``und`` go; all other columns and languages stay as they
+    are.  When nothing was learned, only texts that are null or have no letters go, and
+    missing languages stay null.  Rows stay where they are: nothing is shuffled."""
     shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.grams, model.weights))
+    text_at, lang_at = docs.columns.index(text), docs.columns.index(lang)
 
-    def make_test():
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = Model(*shared.value)
-        if not model.languages:
-            return lambda texts: [bool(_NOT_LETTERS.sub("", text or "")) for text in texts]
-        return lambda texts: [name != UNKNOWN for name in predict(texts, model)[0]]
-
-    return keep_texts(docs, text, make_test)
+        for whole in batches:
+            for start in range(0, whole.num_rows, 256):
+                batch = whole.slice(start, 256)
+                texts = batch.column(text_at).to_pylist()
+                if model.languages:
+                    names = pa.array([None if name == UNKNOWN else name for name in predict(texts, model)[0]], pa.string())
+                    columns, kept = batch.columns, names.is_valid()
+                    columns[lang_at] = pc.coalesce(columns[lang_at], names.cast(columns[lang_at].type))
+                    batch = pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
+                else:
+                    kept = pa.array([bool(_NOT_LETTERS.sub("", text or "")) for text in texts], pa.bool_())
+                yield batch.filter(kept)
+
+    return docs.mapInArrow(run, docs.schema)

@@ -1,4 +1,7 @@
-"""Words of texts as hashes."""
+"""Words of texts as hashes.
+
+In scripts that put no spaces between words, such as Chinese, Japanese and Thai, each
+character counts as a word."""
 
 from __future__ import annotations
 
@@ -7,16 +10,25 @@ import re
 import numpy as np
 
 # Characters beyond ASCII that separate words: spaces, punctuation, arrows and symbols.
-_APART = "\u0080-\u00a9\u00ab-\u00b4\u00b6-\u00b9\u00bb-\u00bf\u00d7\u00f7\u2000-\u206f\u2190-\u2bff\u3000-\u3004\u3008-\u3020\uff01-\uff0f"
-WORD = re.compile(rf"[^\x00-/:-@\[-\^`{{-\x7f{_APART}]+")
+_APART = "\u0080-\u00a9\u00ab-\u00b4\u00b6-\u00b9\u00bb-\u00bf\u00d7\u00f7\u2000-\u206f\u2190-\u2bff\u3000-\u3004\u3008-\u3020\u30a0\u30fb\uff01-\uff0f"
+# Thai to Lao, Burmese, Khmer, Japanese syllables, Chinese characters.
+_UNSPACED = ("\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u309f\u30a1-\u30fa\u30fc-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
+             "\uff66-\uff9f\U00020000-\U0003ffff")
+WORD = re.compile(rf"[{_UNSPACED}]|[^\x00-/:-@\[-\^`{{-\x7f{_APART}{_UNSPACED}]+")
 
 
 _ASCII_WORD = np.array([b >= 128 or chr(b).isalnum() or b == 95 for b in range(256)])
 _SEPARATORS = re.compile(f"[{_APART}]+")
+_ALONE = re.compile(f"[{_UNSPACED}]")
 _BASE = 0x9E3779B97F4A7C15
 _PIECE = 1 << 18
 
 
+def _spaced(text: str) -> str:
+    """The text with white space wherever a word ends."""
+    return text if text.isascii() else _ALONE.sub(r" \g<0> ", _SEPARATORS.sub(" ", text))
+
+
 def _powers(base: int) -> np.ndarray:
     factors = np.full(2 * _PIECE, base, np.uint64)
     factors[0] = 1
@@ -56,7 +68,7 @@ class WordHasher:
         found, sizes = [np.zeros(0, np.uint64)], [0]
         for text in texts:
             text = text or ""
-            data = (text if text.isascii() else _SEPARATORS.sub(" ", text)).lower().encode("utf-8", "surrogatepass")
+            data = _spaced(text).lower().encode("utf-8", "surrogatepass")
             start = total = 0
             while start < len(data):
                 end = start + _PIECE
