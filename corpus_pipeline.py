@@ -14,8 +14,9 @@ from civicsift.llm.common import new_run_folder, read_columns, written
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are in no language: null texts and texts without letters."""
-    return language.keep_identified(docs, language.learn(docs.select("doc_id", "text", "lang")))
+    """Give documents without a language the one their text is in, and drop those in none:
+    null texts and texts without letters."""
+    return language.fill_languages(docs, language.learn(docs.select("doc_id", "text", "lang")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,8 +31,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind, and bring n_chars up to date."""
-    contexts = private_data.learn_contexts(docs.select("doc_id", "text"), new_run_folder(spark, "personal-data"))
-    return private_data.redact(docs, contexts).withColumn("n_chars", F.length("text").cast("long"))
+    run, texts = new_run_folder(spark, "personal-data"), docs.select("doc_id", "text")
+    spans = private_data.locate(texts, run)
+    contexts = private_data.learn_contexts(texts, spans, run)
+    return private_data.redact(docs, spans, contexts).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
