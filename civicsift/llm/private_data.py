@@ -78,7 +78,8 @@ def locate(docs: DataFrame, folder: str) -> DataFrame:
     to their number."""
     found = F.concat(*(_matches(F.col("text"), pattern, kind) for kind, pattern in PATTERNS.items()),
                      _matches(F.col("text"), _IDENTIFIER, None))
-    texts = _keyed(docs, *docs.columns[:2]).select("doc_id", "mark", found.alias("found")).where(F.size("found") > 0)
+    # A condition on the matches themselves would search every text twice.
+    texts = _keyed(docs, *docs.columns[:2]).where(F.col("text").rlike(r"[\p{N}@]")).select("doc_id", "mark", found.alias("found"))
     texts = texts.groupBy("doc_id", "mark").agg(F.first("found").alias("found"), F.count("*").alias("copies"))
     one_text = Window.partitionBy("doc_id", "mark")
     end = F.sum(F.col("gap") + F.col("size")).over(Window.partitionBy("doc_id", "mark", "kind").orderBy("place")).cast("int")
