@@ -25,6 +25,7 @@ SHINGLE = 5
 _CUT = re.compile(r"\s*\n\s*|(?<=[.!?])\s+")
 _REACH = 18  # with this, 51 repeated words keep at least 15 in paragraphs cut alike
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_LISTED = 1 << 20  # paragraphs a task remembers to have listed keys of
 UNITS = "doc_id long, unit int, word int, start int, end int, words int, whole long, keys array<long>"
 
 
@@ -105,10 +106,11 @@ def _units(docs: DataFrame, bands: int, rows: int) -> DataFrame:
 
     Those of fewer than five words are too common alone: their hash takes in the words
     before them, nine in all.  Paragraphs of fewer than five shingles have no keys: at a
-    similarity of 0.8 they are equal or different."""
+    similarity of 0.8 they are equal or different.  Equal paragraphs have equal keys, so most
+    copies leave them out: at least one of each kind lists them."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher()
+        hasher, listed = WordHasher(), np.zeros(_LISTED, np.uint64)
         factors = np.random.default_rng(7).integers(1 << 62, size=bands * rows, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
         for whole_batch in batches:
             for at in range(0, whole_batch.num_rows, 256):
@@ -135,7 +137,11 @@ def _units(docs: DataFrame, bands: int, rows: int) -> DataFrame:
                 whole[short] = context
                 shingles = _shingles(words)
                 inside = position <= np.repeat(size, size) - SHINGLE
-                keyed = size >= 2 * SHINGLE - 1
+                slot = whole % np.uint64(_LISTED)
+                keyed = np.zeros(len(size), bool)
+                keyed[np.unique(whole, return_index=True)[1]] = True
+                keyed &= (size >= 2 * SHINGLE - 1) & (listed[slot] != whole)
+                listed[slot[keyed]] = whole[keyed]
                 keys = np.empty((len(size), bands), np.uint64)
                 for band in range(bands):
                     key = np.full(len(size), band + 1, np.uint64)
@@ -155,12 +161,16 @@ def _units(docs: DataFrame, bands: int, rows: int) -> DataFrame:
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows whose key occurs at least twice, of rows (key, shape) in the order of their keys."""
+    """The distinct rows (key, shape) whose key has at least two shapes, of rows in this order."""
     last, met = np.zeros((2, 0), np.int64), np.zeros(0, bool)  # the next batch may go on with the last key
     for batch in batches:
         rows = np.concatenate([last, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
+        new = np.ones(rows.shape[1], bool)
+        new[1:] = (rows[:, 1:] != rows[:, :-1]).any(axis=0)
+        rows = rows[:, new]
         again = rows[0, 1:] == rows[0, :-1]
-        keep = np.concatenate([met, np.zeros(batch.num_rows, bool)])
+        keep = np.zeros(rows.shape[1], bool)
+        keep[:len(met)] = met
         keep[1:] |= again
         keep[:-1] |= again
         last, met = rows[:, -1:], keep[-1:]
@@ -204,8 +214,7 @@ def repeated_passages(docs: DataFrame, folder: str, similarity: float = 0.8, rec
     docs = docs.select(F.col(docs.columns[0]).cast("long").alias("doc_id"), F.col(docs.columns[1]).cast("string").alias("text"))
     units = written(_units(docs, bands, rows), f"{folder}/units")
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "start", "end")
-    classes = written(units.groupBy("whole").agg(F.min(place).alias("place"), F.count("*").alias("n"),
-                                                 F.first("keys").alias("keys")), f"{folder}/classes")
+    classes = written(units.groupBy("whole").agg(F.min(place).alias("place"), F.count("*").alias("n")), f"{folder}/classes")
 
     def read_sets(wanted: DataFrame) -> DataFrame:
         places = wanted.join(classes, F.col("shape") == F.col("whole")).select("shape", "place.*")
@@ -213,16 +222,15 @@ def repeated_passages(docs: DataFrame, folder: str, similarity: float = 0.8, rec
         return _sets(places.join(docs.where("text is not null"), places.doc_id.eqNullSafe(docs.doc_id)).select("shape", cut.alias("text")))
 
     # Most keys have no partner; only the keys themselves are dealt out to find that.
-    keyed = written(classes.select(F.explode("keys").alias("key"), F.col("whole").alias("shape")).repartition("key")
-                    .sortWithinPartitions("key").mapInArrow(_shared, "key long, shape long"), f"{folder}/shared")
+    keyed = written(units.select(F.explode("keys").alias("key"), F.col("whole").alias("shape")).repartition("key")
+                    .sortWithinPartitions("key", "shape").mapInArrow(_shared, "key long, shape long"), f"{folder}/shared")
     keyed = keyed.select("key", "shape", F.lit(_REACH).alias("n"), F.pmod("key", F.lit(256)).alias("band"))
     roots = written(connect(keyed, read_sets, folder, round(100 * similarity), early_bands=1).withColumnRenamed("node", "whole"),
                     f"{folder}/linked")
 
     # Paragraphs that occur once and have no link repeat nothing, and are left behind here.
-    copies = classes.select("whole", "place", "n")
-    joined = copies.join(roots, "whole").unionByName(
-        copies.where("n > 1").join(roots, "whole", "left_anti").withColumn("root", F.col("whole")))
+    joined = classes.join(roots, "whole").unionByName(
+        classes.where("n > 1").join(roots, "whole", "left_anti").withColumn("root", F.col("whole")))
     joined = written(joined, f"{folder}/joined")
     clusters = joined.groupBy("root").agg(F.min("place").alias("kept"))
     groups = written(joined.select("whole", "root", "n").join(clusters, "root").select("whole", "kept", "n"), f"{folder}/groups")
