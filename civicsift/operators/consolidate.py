@@ -91,6 +91,27 @@ def dedup_keep_last(records: DataFrame) -> DataFrame:
     return marked.select("row_num", "file_id", "record_no", "file_rank", "removed")
 
 
+def site_history(records: DataFrame) -> DataFrame:
+    """Every polling place's successive versions through its municipality's lists.
+
+    Rows of one municipality with equal number and name are one site, read in merge order,
+    removed rows included.  A version is a run of rows that agree in address, lat, long and note;
+    ``changed`` names those that differ from the version before."""
+    site, cells = ("row_num", "number", "name"), ("address", "lat", "long", "note")
+    rows = _non_blank(site_union(records)).filter((F.col("number") != "") & (F.col("name") != ""))
+    order = Window.partitionBy(*site).orderBy("file_rank", "record_no", "file_id")
+    names = F.array_compact(F.array(*(F.when(F.col(c) != F.col(f"_before.{c}"), c) for c in cells)))
+    numbered = rows.withColumn("_before", F.lag(F.struct(*cells)).over(order)).withColumn(
+        "_row", F.row_number().over(order)).withColumn("_rows", F.count("*").over(Window.partitionBy(*site)))
+    first = numbered.withColumn("changed", F.when(F.col("_before").isNull(), F.array().cast("array<string>")).otherwise(names)).filter(
+        F.col("_before").isNull() | (F.size("changed") > 0))
+    following = F.lead("_row").over(order)
+    return first.select(
+        *site, F.row_number().over(order).cast("bigint").alias("version"), "file_id", "record_no",
+        (F.coalesce(following, F.col("_rows") + 1) - F.col("_row")).cast("bigint").alias("n_rows"), *cells, "changed",
+        following.isNull().alias("is_current"))
+
+
 def final_sites(records: DataFrame) -> DataFrame:
     """Surviving rows of mergeable groups with their position in the list, their ward
     and where they were read."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 import civicsift
 from civicsift import config
-from civicsift.operators import consolidate, discovery, places, quality, repair, sync, tree, upkeep, validation
+from civicsift.operators import consolidate, discovery, places, points, quality, repair, restore, sync, tree, upkeep, validation
 from civicsift.operators.records import csv_records as _csv_records
 from civicsift.operators.records import project_sites as _project_sites
 from civicsift.plans import runs
@@ -234,6 +234,11 @@ def site_conflicts(spark, base_dir) -> DataFrame:
     return places.site_conflicts(consolidate.final_sites(_merge_records(spark, base_dir)))
 
 
+def site_history(spark, base_dir) -> DataFrame:
+    """Every polling place's versions through its municipality's lists."""
+    return consolidate.site_history(_merge_records(spark, base_dir))
+
+
 def merge_stats(spark, base_dir) -> DataFrame:
     return consolidate.merge_stats(_merge_records(spark, base_dir))
 
@@ -269,6 +274,35 @@ def geocode_worklist(spark, base_dir) -> DataFrame:
     return repair.geocode_worklist(_validation_records(spark, base_dir), _t(spark, base_dir).geocodes)
 
 
+def _records_to_check(spark, base_dir) -> DataFrame:
+    """Merge records of all target groups that are not exempt."""
+    t = _t(spark, base_dir)
+    exempt = discovery.mark_exempt(t.sheet_rows, t.exemptions).filter("exempt").select("row_num")
+    targets = discovery.registry_targets(t.sheet_rows).join(exempt, "row_num", "left_anti")
+    return consolidate.merge_records(t.sheet_rows, t.drive_items, t.csv_bodies, targets=targets)
+
+
+def audit_coordinates(spark, base_dir, threshold_m: float = config.SUSPICIOUS_DISTANCE_M) -> DataFrame:
+    """Distance of every final row from the primary geocoder's answer for its address."""
+    return points.audit_coordinates(consolidate.final_sites(_records_to_check(spark, base_dir)), _t(spark, base_dir).geocodes, threshold_m)
+
+
+def reuse_known_points(spark, base_dir, out_dir: str | None = None) -> DataFrame:
+    """Fill unusable coordinates from other rows of the same address.
+
+    Writes the new bodies of all files with filled rows as the table ``bodies`` (file_id,
+    content) in ``out_dir``, by default a folder beside the checkpoints for each state of the
+    tables, and returns what was filled."""
+    t = _t(spark, base_dir)
+    version, _ = runs.table_versions(spark, *map(t.path, ("sheet_rows", "drive_items", "csv_bodies", "exemptions")))
+    key = runs.run_key(civicsift.__version__, base_dir, version)
+    run = runs.StagedRun(spark, out_dir or f"{ensure_checkpoint_dir(spark).rstrip('/')}/known_points/{key}")
+    records = _records_to_check(spark, base_dir)
+    filled = run.stage("filled", lambda: points.reuse_known_points(records))
+    run.stage("bodies", lambda: repair.repaired_bodies(records, points.as_repairs(filled)))
+    return filled
+
+
 def natural_sort_keys(spark, base_dir) -> DataFrame:
     return quality.natural_sort_keys(_site_rows(spark, base_dir))
 
@@ -369,6 +403,19 @@ def update_snapshot(spark, base_dir, root_id: str | None = None, skip_shortcuts:
     return snapshot.update(changes, inventory, t.path("csv_bodies"), newest, key, files_per_step)
 
 
+def restore_from_snapshot(spark, base_dir, root_id: str | None = None, restored_dir: str | None = None) -> DataFrame:
+    """What it takes to put the tree back as its snapshot holds it.
+
+    Only if ``restored_dir`` names a new folder is the plan applied: the restored inventory is
+    written there as a table."""
+    t = _t(spark, base_dir)
+    root_id = root_id or _source_root_id(spark, base_dir)
+    plan = restore.restore_plan(t.drive_items, t.drive_changes, t.backup_ledger, t.csv_bodies, root_id)
+    if restored_dir is not None:
+        restore.restored_inventory(t.drive_items, t.drive_changes, plan, root_id).write.parquet(restored_dir)
+    return plan
+
+
 def ledger_duplicates(spark, base_dir) -> DataFrame:
     return tree.ledger_duplicates(_t(spark, base_dir).backup_ledger)
 
