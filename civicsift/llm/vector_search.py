@@ -21,8 +21,8 @@ _LONG = np.iinfo(np.int64)
 _NONE = -np.inf  # floor of a query that has fewer than k results so far
 
 
-def _matrices(batch: pa.RecordBatch, scale: float) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """Usable vectors of a batch by dimension: ids and ``floor(scale * x)``."""
+def _matrices(batch: pa.RecordBatch, scale: float) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Usable vectors of a batch by dimension: ids, ``floor(scale * x)`` and row numbers."""
     ids, vectors = batch.column(0), batch.column(1)
     sizes = vectors.value_lengths().to_numpy(zero_copy_only=False)
     valid = ids.is_valid().to_numpy(zero_copy_only=False) & vectors.is_valid().to_numpy(zero_copy_only=False)
@@ -33,7 +33,8 @@ def _matrices(batch: pa.RecordBatch, scale: float) -> dict[int, tuple[np.ndarray
         matrix = np.floor(scale * flat.reshape(len(rows), size))
         usable = np.isfinite(matrix).all(axis=1)
         if usable.any():
-            out[int(size)] = ids.take(pa.array(rows)).to_numpy(zero_copy_only=False).astype(np.int64)[usable], matrix[usable]
+            rows = rows[usable]
+            out[int(size)] = ids.take(pa.array(rows)).to_numpy(zero_copy_only=False).astype(np.int64), matrix[usable], rows
     return out
 
 
@@ -88,11 +89,13 @@ def _best(query: np.ndarray, vec: np.ndarray, score: np.ndarray, k: int) -> tupl
 
 
 class _Search:
-    """Running k best results of one block of equally long query vectors."""
+    """Running k best results of one block of equally long query vectors.
 
-    def __init__(self, ids: np.ndarray, matrix: np.ndarray, k: int):
+    ``floor`` holds a score that each query's k-th best is known to reach."""
+
+    def __init__(self, ids: np.ndarray, matrix: np.ndarray, k: int, floor: np.ndarray | None = None):
         self.ids, self.matrix, self.k = ids, matrix, k
-        self.floor = np.full(len(ids), _NONE)
+        self.floor = np.full(len(ids), _NONE) if floor is None else floor.copy()
         self.best = tuple(np.zeros(0, dtype=np.int64) for _ in range(3))
 
     def add(self, ids: np.ndarray, matrix: np.ndarray, block: int, rows_at_once: int = 512) -> None:
@@ -102,12 +105,34 @@ class _Search:
             rows, cols, score = _survivors(self.matrix[part], matrix, self.floor[part], block)
             rows = rows + lo
             other = self.ids[rows] != ids[cols]
-            found.append((rows[other], ids[cols[other]], score[other]))
+            # Only the k best of each part are held while the next one is searched.
+            found.append(_best(rows[other], ids[cols[other]], score[other], self.k))
         self.best = query, _, score = _best(*map(np.concatenate, zip(*found)), self.k)
         full = np.flatnonzero(np.arange(len(query)) - np.searchsorted(query, query) == self.k - 1)
         self.floor[query[full]] = np.maximum(self.floor[query[full]], score[full])
 
 
+def _with_floors(queries: DataFrame, vectors: DataFrame, k: int, scale: float, block: int) -> DataFrame:
+    """``queries`` with a score that each one's k-th best reaches among a few thousand vectors."""
+    sample = vectors.sparkSession.sparkContext.broadcast(vectors.limit(4096).toArrow().combine_chunks())
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = [_matrices(part, scale) for part in sample.value.to_batches()]
+        for batch in batches:
+            floor = np.full(batch.num_rows, _NONE)
+            for dims, (ids, matrix, rows) in _matrices(batch, scale).items():
+                found = _Search(ids, matrix, k)
+                for others, other, _ in (part[dims] for part in seen if dims in part):
+                    start, end = 0, 64  # growing steps: each meets the floors of those before
+                    while start < len(others):
+                        found.add(others[start:end], other[start:end], block)
+                        start, end = end, end * 4
+                floor[rows] = found.floor
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(floor)], names=["id", "v", "floor"])
+
+    return queries.mapInArrow(look, "id long, v array<double>, floor double")
+
+
 def search(queries: DataFrame, vectors: DataFrame, k: int = 5, scale: float = 256.0,
            dims_per_block: int = 16, queries_per_pass: int = 65536) -> DataFrame:
     """The ``k`` best rows of ``vectors`` for every row of ``queries``.
@@ -123,10 +148,10 @@ def search(queries: DataFrame, vectors: DataFrame, k: int = 5, scale: float = 25
     * Rows that repeat an id and its score count once.
     * Scores outside the range of a long stand at its end.
 
-    Queries travel to the tasks in passes of at most ``queries_per_pass`` vectors,
+    Queries travel to the tasks in passes of at most about ``queries_per_pass`` vectors,
     which bounds what is broadcast; every pass reads all of ``vectors``.  A first look
     at a few thousand vectors gives each query a score its k-th best must reach, so
-    tasks return little more than the results.
+    tasks return little more than the results.  All searching happens in tasks.
     """
     spark = vectors.sparkSession
     names = queries.columns[:2]
@@ -135,27 +160,19 @@ def search(queries: DataFrame, vectors: DataFrame, k: int = 5, scale: float = 25
     vectors = vectors.select(F.col(vectors.columns[0]).cast("long").alias("id"),
                              F.col(vectors.columns[1]).cast("array<double>").alias("v"))
     passes = -(-queries.count() // queries_per_pass)
-    first_look = [b for b in vectors.limit(4096).toArrow().combine_chunks().to_batches()]
     results = None
     for number in range(passes):
         block = queries if passes == 1 else queries.where(F.pmod(F.xxhash64("id"), F.lit(passes)) == number)
-        searches = {}
-        for batch in block.toArrow().combine_chunks().to_batches():
-            for dims, (ids, matrix) in _matrices(batch, scale).items():
-                searches[dims] = _Search(ids, matrix, k)
-        for batch in first_look:
-            for dims, (ids, matrix) in _matrices(batch, scale).items():
-                if dims in searches:
-                    searches[dims].add(ids, matrix, dims_per_block)
-        shared = spark.sparkContext.broadcast({d: (s.ids, s.matrix, s.floor) for d, s in searches.items()})
+        shared = spark.sparkContext.broadcast(_with_floors(block, vectors, k, scale, dims_per_block).toArrow())
 
         def scan(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             running = {}
-            for dims, (ids, matrix, floor) in shared.value.items():
-                running[dims] = _Search(ids, matrix, k)
-                running[dims].floor = floor.copy()
+            for part in shared.value.combine_chunks().to_batches():
+                floor = part.column(2).to_numpy()
+                for dims, (ids, matrix, rows) in _matrices(part, scale).items():
+                    running[dims] = _Search(ids, matrix, k, floor[rows])
             for batch in batches:
-                for dims, (ids, matrix) in _matrices(batch, scale).items():
+                for dims, (ids, matrix, _) in _matrices(batch, scale).items():
                     if dims in running:
                         running[dims].add(ids, matrix, dims_per_block)
             for s in running.values():

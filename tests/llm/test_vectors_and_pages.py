@@ -8,6 +8,7 @@ import gzip
 import hashlib
 import os
 import random
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -36,6 +37,18 @@ def test_search_matches_brute_force(spark):
     assert set(map(tuple, got)) == expected and len(got) == len(expected)
 
 
+def test_search_keeps_pairs_off_the_driver(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(3000, 8)))]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    tracemalloc.start()
+    found = vector_search.search(vectors, vectors, k=2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20 << 20  # 9 million pairs take over 200 MB
+    assert found.count() == 6000
+
+
 def test_archive_round_trip(spark):
     rng = random.Random(2)
     same = "<p>" + "equal " * 300
