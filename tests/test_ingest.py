@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
+import pyarrow as pa
+
+from civicsift.sources import ingest
 from civicsift.sources.ingest import body_records, classify, decode_bodies, split_records
 
 SJIS_TEXT = "prefecture,city\n東京都,港区\n"
@@ -49,3 +54,21 @@ def test_body_records_numbering_and_one_row_per_file(spark):
     assert others["f2"].record_no is None
     assert others["f3"].parse_error == "DECODE"
     assert others["f4"].encoding == "unsupported"
+
+
+def _peak(run):
+    tracemalloc.start()
+    rows = max(batch.num_rows for batch in run())
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    return peak, rows
+
+
+# Made-up bodies: 400 files of 100,000 bytes arrive in one batch.
+_LARGE = pa.RecordBatch.from_pydict({"file_id": [str(i) for i in range(400)], "content": [b"a,b\n" * 25_000] * 400,
+                                     "city": ["x"] * 400})
+
+
+def test_decoding_holds_few_bodies_at_once():
+    peak, rows = _peak(lambda: ingest._decode_batches([_LARGE]))
+    assert peak < 10 << 20 and rows < 100
