@@ -72,3 +72,10 @@ _LARGE = pa.RecordBatch.from_pydict({"file_id": [str(i) for i in range(400)], "c
 def test_decoding_holds_few_bodies_at_once():
     peak, rows = _peak(lambda: ingest._decode_batches([_LARGE]))
     assert peak < 10 << 20 and rows < 100
+
+
+def test_long_records_of_many_files_pass_in_pieces():
+    # Files of few but long records count together, not each for itself.
+    long = pa.RecordBatch.from_pydict({"file_id": [str(i) for i in range(100)], "content": [b"a\n" + b"x" * 500_000] * 100})
+    peak, rows = _peak(lambda: ingest._records_batches([long]))
+    assert peak < 30 << 20 and rows < 20
