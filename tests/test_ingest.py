@@ -79,3 +79,10 @@ def test_long_records_of_many_files_pass_in_pieces():
     long = pa.RecordBatch.from_pydict({"file_id": [str(i) for i in range(100)], "content": [b"a\n" + b"x" * 500_000] * 100})
     peak, rows = _peak(lambda: ingest._records_batches([long]))
     assert peak < 30 << 20 and rows < 20
+
+
+def test_records_with_kept_columns_pass_in_pieces():
+    part = _LARGE.slice(0, 3)
+    schema = pa.schema([*ingest._RECORDS_ARROW, ("city", pa.string())])
+    batches = list(ingest._records_batches([part], ("city",), schema))
+    assert sum(b.num_rows for b in batches) == 75_000 and max(b.num_rows for b in batches) <= 8192
