@@ -91,3 +91,18 @@ def test_positions_follow_sort_key_at_scale(spark, sf_mid):
         | (F.col("_pw") > F.col("_ward"))
         | ((F.col("_pw").eqNullSafe(F.col("_ward"))) & (F.col("_pk") > F.col("_key")))).count()
     assert out_of_order == 0
+
+
+def test_list_is_merged_where_its_rows_meet(spark):
+    """Repeats and positions of a list are found after one move of its rows, and a list long
+    enough to be spread over several tasks comes out the same."""
+    files = [(f"{CITY}_normalized.csv", body(
+        HEADER, row("3-1"), row("10-1", address="中区b"), row("3-1"), row("第2投票区"), row("4", lat=""), row("12番-3"))),
+        (f"{CITY}_normalized_20250701append.csv", body(HEADER, row("10-1", address="港北区c"), row("1-1")))]
+    recs, out = _final(spark, *files)
+    final = consolidate.final_sites(recs)
+    plan = final._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("Exchange")[0].count("Window [") == 2
+    spread = consolidate.final_sites(recs, long_list=3)
+    assert [r.number for r in out] == ["1-1", "第2投票区", "3-1", "12番-3", "10-1"]
+    assert sorted(spread.collect()) == sorted(final.collect())
