@@ -150,3 +150,13 @@ def test_validation_run_plans_and_skips(spark):
     s = run.summary().first()
     assert (s.groups, s.files_checked, s.files_skipped, s.errors, s.infos,
             s.deletions_requested, s.deletions_applied) == (1, 1, 1, 1, 2, 1, 0)
+
+
+def test_records_told_faultless_have_no_issue(spark):
+    """Most records are passed over at first sight; none of them may have an issue."""
+    good = [f"{PREF},{CITY},{i},本町{i},会場,35.5,139.6" for i in range(5)]
+    bad = ["大阪府,北区,1,a,b,35.5,139.6", f"{PREF},{CITY},1,a,b,x,139.6", f"{PREF},{CITY},1,a,b,35.5", f"{PREF},{CITY},1,a,b,,"]
+    records = validation.accepted_data_records(_records(spark, body(HEADER, *good, *bad)))
+    has_issue = F.size(F.filter(validation.row_issues(), lambda x: x.isNotNull())) > 0
+    told = records.select(validation._faultless().alias("faultless"), has_issue.alias("issue")).collect()
+    assert sorted((r.faultless, r.issue) for r in told) == [(False, True)] * 4 + [(True, False)] * 5
