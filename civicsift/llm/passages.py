@@ -235,14 +235,17 @@ def repeated_passages(docs: DataFrame, folder: str, similarity: float = 0.8, rec
     clusters = joined.groupBy("root").agg(F.min("place").alias("kept"))
     groups = written(joined.select("whole", "root", "n").join(clusters, "root").select("whole", "kept", "n"), f"{folder}/groups")
     repeated = lookup_join(units.drop("keys"), groups.drop("n"), "whole", heavy_keys(groups, "whole", "n")).where("kept is not null")
+    # Rows move to their document without the place they were compared to.
+    repeated = repeated.select("doc_id", "unit", "word", "start", "end", "words", place.eqNullSafe(F.col("kept")).alias("keep"),
+                               F.col("kept.doc_id").alias("first_doc_id"))
 
     order = Window.partitionBy("doc_id").orderBy("word")
     missed = F.col("unit") - (F.col("words") >= SHINGLE).cast("int") > F.lag("unit").over(order)
     apart = F.col("word") - F.lag(F.col("word") + F.col("words")).over(order) >= min_words
     return (repeated.withColumn("new", F.coalesce(missed | apart, F.lit(True)).cast("int"))
             .withColumn("run", F.sum("new").over(order))
-            .withColumn("part", F.struct("start", "end", place.eqNullSafe(F.col("kept")).alias("keep")))
+            .withColumn("part", F.struct("start", "end", "keep"))
             .groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"),
-                                          F.sum("words").alias("n_words"), F.min("kept.doc_id").alias("first_doc_id"),
+                                          F.sum("words").alias("n_words"), F.min("first_doc_id").alias("first_doc_id"),
                                           F.sort_array(F.collect_list("part")).alias("parts"))
             .where(F.col("n_words") >= min_words).drop("run"))
